@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analysis, marts, warehouse
-from ..sources.tables import read_landing_extract
+from ..operators import analysis, marts, prepare, profiling, summaries, warehouse
+from ..sources.tables import read_complaint_export, read_landing_extract
 
 
 def landing(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -119,3 +119,68 @@ def state_share_rank(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def reconciliation_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return analysis.reconciliation_report(mart_data_quality_reconciliation(spark, table_dir))
+
+
+# Preparation pass over the raw export.
+
+
+def prepared(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The prepared extract computed from the raw export (not persisted)."""
+    return prepare.prepare_extract(read_complaint_export(spark, table_dir))
+
+
+def summary_monthly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
+    return summaries.summary_monthly_volume(prepared(spark, table_dir))
+
+
+def summary_product(spark: SparkSession, table_dir: str) -> DataFrame:
+    return summaries.summary_product(prepared(spark, table_dir))
+
+
+def summary_issue(spark: SparkSession, table_dir: str) -> DataFrame:
+    return summaries.summary_issue(prepared(spark, table_dir))
+
+
+def summary_response_performance(spark: SparkSession, table_dir: str) -> DataFrame:
+    return summaries.summary_response_performance(prepared(spark, table_dir))
+
+
+def summary_channel_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    return summaries.summary_channel_mix(prepared(spark, table_dir))
+
+
+def summary_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    return summaries.summary_state(prepared(spark, table_dir))
+
+
+def profile_source_extent(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.profile_source_extent(read_complaint_export(spark, table_dir))
+
+
+def profile_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.profile_duplicates(prepared(spark, table_dir))
+
+
+def profile_year_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.profile_year_counts(prepared(spark, table_dir))
+
+
+def profile_missingness(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.profile_missingness(read_complaint_export(spark, table_dir))
+
+
+def profile_cardinality(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.profile_cardinality(prepared(spark, table_dir))
+
+
+def profile_top_categories(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.profile_top_categories(prepared(spark, table_dir))
+
+
+def profile_qa_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    export = read_complaint_export(spark, table_dir)
+    return profiling.profile_qa_summary(export, prepare.prepare_extract(export))
+
+
+def profile_landing(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.profile_landing(landing(spark, table_dir))
