@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analysis, marts, prepare, profiling, summaries, warehouse
-from ..sources.tables import read_complaint_export, read_landing_extract
+from ..operators import analysis, dashboard, marts, prepare, profiling, quality, summaries, warehouse
+from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
 
 
 def landing(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -184,3 +184,111 @@ def profile_qa_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def profile_landing(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.profile_landing(landing(spark, table_dir))
+
+
+# Checks over the warehouse layers (lazy; nothing is written).
+
+
+def _star(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
+    land = landing(spark, table_dir)
+    star = warehouse.build_star(land)
+    return {"landing": land, **star, **marts.build_marts(land, star["fct_complaints"])}
+
+
+def check_calendar_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    return quality.check_calendar_fields(stg_complaints(spark, table_dir))
+
+
+def check_mart_volume_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    f = fact(spark, table_dir)
+    return quality.check_mart_volume_totals(f, marts.mart_monthly_operations(f))
+
+
+def check_fact_relationships(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _star(spark, table_dir)
+    return quality.check_fact_relationships(t["fct_complaints"], t["dim_date"], t["dim_company"], t["dim_state"])
+
+
+def check_duplicate_complaint_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    return quality.check_duplicate_complaint_ids(fact(spark, table_dir))
+
+
+def check_accepted_values(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _star(spark, table_dir)
+    return quality.check_accepted_values_report(t["stg_complaints"], t["mart_data_quality_reconciliation"])
+
+
+def check_privacy_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _star(spark, table_dir)
+    t["fact"] = t.pop("fct_complaints")
+    t["prepare_extract"] = prepared(spark, table_dir)
+    return quality.check_privacy_fields(spark, t)
+
+
+def reconcile_summaries(spark: SparkSession, table_dir: str) -> DataFrame:
+    p = prepared(spark, table_dir)
+    return quality.reconcile_summaries(p, summaries.summary_monthly_volume(p), summaries.summary_state(p))
+
+
+def reconcile_dashboard(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _star(spark, table_dir)
+    return quality.reconcile_dashboard(t["fct_complaints"], t)
+
+
+# Dashboard sheets and measures over the marts.
+
+
+def adapter_monthly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.adapter_monthly_volume(mart_monthly_operations(spark, table_dir))
+
+
+def adapter_product_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.adapter_product_summary(mart_product_workload(spark, table_dir))
+
+
+def adapter_state_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.adapter_state_summary(mart_state_workload(spark, table_dir), read_state_names(spark, table_dir))
+
+
+def adapter_response_performance(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.adapter_response_performance(mart_response_performance(spark, table_dir))
+
+
+def kpi_band(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.kpi_band(mart_monthly_operations(spark, table_dir))
+
+
+def monthly_trend(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.monthly_trend(mart_monthly_operations(spark, table_dir))
+
+
+def product_share_of_selection(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.product_share_of_selection(mart_product_workload(spark, table_dir))
+
+
+def top_issues(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.top_issues(mart_issue_workload(spark, table_dir))
+
+
+def response_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.response_by_product(mart_response_performance(spark, table_dir))
+
+
+def top_companies(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.top_companies(mart_company_concentration(spark, table_dir))
+
+
+def apply_selection(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.apply_selection(_star(spark, table_dir))
+
+
+def outcome_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.outcome_share(fact(spark, table_dir))
+
+
+def top_issues_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.top_issues_by_month(fact(spark, table_dir))
+
+
+def format_measures(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dashboard.format_measures(mart_monthly_operations(spark, table_dir))
