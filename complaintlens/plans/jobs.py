@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analysis, dashboard, marts, prepare, profiling, quality, summaries, warehouse
+from ..operators import analysis, dashboard, export_audit, marts, prepare, profiling, quality, summaries, warehouse
 from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
 
 
@@ -292,3 +292,26 @@ def top_issues_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def format_measures(spark: SparkSession, table_dir: str) -> DataFrame:
     return dashboard.format_measures(mart_monthly_operations(spark, table_dir))
+
+
+# Audits of the raw export as a sequence of daily files.
+
+
+def export_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    return export_audit.export_quarantine(read_complaint_export(spark, table_dir))
+
+
+def publication_lag_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    return export_audit.publication_lag_by_month(read_complaint_export(spark, table_dir))
+
+
+def late_rows_by_export_file(spark: SparkSession, table_dir: str) -> DataFrame:
+    return export_audit.late_rows_by_export_file(read_complaint_export(spark, table_dir))
+
+
+def response_update_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    return export_audit.response_update_audit(read_complaint_export(spark, table_dir))
+
+
+def export_file_load_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    return export_audit.export_file_load_audit(read_complaint_export(spark, table_dir))
