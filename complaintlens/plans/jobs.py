@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analysis, dashboard, export_audit, marts, prepare, profiling, quality, summaries, warehouse
+from ..operators import analysis, dashboard, estimates, export_audit, models, marts, prepare, profiling, quality, summaries, warehouse
 from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
 
 
@@ -315,3 +315,26 @@ def response_update_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def export_file_load_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     return export_audit.export_file_load_audit(read_complaint_export(spark, table_dir))
+
+
+# Approximate figures and predictive jobs.
+
+
+def approx_distinct_ids_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    return estimates.approx_distinct_ids_by_year(read_complaint_export(spark, table_dir))
+
+
+def approx_top_companies(spark: SparkSession, table_dir: str) -> DataFrame:
+    return estimates.approx_top_companies(fact(spark, table_dir))
+
+
+def approx_company_volume_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    return estimates.approx_company_volume_quantiles(fact(spark, table_dir))
+
+
+def timely_response_risk_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    return models.timely_response_risk_model(fact(spark, table_dir))
+
+
+def monthly_volume_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    return models.monthly_volume_forecast(mart_monthly_operations(spark, table_dir))
