@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analysis, dashboard, estimates, export_audit, models, marts, prepare, profiling, quality, summaries, warehouse
 from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
+from ..storage import new_run_dir
+from . import dashboard_extract, local, pipeline
 
 
 def landing(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -338,3 +340,63 @@ def timely_response_risk_model(spark: SparkSession, table_dir: str) -> DataFrame
 
 def monthly_volume_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
     return models.monthly_volume_forecast(mart_monthly_operations(spark, table_dir))
+
+
+# Whole workflow stages. Each run writes into a new folder under the session's shared
+# working folder (``spark.checkpoint.dir``) and returns what the stage produced.
+
+
+def _built(spark: SparkSession, table_dir: str, purpose: str) -> tuple[str, pipeline.Warehouse]:
+    root = new_run_dir(spark, purpose)
+    land = pipeline.load_landing(spark, read_landing_extract(spark, table_dir), f"{root}/landing")
+    return root, pipeline.build_warehouse(spark, land, root)
+
+
+def load_landing(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "load_landing")
+    return pipeline.load_landing(spark, read_landing_extract(spark, table_dir), f"{root}/landing")
+
+
+def build_warehouse(spark: SparkSession, table_dir: str) -> DataFrame:
+    _, built = _built(spark, table_dir, "build_warehouse")
+    return built["fct_complaints"]
+
+
+def run_quality_suite(spark: SparkSession, table_dir: str) -> DataFrame:
+    _, built = _built(spark, table_dir, "run_quality_suite")
+    return pipeline.quality_suite(built)
+
+
+def publish_gate(spark: SparkSession, table_dir: str) -> DataFrame:
+    root, built = _built(spark, table_dir, "publish_gate")
+    _, results = pipeline.publish_gate(spark, built, f"{root}/evidence/publish_gate.json")
+    return results
+
+
+def export_marts(spark: SparkSession, table_dir: str) -> DataFrame:
+    root, built = _built(spark, table_dir, "export_marts")
+    status, _ = pipeline.publish_gate(spark, built, f"{root}/evidence/publish_gate.json")
+    return pipeline.export_marts(spark, built, f"{root}/export", status)
+
+
+def refresh_and_publish(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "refresh_and_publish")
+    return pipeline.refresh_and_publish(spark, read_landing_extract(spark, table_dir), root, f"{root}/export")
+
+
+def prepare_extract(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "prepare_extract")
+    return local.run_prepare(spark, read_complaint_export(spark, table_dir), root)
+
+
+def build_local_summaries(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "build_local_summaries")
+    extract = local.run_prepare(spark, read_complaint_export(spark, table_dir), f"{root}/prepare")
+    return local.run_local_summaries(spark, extract, f"{root}/local")
+
+
+def build_dashboard_extract(spark: SparkSession, table_dir: str) -> DataFrame:
+    root, built = _built(spark, table_dir, "build_dashboard_extract")
+    return dashboard_extract.build_dashboard_extract(
+        spark, built.tables, None, read_state_names(spark, table_dir), f"{root}/dashboard"
+    )

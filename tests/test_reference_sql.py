@@ -1,0 +1,103 @@
+"""Each job against an independently written DuckDB statement of the same result."""
+
+import os
+
+import pytest
+
+from complaintlens.operators import (
+    analysis,
+    dashboard,
+    export_audit,
+    marts,
+    prepare,
+    profiling,
+    quality,
+    summaries,
+    warehouse,
+)
+from complaintlens.plans import jobs
+from frames import compare
+
+CASES = {
+    "dim_date": (jobs.dim_date, warehouse.DIM_DATE_SQL),
+    "dim_company": (jobs.dim_company, warehouse.DIM_COMPANY_SQL),
+    "dim_product": (jobs.dim_product, warehouse.DIM_PRODUCT_SQL),
+    "dim_state": (jobs.dim_state, warehouse.DIM_STATE_SQL),
+    "mart_monthly_operations": (jobs.mart_monthly_operations, marts.MART_MONTHLY_OPERATIONS_SQL),
+    "mart_product_workload": (jobs.mart_product_workload, marts.MART_PRODUCT_WORKLOAD_SQL),
+    "mart_issue_workload": (jobs.mart_issue_workload, marts.MART_ISSUE_WORKLOAD_SQL),
+    "mart_response_performance": (jobs.mart_response_performance, marts.MART_RESPONSE_PERFORMANCE_SQL),
+    "mart_channel_mix": (jobs.mart_channel_mix, marts.MART_CHANNEL_MIX_SQL),
+    "mart_state_workload": (jobs.mart_state_workload, marts.MART_STATE_WORKLOAD_SQL),
+    "mart_company_concentration": (jobs.mart_company_concentration, marts.MART_COMPANY_CONCENTRATION_SQL),
+    "mart_data_quality_reconciliation": (
+        jobs.mart_data_quality_reconciliation,
+        marts.MART_DATA_QUALITY_RECONCILIATION_SQL,
+    ),
+    "annual_id_reconciliation": (jobs.annual_id_reconciliation, analysis.ANNUAL_ID_RECONCILIATION_SQL),
+    "monthly_growth": (jobs.monthly_growth, analysis.MONTHLY_GROWTH_SQL),
+    "annual_growth": (jobs.annual_growth, analysis.ANNUAL_GROWTH_SQL),
+    "product_share_rank": (jobs.product_share_rank, analysis.PRODUCT_SHARE_RANK_SQL),
+    "issue_volume_bands": (jobs.issue_volume_bands, analysis.ISSUE_VOLUME_BANDS_SQL),
+    "annual_response_rates": (jobs.annual_response_rates, analysis.ANNUAL_RESPONSE_RATES_SQL),
+    "company_concentration": (jobs.company_concentration, analysis.COMPANY_CONCENTRATION_SQL),
+    "state_share_rank": (jobs.state_share_rank, analysis.STATE_SHARE_RANK_SQL),
+    "reconciliation_report": (jobs.reconciliation_report, analysis.RECONCILIATION_REPORT_SQL),
+    "prepare_extract": (jobs.prepared, prepare.PREPARE_EXTRACT_SQL),
+    "summary_monthly_volume": (jobs.summary_monthly_volume, summaries.SUMMARY_MONTHLY_VOLUME_SQL),
+    "summary_product": (jobs.summary_product, summaries.SUMMARY_PRODUCT_SQL),
+    "summary_issue": (jobs.summary_issue, summaries.SUMMARY_ISSUE_SQL),
+    "summary_response_performance": (
+        jobs.summary_response_performance,
+        summaries.SUMMARY_RESPONSE_PERFORMANCE_SQL,
+    ),
+    "summary_channel_mix": (jobs.summary_channel_mix, summaries.SUMMARY_CHANNEL_MIX_SQL),
+    "summary_state": (jobs.summary_state, summaries.SUMMARY_STATE_SQL),
+    "profile_source_extent": (jobs.profile_source_extent, profiling.PROFILE_SOURCE_EXTENT_SQL),
+    "profile_duplicates": (jobs.profile_duplicates, profiling.PROFILE_DUPLICATES_SQL),
+    "profile_year_counts": (jobs.profile_year_counts, profiling.PROFILE_YEAR_COUNTS_SQL),
+    "profile_missingness": (jobs.profile_missingness, profiling.PROFILE_MISSINGNESS_SQL),
+    "profile_cardinality": (jobs.profile_cardinality, profiling.PROFILE_CARDINALITY_SQL),
+    "profile_top_categories": (jobs.profile_top_categories, profiling.PROFILE_TOP_CATEGORIES_SQL),
+    "profile_qa_summary": (jobs.profile_qa_summary, profiling.PROFILE_QA_SUMMARY_SQL),
+    "profile_landing": (jobs.profile_landing, profiling.PROFILE_LANDING_SQL),
+    "check_calendar_fields": (jobs.check_calendar_fields, quality.CHECK_CALENDAR_FIELDS_SQL),
+    "check_mart_volume_totals": (jobs.check_mart_volume_totals, quality.CHECK_MART_VOLUME_TOTALS_SQL),
+    "check_fact_relationships": (jobs.check_fact_relationships, quality.CHECK_FACT_RELATIONSHIPS_SQL),
+    "check_duplicate_complaint_ids": (
+        jobs.check_duplicate_complaint_ids,
+        quality.CHECK_DUPLICATE_COMPLAINT_IDS_SQL,
+    ),
+    "adapter_monthly_volume": (jobs.adapter_monthly_volume, dashboard.ADAPTER_MONTHLY_VOLUME_SQL),
+    "adapter_product_summary": (jobs.adapter_product_summary, dashboard.ADAPTER_PRODUCT_SUMMARY_SQL),
+    "adapter_state_summary": (jobs.adapter_state_summary, dashboard.ADAPTER_STATE_SUMMARY_SQL),
+    "adapter_response_performance": (
+        jobs.adapter_response_performance,
+        dashboard.ADAPTER_RESPONSE_PERFORMANCE_SQL,
+    ),
+    "kpi_band": (jobs.kpi_band, dashboard.KPI_BAND_SQL),
+    "monthly_trend": (jobs.monthly_trend, dashboard.MONTHLY_TREND_SQL),
+    "product_share_of_selection": (jobs.product_share_of_selection, dashboard.PRODUCT_SHARE_OF_SELECTION_SQL),
+    "top_issues": (jobs.top_issues, dashboard.TOP_ISSUES_SQL),
+    "response_by_product": (jobs.response_by_product, dashboard.RESPONSE_BY_PRODUCT_SQL),
+    "top_companies": (jobs.top_companies, dashboard.TOP_COMPANIES_SQL),
+    "outcome_share": (jobs.outcome_share, dashboard.OUTCOME_SHARE_SQL),
+    "top_issues_by_month": (jobs.top_issues_by_month, dashboard.TOP_ISSUES_BY_MONTH_SQL),
+    "format_measures": (jobs.format_measures, dashboard.FORMAT_MEASURES_SQL),
+    "export_quarantine": (jobs.export_quarantine, export_audit.EXPORT_QUARANTINE_SQL),
+    "publication_lag_by_month": (jobs.publication_lag_by_month, export_audit.PUBLICATION_LAG_BY_MONTH_SQL),
+    "late_rows_by_export_file": (jobs.late_rows_by_export_file, export_audit.LATE_ROWS_BY_EXPORT_FILE_SQL),
+    "response_update_audit": (jobs.response_update_audit, export_audit.RESPONSE_UPDATE_AUDIT_SQL),
+    "export_file_load_audit": (jobs.export_file_load_audit, export_audit.EXPORT_FILE_LOAD_AUDIT_SQL),
+}
+ORDERED = {"reconciliation_report"}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, name, folder):
+    table_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(table_dir):
+        pytest.skip(f"no {folder} tables")
+    job, sql = CASES[name]
+    compare(job(spark, table_dir), table_dir, sql, ordered=name in ORDERED)
