@@ -218,8 +218,13 @@ def read_table_version(spark: SparkSession, table_path: str) -> DataFrame | None
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
-    """Whole content of a small text file (a report) on any Hadoop file system."""
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    """Whole content of a small text file (a pointer or a report) on any Hadoop file system."""
+    fs, jpath = _hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 # Landing null tokens and source null tokens, re-exported for readers of CSV files.
