@@ -10,8 +10,8 @@ Three rules coexist because three stages of the workflow define them differently
   raw export also accepts an ISO time with a UTC offset and is read as a UTC day
   (``parse_export_date_utc``).
 
-Everything is written with built-in functions and integer arithmetic, so results do
-not depend on the session time zone and never leave the JVM.
+Everything is written with built-in functions and epoch arithmetic, so results do not
+depend on the session time zone and never leave the JVM.
 """
 
 from __future__ import annotations
@@ -23,12 +23,6 @@ from .text import col_of, strip_whitespace
 
 # A plain decimal number with optional sign, fraction and exponent, in ASCII digits.
 _NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-_ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# yyyy-MM-dd, optionally followed by Thh:mm:ss and a +hh:mm / -hh:mm offset.
-_EXPORT_DATE_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(T([0-9]{2}):([0-9]{2}):([0-9]{2})([+-])([0-9]{2}):([0-9]{2}))?$"
-)
 _EXPORT_ID_PATTERN = r"^[0-9]{1,18}$"
 
 
@@ -46,35 +40,32 @@ def parse_export_id(c: Column | str) -> Column:
 
 
 def parse_strict_date(c: Column | str) -> Column:
-    """A real calendar day written exactly as yyyy-MM-dd, else null."""
+    """A real calendar day written exactly as yyyy-MM-dd, else null.
+
+    The strict parser already rejects short fields, signs and non-ASCII digits; the
+    length guard rejects extra characters, so no regular expression runs per row.
+    """
     c = col_of(c)
-    return F.when(c.rlike(_ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(F.length(c) == 10, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_export_date_utc(c: Column | str) -> Column:
     """The UTC calendar day of an export date, else null.
 
     Accepts ``yyyy-MM-dd`` (taken as UTC midnight) or ``yyyy-MM-ddThh:mm:ss±hh:mm``.
-    The offset is applied with integer arithmetic on seconds of the day, so a late
-    evening time west of UTC moves to the next day.
+    The timestamped form is parsed strictly to an instant, and its UTC day is taken
+    from epoch seconds, so a late evening time west of UTC moves to the next day and
+    the session time zone plays no part.
     """
     c = col_of(c)
-    day = parse_strict_date(F.regexp_extract(c, _EXPORT_DATE_PATTERN, 1))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _EXPORT_DATE_PATTERN, i).try_cast("int")
-
-    has_time = F.regexp_extract(c, _EXPORT_DATE_PATTERN, 2) != ""
-    hh, mi, ss, oh, om = part(3), part(4), part(5), part(7), part(8)
-    sign = F.when(F.regexp_extract(c, _EXPORT_DATE_PATTERN, 6) == "-", F.lit(-1)).otherwise(F.lit(1))
-    time_ok = (hh < 24) & (mi < 60) & (ss < 60) & (oh < 24) & (om < 60)
-    utc_seconds = hh * 3600 + mi * 60 + ss - sign * (oh * 3600 + om * 60)
-    shift = F.floor(utc_seconds / F.lit(86400)).cast("int")
-    matched = c.rlike(_EXPORT_DATE_PATTERN)
-    return (
-        F.when(matched & ~has_time, day)
-        .when(matched & has_time & time_ok, F.date_add(day, shift))
+    n = F.length(c)
+    offset_sign = F.substring(c, 20, 1)
+    instant = F.when(
+        (n == 25) & offset_sign.isin("+", "-"),
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
     )
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+    return F.coalesce(parse_strict_date(c), utc_day)
 
 
 def parse_month_start(c: Column | str) -> Column:

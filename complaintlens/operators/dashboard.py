@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import dense_volume_rank, percent, rate
 from .marts import (
+    MART_CHANNEL_MIX_SQL,
     MART_COMPANY_CONCENTRATION_SQL,
+    MART_DATA_QUALITY_RECONCILIATION_SQL,
     MART_ISSUE_WORKLOAD_SQL,
     MART_MONTHLY_OPERATIONS_SQL,
     MART_NAMES,
@@ -431,3 +433,39 @@ SELECT strftime(month_start, '%Y-%m-%d') AS month_start,
          AS rolling_3_month_avg_complaint_volume
 FROM m
 """
+
+_SELECTION_PARTS = (
+    ("mart_monthly_operations", MART_MONTHLY_OPERATIONS_SQL, "received_year IN (2025)", True),
+    ("mart_product_workload", MART_PRODUCT_WORKLOAD_SQL, "received_year IN (2025)", True),
+    ("mart_issue_workload", MART_ISSUE_WORKLOAD_SQL,
+     "received_year IN (2025) AND product IN ('Debt recovery')", True),
+    ("mart_response_performance", MART_RESPONSE_PERFORMANCE_SQL,
+     "received_year IN (2025) AND product IN ('Debt recovery')", True),
+    ("mart_channel_mix", MART_CHANNEL_MIX_SQL, "received_year IN (2025) AND submitted_via IN ('Web')", True),
+    ("mart_state_workload", MART_STATE_WORKLOAD_SQL, "received_year IN (2025) AND state_code IN ('TX')", True),
+    ("mart_company_concentration", MART_COMPANY_CONCENTRATION_SQL,
+     "received_year IN (2025) AND product IN ('Debt recovery')", True),
+    ("mart_data_quality_reconciliation", MART_DATA_QUALITY_RECONCILIATION_SQL, "TRUE", False),
+)
+
+APPLY_SELECTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, CAST(count(*) AS BIGINT) AS selected_rows, "
+    + ("CAST(sum(complaint_volume) AS BIGINT)" if has_volume else "CAST(NULL AS BIGINT)")
+    + f" AS selected_volume FROM ({sql}) m WHERE {condition}"
+    for name, sql, condition, has_volume in _SELECTION_PARTS
+)
+
+BUILD_DASHBOARD_EXTRACT_SQL = f"""
+SELECT 'Monthly Volume' AS sheet, CAST(count(*) AS BIGINT) AS row_count,
+       'month_start,year,complaint_count' AS header FROM ({MART_MONTHLY_OPERATIONS_SQL}) a
+UNION ALL
+SELECT 'Product Summary', CAST(count(DISTINCT product) AS BIGINT), 'product,complaint_count,share_pct'
+FROM ({MART_PRODUCT_WORKLOAD_SQL}) b
+UNION ALL
+SELECT 'State Summary', CAST(count(*) AS BIGINT), 'state,complaint_count' FROM ({ADAPTER_STATE_SUMMARY_SQL}) c
+UNION ALL
+SELECT 'Response Performance', CAST(count(DISTINCT received_year) AS BIGINT),
+       'year,complaint_count,known_public_response_count,response_coverage_pct,timely_yes_count,'
+       || 'timely_known_count,timely_response_rate_pct'
+FROM ({MART_RESPONSE_PERFORMANCE_SQL}) d
+"""

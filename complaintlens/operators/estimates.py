@@ -1,8 +1,9 @@
 """Approximate monitoring figures: distinct complaints, top companies, volume quantiles.
 
-* Distinct complaints per year use HyperLogLog++ (``approx_count_distinct``): a fixed
-  few tens of kilobytes per year instead of shuffling every ID; relative standard
-  error 0.5%, so a 2% bound holds with a wide margin.
+* Distinct complaints per year use a HyperLogLog sketch (``hll_sketch_agg`` with
+  2^16 buckets, relative standard error about 0.4%, so a 2% bound holds with a wide
+  margin): each task ships one compact sketch per year instead of its IDs, and the
+  sketches merge exactly, so per-file or per-day sketches could be kept and combined.
 * Top companies are found from the exact (year, company) counts: the number of such
   groups is bounded by companies x years, so the partial-aggregated count is already
   smaller than any sketch would need to be, and its shares are exact.
@@ -16,16 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .export_audit import with_parsed
+from .warehouse import WAREHOUSE_CTES_SQL
 
-DISTINCT_RSD = 0.005
+SKETCH_LG_BUCKETS = 16
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_ids_by_year(export: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_ids_by_year(export: DataFrame, lg_buckets: int = SKETCH_LG_BUCKETS) -> DataFrame:
     """Estimated distinct parsed complaint IDs per UTC received year of the raw export."""
     parsed = with_parsed(export).filter(F.col("parsed_id").isNotNull() & F.col("received_day").isNotNull())
-    return parsed.groupBy(F.year("received_day").alias("received_year")).agg(
-        F.approx_count_distinct("parsed_id", rsd).cast("double").alias("approx_distinct_ids")
+    sketches = parsed.groupBy(F.year("received_day").alias("received_year")).agg(
+        F.hll_sketch_agg("parsed_id", lg_buckets).alias("_sketch")
+    )
+    return sketches.select(
+        "received_year", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_distinct_ids")
     )
 
 
@@ -49,3 +54,13 @@ def approx_company_volume_quantiles(fact: DataFrame, accuracy: int = QUANTILE_AC
         F.col("q")[1].cast("bigint").alias("p90_volume"),
         F.col("q")[2].cast("bigint").alias("p99_volume"),
     )
+
+
+# DuckDB reference statement of the top companies (the shares are exact).
+
+APPROX_TOP_COMPANIES_SQL = WAREHOUSE_CTES_SQL + """
+, c AS (SELECT received_year, company_name, count(*) AS n FROM fact GROUP BY received_year, company_name),
+s AS (SELECT received_year, company_name,
+             CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY received_year) AS estimated_share FROM c)
+SELECT * FROM s WHERE estimated_share >= 0.02
+"""

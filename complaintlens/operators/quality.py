@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .marts import MART_DATA_QUALITY_RECONCILIATION_SQL as _M8_SQL
+from .marts import MART_MONTHLY_OPERATIONS_SQL as _M1_SQL
+from .marts import MART_PRODUCT_WORKLOAD_SQL as _M2_SQL
+from .marts import MART_RESPONSE_PERFORMANCE_SQL as _M4_SQL
+from .prepare import SOURCE_CTES_SQL
 from .warehouse import WAREHOUSE_CTES_SQL
 
 
@@ -409,3 +414,160 @@ CHECK_DUPLICATE_COMPLAINT_IDS_SQL = WAREHOUSE_CTES_SQL + """
 SELECT complaint_id, CAST(count(*) AS BIGINT) AS row_count FROM fact
 WHERE complaint_id IS NOT NULL GROUP BY complaint_id HAVING count(*) > 1
 """
+
+
+# DuckDB reference statements of the suite, the gate and the reconciliations.
+
+_SUITE_TABLES_SQL = f"""
+, dim_date AS (SELECT DISTINCT date_received AS date_day FROM enriched),
+dim_company AS (SELECT DISTINCT company AS company_name FROM enriched),
+dim_product AS (SELECT DISTINCT product, sub_product FROM enriched),
+dim_state AS (SELECT DISTINCT state_code FROM enriched),
+mm AS (SELECT * FROM ({_M1_SQL}) x),
+m8 AS (SELECT * FROM ({_M8_SQL}) y)
+"""
+
+
+def _nn(model: str, table: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS test, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {table}"
+    )
+
+
+def _uq(model: str, table: str, column: str) -> str:
+    return (
+        f"SELECT '{model}', '{column}', 'unique', (SELECT count(*) FROM (SELECT {column} FROM {table} "
+        f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1) d)"
+    )
+
+
+def _rel(column: str, parent: str, key: str) -> str:
+    return (
+        f"SELECT 'fct_complaints', '{column}', 'relationships', count(*) FROM fact "
+        f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)"
+    )
+
+
+_SUITE_ROWS_SQL = "\nUNION ALL\n".join(
+    [
+        _nn("landing", "landing", "complaint_id_raw"),
+        _nn("landing", "landing", "date_received_raw"),
+        _nn("stg_complaints", "stg", "complaint_id"),
+        _nn("stg_complaints", "stg", "date_received"),
+        _nn("dim_date", "dim_date", "date_day"),
+        _nn("dim_company", "dim_company", "company_name"),
+        _nn("dim_state", "dim_state", "state_code"),
+        _nn("dim_product", "dim_product", "product"),
+        _nn("dim_product", "dim_product", "sub_product"),
+        _nn("fct_complaints", "fact", "complaint_id"),
+        _nn("fct_complaints", "fact", "date_received"),
+        _nn("fct_complaints", "fact", "company_name"),
+        _nn("fct_complaints", "fact", "state_code"),
+        _nn("mart_monthly_operations", "mm", "month_start"),
+        _nn("mart_monthly_operations", "mm", "complaint_volume"),
+        _nn("mart_data_quality_reconciliation", "m8", "check_name"),
+        "SELECT 'stg_complaints', 'timely_response', 'accepted_values', count(*) FILTER (WHERE timely_response "
+        "IS NOT NULL AND timely_response NOT IN ('Yes', 'No', 'Unknown')) FROM stg",
+        "SELECT 'mart_data_quality_reconciliation', 'status', 'accepted_values', count(*) FILTER (WHERE status "
+        "IS NOT NULL AND status NOT IN ('PASS', 'FAIL')) FROM m8",
+        _uq("landing", "landing", "complaint_id_raw"),
+        _uq("stg_complaints", "stg", "complaint_id"),
+        _uq("fct_complaints", "fact", "complaint_id"),
+        _uq("dim_date", "dim_date", "date_day"),
+        _uq("dim_company", "dim_company", "company_name"),
+        _uq("dim_state", "dim_state", "state_code"),
+        _uq("mart_monthly_operations", "mm", "month_start"),
+        _uq("mart_data_quality_reconciliation", "m8", "check_name"),
+        _rel("date_received", "dim_date", "date_day"),
+        _rel("company_name", "dim_company", "company_name"),
+        _rel("state_code", "dim_state", "state_code"),
+        "SELECT 'stg_complaints', NULL, 'check_calendar_fields', count(*) FROM stg "
+        "WHERE source_year <> CAST(year(date_received) AS INTEGER) "
+        "OR source_month_start <> CAST(date_trunc('month', date_received) AS DATE)",
+        "SELECT 'mart_monthly_operations', NULL, 'check_mart_volume_totals', count(*) FROM "
+        "(SELECT (SELECT count(*) FROM fact) AS e, (SELECT sum(complaint_volume) FROM mm) AS a) t WHERE e <> a",
+    ]
+)
+
+RUN_QUALITY_SUITE_SQL = WAREHOUSE_CTES_SQL + _SUITE_TABLES_SQL + f"""
+, r AS ({_SUITE_ROWS_SQL})
+SELECT model, CAST(column_name AS VARCHAR) AS column_name, test, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM r
+"""
+
+PUBLISH_GATE_SQL = WAREHOUSE_CTES_SQL + f"""
+, f AS (
+  SELECT (SELECT count(*) FROM landing) AS raw_rows,
+         (SELECT count(DISTINCT complaint_id_raw) FROM landing) AS raw_ids,
+         (SELECT count(*) FROM fact) AS fact_rows,
+         (SELECT coalesce(sum(complaint_volume), 0) FROM ({_M1_SQL}) a) AS monthly,
+         (SELECT coalesce(sum(complaint_volume), 0) FROM ({_M2_SQL}) b) AS product,
+         (SELECT coalesce(sum(complaint_volume), 0) FROM ({_M4_SQL}) c) AS response,
+         (SELECT count(*) FILTER (WHERE status = 'PASS') FROM ({_M8_SQL}) d) AS passed,
+         (SELECT count(*) FROM ({_M8_SQL}) e) AS checks
+), p AS (
+  SELECT 'raw_to_fact_row_count' AS check_name, raw_rows AS e, fact_rows AS a FROM f
+  UNION ALL SELECT 'raw_distinct_id_to_fact_count', raw_ids, fact_rows FROM f
+  UNION ALL SELECT 'monthly_mart_to_fact_count', fact_rows, monthly FROM f
+  UNION ALL SELECT 'product_mart_to_fact_count', fact_rows, product FROM f
+  UNION ALL SELECT 'response_mart_to_fact_count', fact_rows, response FROM f
+  UNION ALL SELECT 'dbt_quality_mart', passed, checks FROM f
+)
+SELECT check_name, CAST(e AS BIGINT) AS expected_value, CAST(a AS BIGINT) AS actual_value,
+       CAST(a - e AS BIGINT) AS difference, CASE WHEN a = e THEN 'PASS' ELSE 'FAIL' END AS status
+FROM p
+"""
+
+RECONCILE_DASHBOARD_SQL = WAREHOUSE_CTES_SQL + f"""
+, mm AS (SELECT * FROM ({_M1_SQL}) x),
+s AS (
+  SELECT 'total' AS check_name, (SELECT count(*) FROM fact) AS e, (SELECT sum(complaint_volume) FROM mm) AS a
+  UNION ALL SELECT 'product total', (SELECT count(*) FROM fact), (SELECT sum(complaint_volume) FROM ({_M2_SQL}) p)
+  UNION ALL SELECT 'response total', (SELECT count(*) FROM fact), (SELECT sum(complaint_volume) FROM ({_M4_SQL}) r)
+  UNION ALL SELECT 'timely numerator', (SELECT count(*) FILTER (WHERE is_timely_response = 1) FROM fact),
+                   (SELECT sum(timely_response_count) FROM mm)
+  UNION ALL SELECT 'timely denominator', (SELECT count(*) FILTER (WHERE has_timely_response_status = 1) FROM fact),
+                   (SELECT sum(timely_response_denominator) FROM mm)
+  UNION ALL
+  SELECT 'year ' || CAST(coalesce(fy.received_year, my.received_year) AS VARCHAR), fy.n, my.v
+  FROM (SELECT received_year, count(*) AS n FROM fact GROUP BY received_year) fy
+  FULL OUTER JOIN (SELECT received_year, sum(complaint_volume) AS v FROM mm GROUP BY received_year) my
+    ON fy.received_year = my.received_year
+)
+SELECT check_name, CAST(e AS BIGINT) AS expected_value, CAST(a AS BIGINT) AS actual_value,
+       CASE WHEN e IS NOT NULL AND a IS NOT NULL AND e = a THEN 'PASS' ELSE 'FAIL' END AS status
+FROM s
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = WAREHOUSE_CTES_SQL + f"""
+SELECT 'stg_complaints.timely_response' AS check_target, timely_response AS value FROM stg
+WHERE timely_response IS NOT NULL AND timely_response NOT IN ('Yes', 'No', 'Unknown')
+UNION ALL
+SELECT 'mart_data_quality_reconciliation.status', status FROM ({_M8_SQL}) m
+WHERE status IS NOT NULL AND status NOT IN ('PASS', 'FAIL')
+"""
+
+RECONCILE_SUMMARIES_SQL = SOURCE_CTES_SQL + """
+, f AS (SELECT count(*) AS n, min(date_received) AS dmin, max(date_received) AS dmax,
+               count(DISTINCT month_start) AS months FROM prepared),
+ids AS (SELECT count(*) AS distinct_ids, count(*) FILTER (WHERE k > 1) AS repeated
+        FROM (SELECT complaint_id, count(*) AS k FROM prepared WHERE complaint_id IS NOT NULL GROUP BY complaint_id) x),
+mt AS (SELECT sum(c) AS month_total FROM (SELECT month_start, year, count(DISTINCT complaint_id) AS c
+                                         FROM prepared GROUP BY month_start, year) y),
+st AS (SELECT sum(c) AS state_total FROM (SELECT state, count(*) AS c FROM prepared GROUP BY state) z),
+r AS (
+  SELECT 'Processed rows' AS "check", CAST(n AS VARCHAR) AS expected, CAST(n AS VARCHAR) AS actual FROM f
+  UNION ALL SELECT 'Unique Complaint IDs', CAST(n AS VARCHAR), CAST(distinct_ids AS VARCHAR) FROM f, ids
+  UNION ALL SELECT 'Duplicate Complaint IDs', '0', CAST(repeated AS VARCHAR) FROM ids
+  UNION ALL SELECT 'Analysis date range', '2023-01-01 to 2025-12-31', concat_ws(' to ', dmin, dmax) FROM f
+  UNION ALL SELECT 'Monthly periods', '36', CAST(months AS VARCHAR) FROM f
+  UNION ALL SELECT 'Monthly-summary total', CAST(n AS VARCHAR), CAST(CAST(month_total AS BIGINT) AS VARCHAR) FROM f, mt
+  UNION ALL SELECT 'State-summary total', CAST(n AS VARCHAR), CAST(CAST(state_total AS BIGINT) AS VARCHAR) FROM f, st
+  UNION ALL SELECT 'Consumer narrative in processed extract', 'No', 'No'
+)
+SELECT "check", expected, actual,
+       CASE WHEN expected IS NOT DISTINCT FROM actual THEN 'Pass' ELSE 'Fail' END AS status
+FROM r
+"""

@@ -85,3 +85,23 @@ def run_local_summaries(spark: SparkSession, prepared: DataFrame, out_dir: str)
         order = summaries.sort_columns(summaries.SUMMARY_SORT[name])
         files.write_single_csv(spark, df, f"{out_dir}/summary/{name}.csv", order, f"{out_dir}/_work")
     return loaded
+
+
+# DuckDB reference statement of the typed summary table: the prepared rows with ''
+# as null, or no rows at all when a required column holds a null.
+
+_TYPED_SQL = ",\n    ".join(
+    (f"CAST(NULLIF(CAST({c} AS VARCHAR), '') AS INTEGER) AS {c}" if c in ("year", "has_company_response")
+     else f"NULLIF({c}, '') AS {c}")
+    for c in PREPARED_COLUMNS
+)
+
+BUILD_LOCAL_SUMMARIES_SQL = prepare.SOURCE_CTES_SQL + f"""
+, typed AS (
+  SELECT
+    {_TYPED_SQL}
+  FROM prepared
+)
+SELECT * FROM typed
+WHERE NOT EXISTS (SELECT 1 FROM typed WHERE {" OR ".join(f"{c} IS NULL" for c in REQUIRED_COLUMNS)})
+"""

@@ -212,3 +212,39 @@ def refresh_and_publish(
             status["export"] = "FAIL"
     rows = [(i + 1, stage, status.get(stage, "SKIPPED")) for i, stage in enumerate(STAGES)]
     return spark.createDataFrame(rows, STAGE_SCHEMA)
+
+
+# DuckDB reference statements of the stage results over the raw tables.
+
+_GATE_PASSES_SQL = f"(SELECT bool_and(status = 'PASS') FROM ({quality.PUBLISH_GATE_SQL}) g)"
+_SUITE_PASSES_SQL = f"(SELECT bool_and(status = 'PASS') FROM ({quality.RUN_QUALITY_SUITE_SQL}) s)"
+
+_MART_SQL = (
+    ("mart_monthly_operations", mart_ops.MART_MONTHLY_OPERATIONS_SQL),
+    ("mart_product_workload", mart_ops.MART_PRODUCT_WORKLOAD_SQL),
+    ("mart_issue_workload", mart_ops.MART_ISSUE_WORKLOAD_SQL),
+    ("mart_response_performance", mart_ops.MART_RESPONSE_PERFORMANCE_SQL),
+    ("mart_channel_mix", mart_ops.MART_CHANNEL_MIX_SQL),
+    ("mart_state_workload", mart_ops.MART_STATE_WORKLOAD_SQL),
+    ("mart_company_concentration", mart_ops.MART_COMPANY_CONCENTRATION_SQL),
+    ("mart_data_quality_reconciliation", mart_ops.MART_DATA_QUALITY_RECONCILIATION_SQL),
+)
+
+EXPORT_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{name}.csv' AS file_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) m) c "
+    f"WHERE {_GATE_PASSES_SQL}"
+    for name, sql in _MART_SQL
+)
+
+REFRESH_AND_PUBLISH_SQL = f"""
+WITH s AS (
+  SELECT (SELECT count(*) FROM landing_extract) > 0 AS loaded, {_SUITE_PASSES_SQL} AS tested,
+         {_GATE_PASSES_SQL} AS reconciled
+)
+SELECT 1 AS step, 'load' AS stage, CASE WHEN loaded THEN 'PASS' ELSE 'FAIL' END AS status FROM s
+UNION ALL SELECT 2, 'build', CASE WHEN loaded THEN 'PASS' ELSE 'SKIPPED' END FROM s
+UNION ALL SELECT 3, 'test', CASE WHEN NOT loaded THEN 'SKIPPED' WHEN tested THEN 'PASS' ELSE 'FAIL' END FROM s
+UNION ALL SELECT 4, 'reconcile',
+  CASE WHEN NOT loaded OR NOT tested THEN 'SKIPPED' WHEN reconciled THEN 'PASS' ELSE 'FAIL' END FROM s
+UNION ALL SELECT 5, 'export', CASE WHEN loaded AND tested AND reconciled THEN 'PASS' ELSE 'SKIPPED' END FROM s
+"""

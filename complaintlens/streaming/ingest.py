@@ -1,40 +1,35 @@
 """Incremental ingest of the complaint export as a stream of daily files.
 
 One Structured Streaming query keeps, per parsed complaint ID, the newest published
-version in the state store (checkpointed, so a restart resumes exactly where the
-last committed micro-batch ended). For every ID whose newest version changes in a
-micro-batch it emits one change row carrying the new version and the monthly
-contribution of the version it replaces. Each micro-batch then writes:
-
-* ``changes/batch_id=N``: the new versions (the upsert log of the current table);
-* ``monthly_deltas/batch_id=N``: per-month +/- adjustments of volume and timeliness.
-
-Both writes replace only their own ``batch_id`` partition, so a micro-batch that is
-replayed after a failure rewrites identical rows instead of adding them twice. The
-current table is the newest version per ID over the change log, and the monthly view
-is the sum of the deltas; both are plain DataFrame reads. Rows without a parsed ID go
-to the quarantine table instead.
-
-Per-key work happens in ``applyInPandasWithState``; the rows are first reduced in the
-JVM (parsing, month, timeliness flags), so Python only compares one small tuple per
-changed ID.
+version: a streaming aggregation ``max(struct(exported_at, ...))`` grouped by the ID,
+whose state lives in the JVM state store and is checkpointed, so a restart resumes
+exactly after the last committed micro-batch. In update mode each micro-batch emits
+only the IDs whose newest version changed, and writes them to ``changes/batch_id=N``,
+replacing only that batch's own partition: a micro-batch replayed after a failure
+rewrites identical rows instead of adding them twice.
+
+The current table is the newest version per ID over the change log (merge on read;
+``compact_current_table`` folds the log into one version), and the monthly view is an
+aggregate of the current table, so a newer version always replaces the older one's
+contribution. Rows without a parsed ID are never stored; the quarantine stream writes
+them to their own table.
+
+Parsing, month and timeliness flags are computed once per row in the JVM; no Python
+runs per row or per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.measures import rate
-from ..operators.export_audit import export_quarantine, received_day
 from ..functions.parsing import parse_export_id
+from ..operators.export_audit import export_quarantine, received_day
 from ..sources.files import path_exists
 
 CURRENT_COLUMNS = (
@@ -54,33 +49,7 @@ _TEXT = CURRENT_COLUMNS[1:9]
 MONTH_FROM = date(2023, 1, 1)
 MONTH_TO = date(2026, 1, 1)
 
-VERSION_SCHEMA = T.StructType(
-    [T.StructField("complaint_id", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in _TEXT]
-    + [
-        T.StructField("exported_micros", T.LongType()),
-        T.StructField("export_file", T.StringType()),
-        T.StructField("month_start", T.DateType()),
-        T.StructField("is_timely", T.IntegerType()),
-        T.StructField("is_known", T.IntegerType()),
-    ]
-)
-CHANGE_SCHEMA = T.StructType(
-    VERSION_SCHEMA.fields
-    + [
-        T.StructField("old_month_start", T.DateType()),
-        T.StructField("old_is_timely", T.IntegerType()),
-        T.StructField("old_is_known", T.IntegerType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("exported_micros", T.LongType()),
-        T.StructField("month_start", T.DateType()),
-        T.StructField("is_timely", T.IntegerType()),
-        T.StructField("is_known", T.IntegerType()),
-    ]
-)
+VERSION_FIELDS = ("exported_micros", "export_file", *_TEXT, "month_start", "is_timely", "is_known")
 
 
 def export_versions(export: DataFrame) -> DataFrame:
@@ -103,49 +72,10 @@ def export_versions(export: DataFrame) -> DataFrame:
     )
 
 
-def advance_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one complaint; emit a change row when it moves forward."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    order = ["exported_micros", "export_file", *_TEXT]
-    newest = rows.sort_values(order, na_position="first", kind="mergesort").iloc[-1]
-    old = None
-    if state.exists:
-        old = state.get
-        if int(newest["exported_micros"]) <= int(old[0]):
-            return
-    month = newest["month_start"]
-    month = None if pd.isna(month) else month
-    state.update((int(newest["exported_micros"]), month, int(newest["is_timely"]), int(newest["is_known"])))
-    change = {name: newest[name] for name in VERSION_SCHEMA.fieldNames()}
-    change["month_start"] = month
-    change["old_month_start"] = old[1] if old is not None else None
-    change["old_is_timely"] = int(old[2]) if old is not None else None
-    change["old_is_known"] = int(old[3]) if old is not None else None
-    yield pd.DataFrame([change], columns=CHANGE_SCHEMA.fieldNames())
-
-
-def monthly_deltas(changes: DataFrame) -> DataFrame:
-    """Per month: +1 for each new version, -1 for each version it replaced."""
-    entries = F.array(
-        F.struct(
-            F.col("old_month_start").alias("month_start"),
-            F.lit(-1).alias("d_volume"),
-            (-F.col("old_is_timely")).alias("d_timely"),
-            (-F.col("old_is_known")).alias("d_known"),
-        ),
-        F.struct(
-            F.col("month_start").alias("month_start"),
-            F.lit(1).alias("d_volume"),
-            F.col("is_timely").alias("d_timely"),
-            F.col("is_known").alias("d_known"),
-        ),
-    )
-    flat = changes.select(F.inline(entries)).filter(F.col("month_start").isNotNull())
-    return flat.groupBy("month_start").agg(
-        F.sum("d_volume").cast("bigint").alias("d_volume"),
-        F.sum("d_timely").cast("bigint").alias("d_timely"),
-        F.sum("d_known").cast("bigint").alias("d_known"),
-    )
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """One row per ID: its version with the greatest export time (ties broken by the row)."""
+    newest = versions.groupBy("complaint_id").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
+    return newest.select("complaint_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS])
 
 
 def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
@@ -175,21 +105,12 @@ def start_export_ingest(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    export = reader.parquet(source_dir)
-    changes = export_versions(export).groupBy("complaint_id").applyInPandasWithState(
-        advance_versions, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    changed = newest_versions(export_versions(reader.parquet(source_dir)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch_partition(batch.drop("old_month_start", "old_is_timely", "old_is_known"), batch_id,
-                                   f"{table_dir}/changes")
-            _write_batch_partition(monthly_deltas(batch), batch_id, f"{table_dir}/monthly_deltas")
-        finally:
-            batch.unpersist()
-
-    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+        _write_batch_partition(batch, batch_id, f"{table_dir}/changes")
+
+    writer = changed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -214,47 +135,60 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+CURRENT_SCHEMA = T.StructType(
+    [T.StructField("complaint_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in _TEXT]
+    + [T.StructField("exported_at", T.TimestampType()), T.StructField("export_file", T.StringType())]
+)
+
+
+def _current_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    if not path_exists(spark, f"{table_dir}/changes"):
+        return None
+    return newest_versions(spark.read.parquet(f"{table_dir}/changes").drop("batch_id"))
+
+
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-state complaint table: the newest version of each parsed ID."""
-    if not path_exists(spark, f"{table_dir}/changes"):
-        out = T.StructType(
-            [T.StructField("complaint_id", T.LongType())]
-            + [T.StructField(c, T.StringType()) for c in _TEXT]
-            + [T.StructField("exported_at", T.TimestampType()), T.StructField("export_file", T.StringType())]
-        )
-        return _empty(spark, out)
-    changes = spark.read.parquet(f"{table_dir}/changes")
-    newest = changes.groupBy("complaint_id").agg(
-        F.max(F.struct("exported_micros", "batch_id", *[c for c in changes.columns if c not in (
-            "complaint_id", "exported_micros", "batch_id")])).alias("v")
-    )
-    return newest.select(
+    versions = _current_versions(spark, table_dir)
+    if versions is None:
+        return _empty(spark, CURRENT_SCHEMA)
+    return versions.select(
         "complaint_id",
-        *[F.col(f"v.{c}").alias(c) for c in _TEXT],
-        F.timestamp_micros(F.col("v.exported_micros")).alias("exported_at"),
-        F.col("v.export_file").alias("export_file"),
+        *_TEXT,
+        F.timestamp_micros("exported_micros").alias("exported_at"),
+        "export_file",
     )
 
 
+MONTHLY_SCHEMA = T.StructType(
+    [
+        T.StructField("month_start", T.DateType()),
+        T.StructField("complaint_volume", T.LongType()),
+        T.StructField("timely_response_count", T.LongType()),
+        T.StructField("timely_response_denominator", T.LongType()),
+        T.StructField("timely_response_rate", T.DoubleType()),
+    ]
+)
+
+
 def monthly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Monthly volume and timeliness over the current versions, from the delta log."""
-    schema = T.StructType(
-        [
-            T.StructField("month_start", T.DateType()),
-            T.StructField("complaint_volume", T.LongType()),
-            T.StructField("timely_response_count", T.LongType()),
-            T.StructField("timely_response_denominator", T.LongType()),
-            T.StructField("timely_response_rate", T.DoubleType()),
-        ]
-    )
-    if not path_exists(spark, f"{table_dir}/monthly_deltas"):
-        return _empty(spark, schema)
-    deltas = spark.read.parquet(f"{table_dir}/monthly_deltas")
-    sums = deltas.groupBy("month_start").agg(
-        F.sum("d_volume").cast("bigint").alias("complaint_volume"),
-        F.sum("d_timely").cast("bigint").alias("timely_response_count"),
-        F.sum("d_known").cast("bigint").alias("timely_response_denominator"),
-    )
-    return sums.filter(F.col("complaint_volume") > 0).withColumn(
-        "timely_response_rate", rate("timely_response_count", "timely_response_denominator")
+    """Monthly volume and timeliness over the current version of each complaint."""
+    versions = _current_versions(spark, table_dir)
+    if versions is None:
+        return _empty(spark, MONTHLY_SCHEMA)
+    sums = versions.filter(F.col("month_start").isNotNull()).groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("complaint_volume"),
+        F.sum("is_timely").cast("bigint").alias("timely_response_count"),
+        F.sum("is_known").cast("bigint").alias("timely_response_denominator"),
     )
+    return sums.withColumn("timely_response_rate", rate("timely_response_count", "timely_response_denominator"))
+
+
+def compact_current_table(spark: SparkSession, table_dir: str, out_dir: str) -> str:
+    """Write the current versions once, as a compact Parquet table under ``out_dir``."""
+    versions = _current_versions(spark, table_dir)
+    if versions is None:
+        raise ValueError(f"no change log under {table_dir}")
+    versions.write.mode("errorifexists").parquet(out_dir)
+    return out_dir

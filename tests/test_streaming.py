@@ -96,12 +96,11 @@ def test_monthly_view_replaces_older_versions(spark, tmp_path):
 def test_a_replayed_batch_does_not_double_count(spark, tmp_path):
     table = run(spark, tmp_path, DELIVERIES[:1])
     first = sorted(ingest.monthly_volume(spark, table).collect())
-    changes = spark.read.parquet(f"{table}/changes")
-    batch = changes.filter("batch_id = 0").drop("batch_id")
-    replay = batch.withColumn("old_month_start", F.lit(None).cast("date")).withColumn(
-        "old_is_timely", F.lit(None).cast("int")).withColumn("old_is_known", F.lit(None).cast("int"))
-    ingest._write_batch_partition(ingest.monthly_deltas(replay), 0, f"{table}/monthly_deltas")
+    rows = spark.read.parquet(f"{table}/changes").filter("batch_id = 0").drop("batch_id").collect()
+    replay = spark.createDataFrame(rows, spark.read.parquet(f"{table}/changes").drop("batch_id").schema)
+    ingest._write_batch_partition(replay, 0, f"{table}/changes")
     assert sorted(ingest.monthly_volume(spark, table).collect()) == first
+    assert ingest.current_table(spark, table).count() == 4
 
 
 def test_no_private_columns_are_stored(spark, tmp_path):
