@@ -10,6 +10,7 @@ on the Spark driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -31,6 +32,9 @@ BUILT_TABLES = {
     **{name: () for name in mart_ops.MART_NAMES},
 }
 
+# How many table writes of one build run at the same time.
+PARALLEL_WRITES = 4
+
 # Key columns appended to each mart's sort order so exported files are deterministic.
 MART_KEYS = {
     "mart_monthly_operations": ("month_start",),
@@ -111,10 +115,14 @@ def build_warehouse(spark: SparkSession, landing: DataFrame, root: str) -> Wareh
 
     fact = publish("fct_complaints", star["fct_complaints"])
     out.tables["fct_complaints"] = fact
-    for name in ("dim_date", "dim_company", "dim_product", "dim_state"):
-        out.tables[name] = publish(name, star[name])
-    for name, df in mart_ops.build_marts(landing, fact).items():
-        out.tables[name] = publish(name, df)
+    pending = {name: star[name] for name in ("dim_date", "dim_company", "dim_product", "dim_state")}
+    pending.update(mart_ops.build_marts(landing, fact))
+    # Dimensions and marts are independent jobs over the written fact; submitting them
+    # together lets the scheduler overlap their small tail stages.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(publish, name, df) for name, df in pending.items()}
+        for name, future in futures.items():
+            out.tables[name] = future.result()
     return out
 
 

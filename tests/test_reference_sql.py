@@ -7,6 +7,7 @@ import pytest
 from complaintlens.operators import (
     analysis,
     dashboard,
+    estimates,
     export_audit,
     marts,
     prepare,
@@ -15,7 +16,7 @@ from complaintlens.operators import (
     summaries,
     warehouse,
 )
-from complaintlens.plans import jobs
+from complaintlens.plans import jobs, local, pipeline
 from frames import compare
 
 CASES = {
@@ -89,6 +90,19 @@ CASES = {
     "late_rows_by_export_file": (jobs.late_rows_by_export_file, export_audit.LATE_ROWS_BY_EXPORT_FILE_SQL),
     "response_update_audit": (jobs.response_update_audit, export_audit.RESPONSE_UPDATE_AUDIT_SQL),
     "export_file_load_audit": (jobs.export_file_load_audit, export_audit.EXPORT_FILE_LOAD_AUDIT_SQL),
+    "channel_share_rank": (jobs.channel_share_rank, marts.MART_CHANNEL_MIX_SQL),
+    "approx_top_companies": (jobs.approx_top_companies, estimates.APPROX_TOP_COMPANIES_SQL),
+    "check_accepted_values": (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
+    "reconcile_summaries": (jobs.reconcile_summaries, quality.RECONCILE_SUMMARIES_SQL),
+    "reconcile_dashboard": (jobs.reconcile_dashboard, quality.RECONCILE_DASHBOARD_SQL),
+    "apply_selection": (jobs.apply_selection, dashboard.APPLY_SELECTION_SQL),
+    "run_quality_suite": (jobs.run_quality_suite, quality.RUN_QUALITY_SUITE_SQL),
+    "publish_gate": (jobs.publish_gate, quality.PUBLISH_GATE_SQL),
+    "export_marts": (jobs.export_marts, pipeline.EXPORT_MARTS_SQL),
+    "refresh_and_publish": (jobs.refresh_and_publish, pipeline.REFRESH_AND_PUBLISH_SQL),
+    "build_local_summaries": (jobs.build_local_summaries, local.BUILD_LOCAL_SUMMARIES_SQL),
+    "build_dashboard_extract": (jobs.build_dashboard_extract, dashboard.BUILD_DASHBOARD_EXTRACT_SQL),
+    "prepare_extract_files": (jobs.prepare_extract, prepare.PREPARE_EXTRACT_SQL),
 }
 ORDERED = {"reconciliation_report"}
 
