@@ -144,7 +144,7 @@ def reconciliation_report(reconciliation: DataFrame) -> DataFrame:
     return reconciliation.orderBy("check_name")
 
 
-# DuckDB reference statements of the analysis queries.
+# Independent DuckDB statements of the analysis queries.
 
 ANNUAL_ID_RECONCILIATION_SQL = WAREHOUSE_CTES_SQL + """
 SELECT received_year, CAST(count(*) AS BIGINT) AS complaint_volume,

@@ -67,7 +67,7 @@ def adapter_product_summary(product: DataFrame) -> DataFrame:
 def adapter_state_summary(state: DataFrame, state_names: DataFrame) -> DataFrame:
     """State volume over all years; codes mapped to names, unmapped codes kept.
 
-    ``state_names`` is a fixed reference list of 56 rows, so it is broadcast.
+    ``state_names`` is a fixed list of 56 rows, so it is broadcast.
     """
     code = F.upper(F.trim(F.col("state_code")))
     coded = state.select(code.alias("_code"), "complaint_volume")
@@ -299,7 +299,7 @@ def format_measures(monthly: DataFrame) -> DataFrame:
     return monthly.select(*out)
 
 
-# DuckDB reference statements of the fact-level dashboard measures.
+# Independent DuckDB statements of the fact-level dashboard measures.
 
 OUTCOME_SHARE_SQL = WAREHOUSE_CTES_SQL + """
 , s AS (SELECT CAST(count(*) FILTER (WHERE company_response_to_consumer = 'Closed with explanation') AS BIGINT) AS oc,
@@ -316,7 +316,7 @@ r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY month_start, product ORDER
 SELECT * FROM r WHERE issue_rank <= 3
 """
 
-# DuckDB reference statements of the sheets and measures, over the mart statements.
+# Independent DuckDB statements of the sheets and measures, over the mart statements.
 
 ADAPTER_MONTHLY_VOLUME_SQL = f"""
 SELECT strftime(month_start, '%Y-%m') AS month_start, received_year AS year, complaint_volume AS complaint_count

@@ -56,7 +56,7 @@ def approx_company_volume_quantiles(fact: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-# DuckDB reference statement of the top companies (the shares are exact).
+# Independent DuckDB statement of the top companies (the shares are exact).
 
 APPROX_TOP_COMPANIES_SQL = WAREHOUSE_CTES_SQL + """
 , c AS (SELECT received_year, company_name, count(*) AS n FROM fact GROUP BY received_year, company_name),

@@ -128,7 +128,7 @@ def export_file_load_audit(export: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference statements of the export audits.
+# Independent DuckDB statements of the export audits.
 
 _EXPORT_ID_SQL = (
     "CASE WHEN regexp_matches(regexp_replace(trim(complaint_id, " + _WS_SQL + "), '\\.0$', ''), '^[0-9]{1,18}$') "

@@ -188,22 +188,26 @@ RECONCILIATION_CHECKS = (
 def mart_data_quality_reconciliation(landing: DataFrame, fact: DataFrame) -> DataFrame:
     """Four expected-versus-actual rows comparing the whole landing table with the fact.
 
-    Each side is one global aggregate (partial counts per task, one row shuffled); the
-    distinct ID count shuffles on the parsed ID, which spreads evenly. The two one-row
-    results are joined and unpivoted.
+    Landing and fact rows are tagged and unioned, so every figure comes from one global
+    aggregate: partial counts per task, and the distinct ID count shuffled on the
+    parsed ID, which spreads evenly. The one result row is unpivoted into four checks.
     """
-    raw = landing.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.countDistinct(parse_complaint_id("complaint_id_raw")).alias("raw_ids"),
+    raw = landing.select(
+        F.lit(True).alias("_raw"), parse_complaint_id("complaint_id_raw").alias("_id"), F.lit(None).cast("date").alias("_d")
     )
-    built = fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        count_where(F.col("complaint_id").isNull()).alias("null_ids"),
-        count_where(F.col("date_received").isNull()).alias("null_dates"),
+    built = fact.select(F.lit(False).alias("_raw"), F.col("complaint_id").alias("_id"), F.col("date_received").alias("_d"))
+    is_raw = F.col("_raw")
+    figures = raw.unionByName(built).agg(
+        F.count_if(is_raw).alias("raw_rows"),
+        F.countDistinct(F.when(is_raw, F.col("_id"))).alias("raw_ids"),
+        F.count_if(~is_raw).alias("fact_rows"),
+        F.count_if(~is_raw & F.col("_id").isNull()).alias("null_ids"),
+        F.count_if(~is_raw & F.col("_d").isNull()).alias("null_dates"),
+        F.lit(0).cast("bigint").alias("zero"),
     )
     checks = F.array(
         *[
-            F.struct(F.lit(name).alias("check_name"), F.col(e).cast("bigint").alias("e"), F.col(a).alias("a"))
+            F.struct(F.lit(name).alias("check_name"), F.col(e).alias("e"), F.col(a).alias("a"))
             for name, e, a in (
                 (RECONCILIATION_CHECKS[0], "raw_rows", "fact_rows"),
                 (RECONCILIATION_CHECKS[1], "raw_ids", "fact_rows"),
@@ -212,8 +216,7 @@ def mart_data_quality_reconciliation(landing: DataFrame, fact: DataFrame) -> Dat
             )
         ]
     )
-    pairs = raw.crossJoin(built).withColumn("zero", F.lit(0).cast("bigint"))
-    rows = pairs.select(F.inline(checks))
+    rows = figures.select(F.inline(checks))
     return rows.select(
         "check_name",
         F.col("e").alias("expected_value"),
@@ -236,7 +239,7 @@ def build_marts(landing: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# DuckDB reference statements of the marts, over the warehouse CTEs.
+# Independent DuckDB statements of the marts, over the warehouse CTEs.
 
 _TIMELY_SQL = (
     "CAST(count(*) FILTER (WHERE is_timely_response = 1) AS BIGINT) AS timely_response_count, "

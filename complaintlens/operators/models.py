@@ -15,11 +15,14 @@ over the monthly mart, then scaled back by the number of days of each forecast m
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..storage import shared_root
+
 RISK_FEATURES = (
     "product",
     "sub_product",
@@ -39,33 +42,41 @@ def _label() -> Column:
 
 
 def fit_risk_encodings(train: DataFrame, features=RISK_FEATURES, smoothing: float = SMOOTHING):
-    """Per feature, a table (value, log-odds shift); plus the one-row prior log-odds."""
-    labeled = train.withColumn("_y", _label())
-    prior = labeled.agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_pos")).select(
-        ((F.col("_pos") + 0.5) / (F.col("_n") + 1.0)).alias("_p")
-    )
-    p = F.col("_p")
-    encodings = {}
-    for feature in features:
-        counts = labeled.groupBy(feature).agg(F.sum("_y").alias("_pos"), F.count(F.lit(1)).alias("_n"))
-        smoothed = counts.crossJoin(prior).select(
-            F.col(feature),
-            (
-                F.log((F.col("_pos") + smoothing * p) / (F.col("_n") - F.col("_pos") + smoothing * (1 - p)))
-                - F.log(p / (1 - p))
-            ).alias(f"_w_{feature}"),
-        )
-        encodings[feature] = smoothed
-    prior_logit = prior.select(F.log(p / (1 - p)).alias("_prior"))
-    return prior_logit, encodings
-
-
-def score_risk(rows: DataFrame, prior_logit: DataFrame, encodings: dict[str, DataFrame]) -> DataFrame:
-    """Adds ``score`` in [0, 1]: higher means an untimely response is likelier."""
-    scored = rows.crossJoin(prior_logit)
-    logit = F.col("_prior")
+    """The prior untimely rate, and per feature a table (value, log-odds shift).
+
+    All feature counts come from one pass: the rows are unpivoted into (feature, value,
+    label), partially aggregated per task, and shuffled once by (feature, value).
+    """
+    labeled = train.select(*[F.col(f).cast("string").alias(f) for f in features], _label().alias("_y"))
+    n, pos = labeled.agg(F.count(F.lit(1)), F.coalesce(F.sum("_y"), F.lit(0))).first()
+    p = (pos + 0.5) / (n + 1.0)
+    prior = math.log(p / (1 - p))
+    long = labeled.select("_y", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("_feature"), F.col(f).alias("_value")) for f in features
+    ])))
+    counts = long.groupBy("_feature", "_value").agg(F.sum("_y").alias("_pos"), F.count(F.lit(1)).alias("_n"))
+    shift = F.log((F.col("_pos") + smoothing * p) / (F.col("_n") - F.col("_pos") + smoothing * (1 - p))) - F.lit(prior)
+    # The fitted table is small but read once per feature when scoring; checkpointing it
+    # to the shared folder fits it once and cuts the lineage back to the training rows.
+    shared_root(train.sparkSession)
+    table = counts.select("_feature", "_value", shift.alias("_w")).checkpoint(eager=True)
+    encodings = {
+        f: table.filter(F.col("_feature") == f).select(F.col("_value").alias(f"_v_{f}"), F.col("_w").alias(f"_w_{f}"))
+        for f in features
+    }
+    return prior, encodings
+
+
+def score_risk(rows: DataFrame, prior: float, encodings: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``score`` in [0, 1]: higher means an untimely response is likelier.
+
+    Each per-value table has one row per distinct feature value; Spark broadcasts it
+    when its measured size is small and otherwise shuffles, so no size is assumed.
+    """
+    scored = rows
+    logit = F.lit(prior)
     for feature, table in encodings.items():
-        scored = scored.join(table, feature, "left")
+        scored = scored.join(table, F.col(feature).cast("string") == F.col(f"_v_{feature}"), "left")
         logit = logit + F.coalesce(F.col(f"_w_{feature}"), F.lit(0.0))
     return scored.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
 
@@ -79,8 +90,8 @@ def timely_response_risk_model(fact: DataFrame, score_from: date = SCORE_FROM) -
     known = fact.filter(F.col("has_timely_response_status") == 1)
     train = known.filter(F.col("date_received") < F.lit(score_from))
     target = known.filter(F.year("date_received") == score_from.year)
-    prior_logit, encodings = fit_risk_encodings(train)
-    scored = score_risk(target.select("complaint_id", "date_received", *RISK_FEATURES), prior_logit, encodings)
+    prior, encodings = fit_risk_encodings(train)
+    scored = score_risk(target.select("complaint_id", "date_received", *RISK_FEATURES), prior, encodings)
     return scored.select("complaint_id", "date_received", "company_name", "product", "score")
 
 
@@ -88,14 +99,20 @@ FORECAST_FROM = date(2025, 1, 1)
 
 
 def monthly_volume_forecast(monthly: DataFrame, forecast_from: date = FORECAST_FROM) -> DataFrame:
-    """Forecast complaint volume for the months from ``forecast_from`` (within that year)."""
+    """Forecast complaint volume for the months from ``forecast_from`` (within that year).
+
+    The two trend parameters are fitted by one aggregate over the monthly history and
+    applied to the forecast months as literals.
+    """
     days = F.dayofmonth(F.last_day("month_start")).cast("double")
     t = (F.year("month_start") * 12 + F.month("month_start")).cast("double")
     history = monthly.filter(F.col("month_start") < F.lit(forecast_from)).filter(F.col("complaint_volume") > 0)
-    fit = history.agg(
-        F.regr_slope(F.log(F.col("complaint_volume") / days), t).alias("_b"),
-        F.regr_intercept(F.log(F.col("complaint_volume") / days), t).alias("_a"),
-    )
+    slope, intercept = history.agg(
+        F.regr_slope(F.log(F.col("complaint_volume") / days), t),
+        F.regr_intercept(F.log(F.col("complaint_volume") / days), t),
+    ).first()
     target = monthly.filter(F.year("month_start") == forecast_from.year).select("month_start")
-    forecast = F.exp(F.col("_a") + F.col("_b") * t) * days
-    return target.crossJoin(fit).select("month_start", F.greatest(forecast, F.lit(0.0)).alias("forecast_volume"))
+    if slope is None or intercept is None:
+        return target.select("month_start", F.lit(None).cast("double").alias("forecast_volume"))
+    forecast = F.exp(F.lit(intercept) + F.lit(slope) * t) * days
+    return target.select("month_start", F.greatest(forecast, F.lit(0.0)).alias("forecast_volume"))

@@ -64,7 +64,7 @@ def prepare_extract(export: DataFrame, start: date = WINDOW_START, end: date = W
     return prepare_complaints(read_source(export), start, end)
 
 
-# DuckDB reference statement of the prepared extract over the ``complaint_export`` view.
+# Independent DuckDB statement of the prepared extract over the ``complaint_export`` view.
 
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in SOURCE_NULL_TOKENS)
 _WS_SQL = "'" + PY_WHITESPACE + "'"

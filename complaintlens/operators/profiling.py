@@ -88,28 +88,43 @@ def profile_top_categories(prepared: DataFrame, k: int = 50) -> DataFrame:
 
 
 def profile_qa_summary(export: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Ten labelled QA figures as text."""
+    """Ten labelled QA figures as text: each one-row profile is unpivoted, then unioned."""
     extent = profile_source_extent(export)
     dupes = profile_duplicates(prepared)
-    figures = extent.crossJoin(dupes)
+
+    def rows(df: DataFrame, figures) -> DataFrame:
+        arr = F.array(*[F.struct(F.lit(name).alias("check"), value.alias("value")) for name, value in figures])
+        return df.select(F.inline(arr))
 
     def text(c):
         return F.col(c).cast("string")
 
-    rows = [
-        ("Raw row count", text("raw_row_count")),
-        ("Raw date minimum", F.date_format("raw_date_min", "yyyy-MM-dd")),
-        ("Raw date maximum", F.date_format("raw_date_max", "yyyy-MM-dd")),
-        ("Processed row count", text("processed_row_count")),
-        ("Processed unique Complaint IDs", text("processed_unique_complaint_ids")),
-        ("Duplicate rows in processed window", text("duplicate_rows_in_processed_window")),
-        ("Duplicate Complaint IDs in processed window", text("duplicate_complaint_ids_in_processed_window")),
-        ("Analysis start", F.lit(WINDOW_START.isoformat())),
-        ("Analysis end", F.lit(LAST_WINDOW_DAY.isoformat())),
-        ("Narrative included", F.lit("No")),
-    ]
-    arr = F.array(*[F.struct(F.lit(name).alias("check"), value.alias("value")) for name, value in rows])
-    return figures.select(F.inline(arr))
+    extent_rows = rows(
+        extent,
+        [
+            ("Raw row count", text("raw_row_count")),
+            ("Raw date minimum", F.date_format("raw_date_min", "yyyy-MM-dd")),
+            ("Raw date maximum", F.date_format("raw_date_max", "yyyy-MM-dd")),
+        ],
+    )
+    duplicate_rows = rows(
+        dupes,
+        [
+            ("Processed row count", text("processed_row_count")),
+            ("Processed unique Complaint IDs", text("processed_unique_complaint_ids")),
+            ("Duplicate rows in processed window", text("duplicate_rows_in_processed_window")),
+            ("Duplicate Complaint IDs in processed window", text("duplicate_complaint_ids_in_processed_window")),
+        ],
+    )
+    constant_rows = rows(
+        dupes,
+        [
+            ("Analysis start", F.lit(WINDOW_START.isoformat())),
+            ("Analysis end", F.lit(LAST_WINDOW_DAY.isoformat())),
+            ("Narrative included", F.lit("No")),
+        ],
+    )
+    return extent_rows.unionByName(duplicate_rows).unionByName(constant_rows)
 
 
 def profile_landing(landing: DataFrame) -> DataFrame:
@@ -124,7 +139,7 @@ def profile_landing(landing: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference statements of the profiles.
+# Independent DuckDB statements of the profiles.
 
 PROFILE_SOURCE_EXTENT_SQL = SOURCE_CTES_SQL + """
 SELECT CAST(count(*) AS BIGINT) AS raw_row_count, min(received_day) AS raw_date_min, max(received_day) AS raw_date_max

@@ -5,7 +5,7 @@ checks table by table: null and accepted-value counts for a table come from one
 aggregate, each uniqueness test from one aggregate keyed by the tested column, and
 each relationship test from an anti join against a dimension (Spark broadcasts the
 dimension only when its measured size is below the broadcast threshold). Only the
-one-row results reach the driver.
+one-row results reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -28,6 +28,15 @@ class QualityGateError(RuntimeError):
     """Raised when a stage's checks fail and later stages must not run."""
 
 
+def tagged_union(*parts: DataFrame) -> DataFrame:
+    """Union of narrow projections with distinct column names, missing columns null.
+
+    Figures that come from different tables are computed by one aggregate over this
+    union instead of joining one-row aggregates.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
 
@@ -59,10 +68,14 @@ def check_calendar_fields(staging: DataFrame) -> DataFrame:
 
 def check_mart_volume_totals(fact: DataFrame, monthly: DataFrame) -> DataFrame:
     """One row (expected, actual) when fact rows and the monthly mart's total differ."""
-    expected = fact.agg(F.count(F.lit(1)).alias("expected_volume"))
-    actual = monthly.agg(F.sum("complaint_volume").cast("bigint").alias("actual_volume"))
-    both = expected.crossJoin(actual)
-    return both.filter(F.col("expected_volume") != F.col("actual_volume"))
+    figures = tagged_union(
+        fact.select(F.lit(1).alias("_fact")),
+        monthly.select(F.col("complaint_volume").alias("_volume")),
+    ).agg(
+        F.count(F.col("_fact")).alias("expected_volume"),
+        F.sum("_volume").cast("bigint").alias("actual_volume"),
+    )
+    return figures.filter(F.col("expected_volume") != F.col("actual_volume"))
 
 
 def check_fact_relationships(
@@ -242,24 +255,33 @@ GATE_CHECKS = (
 
 
 def reconcile_pipeline(landing: DataFrame, fact: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
-    """Six expected-versus-actual rows over landing, fact and marts; an empty sum is 0."""
-    raw = landing.agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.countDistinct("complaint_id_raw").alias("raw_ids")
-    )
-    built = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
+    """Six expected-versus-actual rows over landing, fact and marts; an empty sum is 0.
 
-    def volume(name: str, alias: str) -> DataFrame:
-        return marts[name].agg(F.coalesce(F.sum("complaint_volume"), F.lit(0)).cast("bigint").alias(alias))
-
-    recon = marts["mart_data_quality_reconciliation"].agg(
-        F.count_if(F.col("status") == "PASS").alias("passed"), F.count(F.lit(1)).alias("checks")
+    The inputs are projected to the few columns each figure needs, unioned, and
+    reduced by a single global aggregate, so there is one pass over each input and no
+    join.
+    """
+    parts = tagged_union(
+        landing.select(F.lit(1).alias("_raw"), F.col("complaint_id_raw").alias("_raw_id")),
+        fact.select(F.lit(1).alias("_fact")),
+        marts["mart_monthly_operations"].select(F.col("complaint_volume").alias("_monthly")),
+        marts["mart_product_workload"].select(F.col("complaint_volume").alias("_product")),
+        marts["mart_response_performance"].select(F.col("complaint_volume").alias("_response")),
+        marts["mart_data_quality_reconciliation"].select(F.col("status").alias("_status")),
     )
-    figures = (
-        raw.crossJoin(built)
-        .crossJoin(volume("mart_monthly_operations", "monthly"))
-        .crossJoin(volume("mart_product_workload", "product"))
-        .crossJoin(volume("mart_response_performance", "response"))
-        .crossJoin(recon)
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    figures = parts.agg(
+        F.count("_raw").alias("raw_rows"),
+        F.countDistinct("_raw_id").alias("raw_ids"),
+        F.count("_fact").alias("fact_rows"),
+        total("_monthly").alias("monthly"),
+        total("_product").alias("product"),
+        total("_response").alias("response"),
+        F.count_if(F.col("_status") == "PASS").alias("passed"),
+        F.count("_status").alias("checks"),
     )
     pairs = (
         (GATE_CHECKS[0], "raw_rows", "fact_rows"),
@@ -295,22 +317,28 @@ def overall_status(results: DataFrame) -> str:
 
 def reconcile_summaries(prepared: DataFrame, monthly: DataFrame, states: DataFrame) -> DataFrame:
     """Eight local checks of the prepared extract and two summaries, expected/actual as text."""
-    ids = prepared.filter(F.col("complaint_id").isNotNull()).groupBy("complaint_id").agg(
-        F.count(F.lit(1)).alias("n")
+    per_id = prepared.filter(F.col("complaint_id").isNotNull()).groupBy("complaint_id").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    id_figures = ids.agg(
-        F.count(F.lit(1)).alias("distinct_ids"), F.count_if(F.col("n") > 1).alias("repeated_ids")
+    parts = tagged_union(
+        prepared.select(
+            F.lit(1).alias("_row"), F.col("date_received").alias("_date"), F.col("month_start").alias("_month")
+        ),
+        per_id.select(F.col("_n").alias("_id_rows")),
+        monthly.select(F.col("complaint_count").alias("_month_count")),
+        states.select(F.col("complaint_count").alias("_state_count")),
     )
-    rows = prepared.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("date_received").alias("dmin"),
-        F.max("date_received").alias("dmax"),
-        F.countDistinct("month_start").alias("months"),
+    figures = parts.agg(
+        F.count("_row").alias("rows"),
+        F.min("_date").alias("dmin"),
+        F.max("_date").alias("dmax"),
+        F.countDistinct("_month").alias("months"),
+        F.count("_id_rows").alias("distinct_ids"),
+        F.count_if(F.col("_id_rows") > 1).alias("repeated_ids"),
+        F.sum("_month_count").cast("bigint").alias("month_total"),
+        F.sum("_state_count").cast("bigint").alias("state_total"),
     )
-    month_total = monthly.agg(F.sum("complaint_count").cast("bigint").alias("month_total"))
-    state_total = states.agg(F.sum("complaint_count").cast("bigint").alias("state_total"))
     narrative = "Yes" if any("narrative" in c.lower() for c in prepared.columns) else "No"
-    figures = rows.crossJoin(id_figures).crossJoin(month_total).crossJoin(state_total)
 
     def text(c):
         return F.col(c).cast("string")
@@ -335,28 +363,49 @@ def reconcile_summaries(prepared: DataFrame, monthly: DataFrame, states: DataFra
 
 
 def reconcile_dashboard(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
-    """Fact figures against the marts the dashboard reads; PASS when both sides agree."""
+    """Fact figures against the marts the dashboard reads; PASS when both sides agree.
+
+    Fact rows and mart rows are projected, unioned and reduced twice: once by year
+    (a year missing on one side gets a null there) and once overall. No join is needed.
+    """
     monthly = marts["mart_monthly_operations"]
-    fact_years = fact.groupBy("received_year").agg(F.count(F.lit(1)).alias("e"))
-    mart_years = monthly.groupBy("received_year").agg(F.sum("complaint_volume").cast("bigint").alias("a"))
-    years = fact_years.join(mart_years, "received_year", "full_outer").select(
-        F.concat(F.lit("year "), F.col("received_year").cast("string")).alias("check_name"),
-        F.col("e").cast("bigint").alias("expected_value"),
-        F.col("a").cast("bigint").alias("actual_value"),
+    parts = tagged_union(
+        fact.select(
+            "received_year",
+            F.lit(1).alias("_fact"),
+            F.col("is_timely_response").alias("_timely"),
+            F.col("has_timely_response_status").alias("_known"),
+        ),
+        monthly.select(
+            "received_year",
+            F.col("complaint_volume").alias("_m_volume"),
+            F.col("timely_response_count").alias("_m_timely"),
+            F.col("timely_response_denominator").alias("_m_known"),
+        ),
+        marts["mart_product_workload"].select(F.col("complaint_volume").alias("_p_volume")),
+        marts["mart_response_performance"].select(F.col("complaint_volume").alias("_r_volume")),
     )
-    f = fact.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("is_timely_response") == 1).alias("timely"),
-        F.count_if(F.col("has_timely_response_status") == 1).alias("known"),
+    is_fact = F.col("_fact").isNotNull()
+    years = (
+        parts.filter(F.col("_fact").isNotNull() | F.col("_m_volume").isNotNull())
+        .groupBy("received_year")
+        .agg(F.sum("_fact").cast("bigint").alias("expected_value"), F.sum("_m_volume").cast("bigint").alias("actual_value"))
+        .select(
+            F.concat(F.lit("year "), F.col("received_year").cast("string")).alias("check_name"),
+            "expected_value",
+            "actual_value",
+        )
     )
-    m = monthly.agg(
-        F.sum("complaint_volume").cast("bigint").alias("m_total"),
-        F.sum("timely_response_count").cast("bigint").alias("m_timely"),
-        F.sum("timely_response_denominator").cast("bigint").alias("m_known"),
+    sums = parts.agg(
+        F.count_if(is_fact).alias("rows"),
+        F.count_if(is_fact & (F.col("_timely") == 1)).alias("timely"),
+        F.count_if(is_fact & (F.col("_known") == 1)).alias("known"),
+        F.sum("_m_volume").cast("bigint").alias("m_total"),
+        F.sum("_m_timely").cast("bigint").alias("m_timely"),
+        F.sum("_m_known").cast("bigint").alias("m_known"),
+        F.sum("_p_volume").cast("bigint").alias("p_total"),
+        F.sum("_r_volume").cast("bigint").alias("r_total"),
     )
-    p = marts["mart_product_workload"].agg(F.sum("complaint_volume").cast("bigint").alias("p_total"))
-    r = marts["mart_response_performance"].agg(F.sum("complaint_volume").cast("bigint").alias("r_total"))
-    figures = f.crossJoin(m).crossJoin(p).crossJoin(r)
     pairs = (
         ("total", "rows", "m_total"),
         ("product total", "rows", "p_total"),
@@ -374,8 +423,7 @@ def reconcile_dashboard(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFra
             for n, e, a in pairs
         ]
     )
-    scalars = figures.select(F.inline(arr))
-    both = scalars.unionByName(years)
+    both = sums.select(F.inline(arr)).unionByName(years)
     agree = (
         F.col("expected_value").isNotNull()
         & F.col("actual_value").isNotNull()
@@ -384,7 +432,7 @@ def reconcile_dashboard(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFra
     return both.withColumn("status", F.when(agree, "PASS").otherwise("FAIL"))
 
 
-# DuckDB reference statements of the fact checks.
+# Independent DuckDB statements of the fact checks.
 
 CHECK_CALENDAR_FIELDS_SQL = WAREHOUSE_CTES_SQL + """
 SELECT complaint_id, date_received, source_year, source_month_start FROM stg
@@ -416,7 +464,7 @@ WHERE complaint_id IS NOT NULL GROUP BY complaint_id HAVING count(*) > 1
 """
 
 
-# DuckDB reference statements of the suite, the gate and the reconciliations.
+# Independent DuckDB statements of the suite, the gate and the reconciliations.
 
 _SUITE_TABLES_SQL = f"""
 , dim_date AS (SELECT DISTINCT date_received AS date_day FROM enriched),

@@ -87,7 +87,7 @@ def run_local_summaries(spark: SparkSession, prepared: DataFrame, out_dir: str)
     return loaded
 
 
-# DuckDB reference statement of the typed summary table: the prepared rows with ''
+# Independent DuckDB statement of the typed summary table: the prepared rows with ''
 # as null, or no rows at all when a required column holds a null.
 
 _TYPED_SQL = ",\n    ".join(

@@ -222,7 +222,7 @@ def refresh_and_publish(
     return spark.createDataFrame(rows, STAGE_SCHEMA)
 
 
-# DuckDB reference statements of the stage results over the raw tables.
+# Independent DuckDB statements of the stage results over the raw tables.
 
 _GATE_PASSES_SQL = f"(SELECT bool_and(status = 'PASS') FROM ({quality.PUBLISH_GATE_SQL}) g)"
 _SUITE_PASSES_SQL = f"(SELECT bool_and(status = 'PASS') FROM ({quality.RUN_QUALITY_SUITE_SQL}) s)"

@@ -109,7 +109,7 @@ ORDERED = {"reconciliation_report"}
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_its_sql_statement(spark, data_root, name, folder):
     table_dir = os.path.join(data_root, folder)
     if not os.path.isdir(table_dir):
         pytest.skip(f"no {folder} tables")
