@@ -54,3 +54,14 @@ def build_dashboard_extract(
         files.write_single_csv(spark, df, f"{out_dir}/{SHEET_FILES[name]}", order, f"{out_dir}/_work")
         rows.append((name, df.count(), ",".join(df.columns)))
     return spark.createDataFrame(rows, SHEET_REPORT_SCHEMA)
+
+
+def build_dashboard_extract_from_files(
+    spark: SparkSession, mart_dir: str, summary_dir: str, state_names: DataFrame, out_dir: str
+) -> DataFrame:
+    """The same extract built from exported files: the marts if all eight exist, else the summaries."""
+    extracts = files.read_extracts(spark, mart_dir, summary_dir)
+    from_marts = "mart_monthly_operations" in extracts
+    return build_dashboard_extract(
+        spark, extracts if from_marts else None, None if from_marts else extracts, state_names, out_dir
+    )

@@ -94,12 +94,6 @@ def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[v.cast("string").alias(k) for k, v in wanted.items()])
 
 
-def read_prepared(spark: SparkSession, path: str) -> DataFrame:
-    """The prepared extract CSV as the typed summary table: integers typed, '' -> null."""
-    df = spark.read.options(**_READ_OPTIONS).schema(PREPARED_SCHEMA).option("emptyValue", "").csv(path)
-    return df.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in PREPARED_COLUMNS])
-
-
 def read_landing_csv(spark: SparkSession, path: str, compression: str | None = None) -> DataFrame:
     """A delivered prepared extract as CSV, read by position, failing on a malformed row.
 
@@ -233,9 +227,82 @@ __all__ = [
     "SOURCE_NULL_TOKENS",
     "PREPARED_SCHEMA",
     "read_source_csv",
-    "read_prepared",
+    "read_extracts",
     "read_landing_csv",
     "write_csv",
     "write_single_csv",
     "write_report",
 ]
+
+
+# Typed schemas of the exported mart and summary files, for reading them back.
+MART_FILE_SCHEMAS = {
+    "mart_monthly_operations": (
+        "month_start date, received_year int, complaint_volume bigint, timely_response_count bigint, "
+        "timely_response_denominator bigint, timely_response_rate double, company_response_count bigint, "
+        "company_response_coverage_rate double, prior_month_complaint_volume bigint, "
+        "month_over_month_volume_change bigint, month_over_month_volume_growth_rate double, "
+        "rolling_3_month_avg_complaint_volume double"
+    ),
+    "mart_product_workload": (
+        "received_year int, product string, complaint_volume bigint, complaint_share_of_year double, "
+        "product_volume_rank_in_year int, timely_response_count bigint, timely_response_denominator bigint, "
+        "timely_response_rate double"
+    ),
+    "mart_issue_workload": (
+        "received_year int, product string, issue string, complaint_volume bigint, "
+        "issue_share_within_product double, issue_volume_rank_within_product int"
+    ),
+    "mart_response_performance": (
+        "received_year int, product string, company_response_to_consumer string, complaint_volume bigint, "
+        "timely_response_count bigint, timely_response_denominator bigint, company_response_count bigint, "
+        "timely_response_rate double, company_response_coverage_rate double"
+    ),
+    "mart_channel_mix": (
+        "received_year int, submitted_via string, complaint_volume bigint, complaint_share_of_year double, "
+        "channel_volume_rank_in_year int"
+    ),
+    "mart_state_workload": (
+        "received_year int, state_code string, complaint_volume bigint, complaint_share_of_year double, "
+        "state_volume_rank_in_year int, timely_response_count bigint, timely_response_denominator bigint, "
+        "timely_response_rate double"
+    ),
+    "mart_company_concentration": (
+        "received_year int, company_name string, product string, complaint_volume bigint, "
+        "complaint_share_of_year double, company_volume_rank_in_year int, volume_threshold_band string, "
+        "timely_response_count bigint, timely_response_denominator bigint, timely_response_rate double"
+    ),
+    "mart_data_quality_reconciliation": (
+        "check_name string, expected_value bigint, actual_value bigint, difference_value bigint, status string"
+    ),
+}
+SUMMARY_FILE_SCHEMAS = {
+    "summary_monthly_volume": "month_start string, year int, complaint_count bigint",
+    "summary_product": "product string, complaint_count bigint, share_pct double",
+    "summary_issue": "product string, issue string, complaint_count bigint",
+    "summary_response_performance": (
+        "year int, complaint_count bigint, known_public_response_count bigint, response_coverage_pct double, "
+        "timely_yes_count bigint, timely_known_count bigint, timely_response_rate_pct double"
+    ),
+    "summary_channel_mix": "year int, submitted_via string, complaint_count bigint",
+    "summary_state": "state string, complaint_count bigint",
+}
+
+
+def _read_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    return spark.read.options(**_READ_OPTIONS).schema(ddl).option("mode", "FAILFAST").csv(path)
+
+
+def read_extracts(spark: SparkSession, mart_dir: str, summary_dir: str) -> dict[str, DataFrame]:
+    """The exported marts if all eight files exist, else the six summary files, typed.
+
+    Dates and numbers get their types from fixed schemas; a malformed line fails.
+    """
+    mart_paths = {name: f"{mart_dir}/{name}.csv" for name in MART_FILE_SCHEMAS}
+    if all(path_exists(spark, p) for p in mart_paths.values()):
+        return {name: _read_typed_csv(spark, p, MART_FILE_SCHEMAS[name]) for name, p in mart_paths.items()}
+    summary_paths = {name: f"{summary_dir}/{name}.csv" for name in SUMMARY_FILE_SCHEMAS}
+    missing = [p for p in summary_paths.values() if not path_exists(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"neither all eight marts nor all six summaries exist; missing {missing}")
+    return {name: _read_typed_csv(spark, p, SUMMARY_FILE_SCHEMAS[name]) for name, p in summary_paths.items()}

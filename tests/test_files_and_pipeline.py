@@ -171,3 +171,47 @@ def test_refresh_publishes_clean_data_and_stops_on_dirty_data(spark, tmp_path, s
     stages = pipeline.refresh_and_publish(spark, dirty, dirty_root, f"{dirty_root}/export").collect()
     assert [r.status for r in stages] == ["PASS", "PASS", "FAIL", "SKIPPED", "SKIPPED"]
     assert not os.path.exists(f"{dirty_root}/export")
+
+
+def test_exported_marts_read_back_with_types(spark, tmp_path, sf0001):
+    clean = clean_delivery(spark, sf0001)
+    root = str(tmp_path / "wh")
+    pipeline.refresh_and_publish(spark, clean, root, f"{root}/export")
+    extracts = files.read_extracts(spark, f"{root}/export", str(tmp_path / "no-summaries"))
+    assert set(extracts) == set(pipeline.mart_ops.MART_NAMES)
+    monthly = extracts["mart_monthly_operations"]
+    assert dict(monthly.dtypes)["month_start"] == "date"
+    built = files.read_table_version(spark, f"{root}/mart_monthly_operations")
+    assert sorted(monthly.collect()) == sorted(built.select(*monthly.columns).collect())
+
+
+def test_extracts_fall_back_to_summaries(spark, tmp_path):
+    summary_dir = tmp_path / "summary"
+    summary_dir.mkdir()
+    for name, ddl in files.SUMMARY_FILE_SCHEMAS.items():
+        header = ",".join(part.strip().split(" ")[0] for part in ddl.split(","))
+        (summary_dir / f"{name}.csv").write_text(header + "\n", encoding="utf-8")
+    extracts = files.read_extracts(spark, str(tmp_path / "no-marts"), str(summary_dir))
+    assert set(extracts) == set(files.SUMMARY_FILE_SCHEMAS)
+    with pytest.raises(FileNotFoundError):
+        files.read_extracts(spark, str(tmp_path / "no-marts"), str(tmp_path / "nothing"))
+
+
+def test_dashboard_extract_from_summary_files(spark, tmp_path, sf0001):
+    from complaintlens.plans import dashboard_extract
+    from complaintlens.sources.tables import read_state_names
+
+    row = {c: "x" for c in PREPARED_COLUMNS}
+    row.update(year="2024", has_company_response="1", month_start="2024-01", complaint_id="1", state="TX")
+    prepared = spark.createDataFrame(
+        [tuple(row[c] for c in PREPARED_COLUMNS)], ", ".join(f"{c} string" for c in PREPARED_COLUMNS)
+    )
+    local.run_local_summaries(spark, prepared, str(tmp_path / "local"))
+    out = dashboard_extract.build_dashboard_extract_from_files(
+        spark, str(tmp_path / "no-marts"), str(tmp_path / "local" / "summary"),
+        read_state_names(spark, sf0001), str(tmp_path / "dashboard"),
+    )
+    got = {r.sheet: (r.row_count, r.header) for r in out.collect()}
+    assert got["State Summary"] == (1, "state,complaint_count")
+    assert got["Monthly Volume"] == (1, "month_start,year,complaint_count")
+    assert os.path.exists(tmp_path / "dashboard" / "response_performance.csv")
