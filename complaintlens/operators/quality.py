@@ -52,11 +52,27 @@ def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
     return df.filter(c.isNotNull() & ~c.isin(list(values)))
 
 
-def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null value has no match in the parent key."""
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null child values with no match in the parent key, with their row counts.
+
+    The child is reduced to (value, rows) before anything is joined: partial
+    aggregation collapses a value held by a third of all rows to one row per task, so
+    the anti join only ever sees distinct values and cannot be skewed by a hot key.
+    """
+    values = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
     keys = parent.select(F.col(key).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    rows = child.filter(F.col(column).isNotNull())
-    return rows.join(keys, rows[column] == keys["_key"], "left_anti")
+    return values.join(keys, values["_value"] == keys["_key"], "left_anti")
+
+
+def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose non-null value has no match in the parent key.
+
+    Only the orphan values (normally none) are joined back to the child rows.
+    """
+    orphans = orphan_values(child, column, parent, key).select("_value")
+    return child.join(orphans, child[column] == orphans["_value"], "left_semi")
 
 
 def check_calendar_fields(staging: DataFrame) -> DataFrame:
@@ -230,8 +246,8 @@ def run_quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
         dupes = check_unique(tables[model], column).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(_one_row(model, column, "unique", dupes))
     for model, column, parent, key in RELATIONSHIP_TESTS:
-        orphans = check_relationship(tables[model], column, tables[parent], key).agg(
-            F.count(F.lit(1)).alias("failures")
+        orphans = orphan_values(tables[model], column, tables[parent], key).agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")
         )
         parts.append(_one_row(model, column, "relationships", orphans))
     calendar = check_calendar_fields(tables["stg_complaints"]).agg(F.count(F.lit(1)).alias("failures"))
