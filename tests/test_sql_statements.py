@@ -115,3 +115,22 @@ def test_job_matches_its_sql_statement(spark, data_root, name, folder):
         pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     compare(job(spark, table_dir), table_dir, sql, ordered=name in ORDERED)
+
+
+# Layers that carry the load time: compared without it, since it is the wall clock.
+LOAD_TIME_CASES = {
+    "landing": (jobs.landing, "SELECT * EXCLUDE (loaded_at) FROM landing"),
+    "stg_complaints": (jobs.stg_complaints, "SELECT * EXCLUDE (loaded_at) FROM stg"),
+    "int_complaints_enriched": (jobs.int_complaints_enriched, "SELECT * EXCLUDE (loaded_at) FROM enriched"),
+    "fct_complaints": (jobs.fact, "SELECT * EXCLUDE (loaded_at) FROM fact"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOAD_TIME_CASES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_layers_match_their_sql_statement(spark, data_root, name, folder):
+    table_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(table_dir):
+        pytest.skip(f"no {folder} tables")
+    job, select = LOAD_TIME_CASES[name]
+    compare(job(spark, table_dir).drop("loaded_at"), table_dir, warehouse.WAREHOUSE_CTES_SQL + select)
