@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analysis, dashboard, estimates, export_audit, models, marts, prepare, profiling, quality, summaries, warehouse
 from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
+from ..sources import files
 from ..storage import new_run_dir
 from . import dashboard_extract, local, pipeline
 
@@ -300,7 +301,11 @@ def format_measures(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def export_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    return export_audit.export_quarantine(read_complaint_export(spark, table_dir))
+    """Writes the quarantined rows to their own table and returns what was written."""
+    root = new_run_dir(spark, "export_quarantine")
+    rows = export_audit.export_quarantine(read_complaint_export(spark, table_dir))
+    folder = files.write_table_version(spark, rows, f"{root}/quarantine", f"{root}/_work")
+    return spark.read.parquet(folder)
 
 
 def publication_lag_by_month(spark: SparkSession, table_dir: str) -> DataFrame:

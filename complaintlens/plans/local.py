@@ -24,13 +24,15 @@ def _rows(df: DataFrame) -> list[dict]:
 def run_prepare(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFrame:
     """Write the prepared extract and its profile report under ``out_dir``; return the extract.
 
-    The returned DataFrame reads the written CSV back with the prepared schema, so
-    what callers see is exactly what was delivered.
+    The extract is written as a new CSV version and replaces the previous one as a
+    whole only once it is complete. The returned DataFrame reads the written CSV back
+    with the prepared schema, so what callers see is exactly what was delivered.
     """
     source = prepare.read_source(export)
     prepared = prepare.prepare_complaints(source)
-    extract_path = f"{out_dir}/prepared_extract"
-    files.write_csv(prepared, extract_path)
+    extract_path = files.write_table_version(
+        spark, prepared, f"{out_dir}/prepared_extract", f"{out_dir}/_work", fmt="csv"
+    )
     delivered = read_prepared_extract(spark, extract_path)
     report = {
         "window": {"start": "2023-01-01", "end_exclusive": "2026-01-01"},

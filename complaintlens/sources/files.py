@@ -178,8 +178,9 @@ def write_table_version(
     work_dir: str,
     partition_by: tuple[str, ...] = (),
     validate=None,
+    fmt: str = "parquet",
 ) -> str:
-    """Write ``df`` as a new version of the Parquet table at ``table_path`` and make it live.
+    """Write ``df`` as a new version of the table at ``table_path`` and make it live.
 
     The new version lands in its own folder; ``validate(version_df)`` runs on what was
     written, and only if it passes is the ``_CURRENT`` pointer swapped, atomically. A
@@ -191,9 +192,13 @@ def write_table_version(
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    if fmt == "csv":
+        writer.options(**_WRITE_OPTIONS).csv(folder)
+    else:
+        writer.format(fmt).save(folder)
     if validate is not None:
-        validate(spark.read.parquet(folder))
+        written = spark.read.options(**_READ_OPTIONS).csv(folder) if fmt == "csv" else spark.read.format(fmt).load(folder)
+        validate(written)
     staging = f"{work_dir}/{uuid.uuid4().hex}.pointer"
     fs, tmp = _hadoop_fs(spark, staging)
     fs.mkdirs(tmp.getParent())

@@ -107,3 +107,12 @@ def test_no_private_columns_are_stored(spark, tmp_path):
     table = run(spark, tmp_path, DELIVERIES[:1])
     columns = [c.lower() for c in ingest.current_table(spark, table).columns]
     assert not any("zip" in c or "narrative" in c for c in columns)
+
+
+def test_quarantine_stream_keeps_unparseable_rows_apart(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.createDataFrame(DELIVERIES[0], EXPORT_SCHEMA).write.parquet(source)
+    query = ingest.start_quarantine(spark, source, str(tmp_path / "quarantine"), str(tmp_path / "qcp"), EXPORT_SCHEMA)
+    query.awaitTermination()
+    rows = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted((r.complaint_id, r.reason) for r in rows) == [("4", "bad_date"), ("abc", "bad_id")]
