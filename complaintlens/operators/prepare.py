@@ -33,31 +33,62 @@ def read_source(export: DataFrame) -> DataFrame:
     return export.select(*[null_if_token(F.col(c).cast("string")).alias(c) for c in SOURCE_COLUMNS])
 
 
-def parse_source_dates(source: DataFrame) -> DataFrame:
-    """Adds the UTC received and sent days as ``_received`` and ``_sent`` (null if unparseable)."""
-    return source.withColumn("_received", parse_export_date_utc("date_received")).withColumn(
-        "_sent", parse_export_date_utc("date_sent_to_company")
+def parse_source_dates(source: DataFrame, columns=("date_received", "date_sent_to_company")) -> DataFrame:
+    """Adds the UTC day of each date column as ``_<name>_day`` (null if unparseable)."""
+    out = source
+    for c in columns:
+        out = out.withColumn(f"_{c}_day", parse_export_date_utc(c))
+    return out
+
+
+def filter_window(df: DataFrame, day_column: str, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:
+    """Rows whose day lies in the half-open window [start, end); null days are dropped."""
+    return df.filter(in_window(F.col(day_column), start, end))
+
+
+def normalize_categories(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
+    """Strips the category columns; '', 'nan', 'None' and null become 'Unknown'."""
+    return df.withColumns({c: prepared_category(c) for c in columns})
+
+
+def normalize_identifiers(df: DataFrame) -> DataFrame:
+    """Strips ZIP code (null becomes 'Unknown') and complaint ID (null stays null)."""
+    return df.withColumns(
+        {
+            "zip_code": F.coalesce(strip_whitespace("zip_code"), F.lit("Unknown")),
+            "complaint_id": strip_whitespace("complaint_id"),
+        }
+    )
+
+
+def derive_prepared_fields(df: DataFrame) -> DataFrame:
+    """ISO dates, year, yyyy-MM month, the 0/1 outcome flag and the exact Yes/No flag."""
+    received = F.col("_date_received_day")
+    timely = F.col("timely_response")
+    return df.withColumns(
+        {
+            "date_received": F.date_format(received, "yyyy-MM-dd"),
+            "date_sent_to_company": F.date_format("_date_sent_to_company_day", "yyyy-MM-dd"),
+            "year": F.year(received),
+            "month_start": F.date_format(received, "yyyy-MM"),
+            "has_company_response": F.when(F.col("company_response_to_consumer") == "Unknown", F.lit(0)).otherwise(
+                F.lit(1)
+            ),
+            "timely_response_flag": F.when(timely.isin("Yes", "No"), timely).otherwise(F.lit("Unknown")),
+        }
     )
 
 
 def prepare_complaints(source: DataFrame, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:
-    """The prepared extract: in-window rows, cleaned categories, ISO dates and derived fields."""
-    parsed = parse_source_dates(source).filter(in_window(F.col("_received"), start, end))
-    cleaned = {c: prepared_category(c) for c in CATEGORY_COLUMNS}
-    outcome = cleaned["company_response_to_consumer"]
-    timely = cleaned["timely_response"]
-    columns = {
-        **cleaned,
-        "date_received": F.date_format("_received", "yyyy-MM-dd"),
-        "zip_code": F.coalesce(strip_whitespace("zip_code"), F.lit("Unknown")),
-        "date_sent_to_company": F.date_format("_sent", "yyyy-MM-dd"),
-        "complaint_id": strip_whitespace("complaint_id"),
-        "year": F.year("_received"),
-        "month_start": F.date_format("_received", "yyyy-MM"),
-        "has_company_response": F.when(outcome == "Unknown", F.lit(0)).otherwise(F.lit(1)),
-        "timely_response_flag": F.when(timely.isin("Yes", "No"), timely).otherwise(F.lit("Unknown")),
-    }
-    return parsed.select(*[columns[c].alias(c) for c in PREPARED_COLUMNS])
+    """The prepared extract: parse dates, keep the window, clean, derive, 19 columns in order.
+
+    The window filter runs before any string cleaning, and the whole chain is one
+    narrow stage.
+    """
+    parsed = parse_source_dates(source)
+    kept = filter_window(parsed, "_date_received_day", start, end)
+    cleaned = normalize_identifiers(normalize_categories(kept))
+    return derive_prepared_fields(cleaned).select(*PREPARED_COLUMNS)
 
 
 def prepare_extract(export: DataFrame, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:

@@ -116,6 +116,16 @@ def in_window(c: Column, start: date = WINDOW_START, end: date = WINDOW_END) ->
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
+def parse_audit_fields() -> list[Column]:
+    """The source's own year, month start, outcome flag and timeliness flag, parsed."""
+    return [
+        F.col("year_raw").try_cast("int").alias("source_year"),
+        parse_month_start("month_start_raw").alias("source_month_start"),
+        parse_flag("has_company_response_raw").alias("source_has_company_response"),
+        normalize_yes_no("timely_response_flag_raw").alias("source_timely_response_flag"),
+    ]
+
+
 def stg_complaints(landing: DataFrame, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:
     """Standardized in-window landing rows with a validity flag; invalid rows are kept."""
     staged = landing.select(
@@ -127,10 +137,7 @@ def stg_complaints(landing: DataFrame, start: date = WINDOW_START, end: date = W
         parse_strict_date("date_sent_to_company_raw").alias("date_sent_to_company"),
         blank_to_unknown("company_response_to_consumer_raw").alias("company_response_to_consumer"),
         normalize_yes_no("timely_response_raw").alias("timely_response"),
-        F.col("year_raw").try_cast("int").alias("source_year"),
-        parse_month_start("month_start_raw").alias("source_month_start"),
-        parse_flag("has_company_response_raw").alias("source_has_company_response"),
-        normalize_yes_no("timely_response_flag_raw").alias("source_timely_response_flag"),
+        *parse_audit_fields(),
         F.col("loaded_at"),
     )
     return staged.filter(in_window(F.col("date_received"), start, end)).withColumn(
@@ -139,6 +146,16 @@ def stg_complaints(landing: DataFrame, start: date = WINDOW_START, end: date = W
     )
 
 
+def add_calendar(df: DataFrame, day: str = "date_received") -> DataFrame:
+    """Adds month start, year, quarter, ISO weekday number and day name of ``day``."""
+    return df.select("*", *calendar_attributes(F.col(day)))
+
+
+def add_response_flags(df: DataFrame) -> DataFrame:
+    """Adds the 0/1 outcome-known, timeliness-known and timely flags."""
+    return df.select("*", *response_flags())
+
+
 def calendar_attributes(d: Column) -> list[Column]:
     """Month start, year, quarter, ISO weekday number (Mon=1) and three-letter day name."""
     return [
@@ -163,18 +180,20 @@ def response_flags() -> list[Column]:
 
 def int_complaints_enriched(staging: DataFrame) -> DataFrame:
     """Valid staged complaints with calendar attributes and 0/1 response flags."""
-    d = F.col("date_received")
-    return staging.filter(F.col("is_valid_complaint")).select(
+    enriched = add_response_flags(add_calendar(staging.filter(F.col("is_valid_complaint"))))
+    return enriched.select(
         "complaint_id",
         "date_received",
-        *calendar_attributes(d),
+        *CALENDAR_COLUMNS,
         *STAGED_CATEGORIES,
         "state_code",
         "submitted_via",
         "date_sent_to_company",
         "company_response_to_consumer",
         "timely_response",
-        *response_flags(),
+        "has_company_response",
+        "has_timely_response_status",
+        "is_timely_response",
         *AUDIT_COLUMNS,
         "loaded_at",
     )

@@ -30,10 +30,7 @@ def run_prepare(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFra
     """
     source = prepare.read_source(export)
     prepared = prepare.prepare_complaints(source)
-    extract_path = files.write_table_version(
-        spark, prepared, f"{out_dir}/prepared_extract", f"{out_dir}/_work", fmt="csv"
-    )
-    delivered = read_prepared_extract(spark, extract_path)
+    delivered = read_prepared_extract(spark, write_prepared(spark, prepared, out_dir))
     report = {
         "window": {"start": "2023-01-01", "end_exclusive": "2026-01-01"},
         "narrative_included": False,
@@ -83,12 +80,30 @@ def run_local_summaries(spark: SparkSession, prepared: DataFrame, out_dir: str)
         return spark.createDataFrame([], table.schema)
     folder = files.write_table_version(spark, table, f"{out_dir}/complaints", f"{out_dir}/_work")
     loaded = spark.read.parquet(folder).select(*PREPARED_COLUMNS)
-    for name, df in summaries.build_summaries(loaded).items():
-        order = summaries.sort_columns(summaries.SUMMARY_SORT[name])
-        files.write_single_csv(spark, df, f"{out_dir}/summary/{name}.csv", order, f"{out_dir}/_work")
+    export_summaries(spark, summaries.build_summaries(loaded), f"{out_dir}/summary", f"{out_dir}/_work")
     return loaded
 
 
+def export_summaries(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, work_dir: str) -> None:
+    """One sorted CSV file with a header per summary, each replaced whole."""
+    for name, df in tables.items():
+        order = summaries.sort_columns(summaries.SUMMARY_SORT[name])
+        files.write_single_csv(spark, df, f"{out_dir}/{name}.csv", order, work_dir)
+
+
+def write_prepared(spark: SparkSession, prepared: DataFrame, out_dir: str) -> str:
+    """Replace the prepared extract under ``out_dir`` with a new CSV version; returns its folder."""
+    return files.write_table_version(spark, prepared, f"{out_dir}/prepared_extract", f"{out_dir}/_work", fmt="csv")
+
+
+def read_prepared(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The live prepared extract under ``out_dir`` as the typed summary table."""
+    folder = files.current_version(spark, f"{out_dir}/prepared_extract")
+    if folder is None:
+        raise FileNotFoundError(f"no prepared extract under {out_dir}")
+    return typed_summary_table(read_prepared_extract(spark, folder))
+
+
 # Independent DuckDB statement of the typed summary table: the prepared rows with ''
 # as null, or no rows at all when a required column holds a null.
 
