@@ -139,6 +139,26 @@ def state_share_rank(fact: DataFrame) -> DataFrame:
     )
 
 
+def channel_mix_by_month(fact: DataFrame) -> DataFrame:
+    """Per month and channel: volume, share of the month, and the change in that share
+    against the channel's previous observed month, to flag shifts in intake channels.
+
+    The lag window is partitioned by channel and runs over (month, channel) groups,
+    at most a few hundred rows per channel.
+    """
+    grouped = fact.groupBy("month_start", "submitted_via").agg(_volume())
+    share = share_of(VOLUME, ["month_start"])
+    with_share = grouped.withColumn("complaint_share_of_month", share)
+    prior = F.lag("complaint_share_of_month").over(Window.partitionBy("submitted_via").orderBy("month_start"))
+    return with_share.select(
+        "month_start",
+        "submitted_via",
+        VOLUME,
+        "complaint_share_of_month",
+        (F.col("complaint_share_of_month") - prior).alias("share_change_from_prior_month"),
+    )
+
+
 def reconciliation_report(reconciliation: DataFrame) -> DataFrame:
     """The reconciliation rows in ascending check-name order."""
     return reconciliation.orderBy("check_name")
@@ -241,3 +261,14 @@ FROM g
 RECONCILIATION_REPORT_SQL = (
     "SELECT * FROM (" + MART_DATA_QUALITY_RECONCILIATION_SQL + ") r ORDER BY check_name"
 )
+
+CHANNEL_MIX_BY_MONTH_SQL = WAREHOUSE_CTES_SQL + """
+, g AS (SELECT month_start, submitted_via, CAST(count(*) AS BIGINT) AS complaint_volume
+        FROM fact GROUP BY month_start, submitted_via),
+s AS (SELECT *, CAST(complaint_volume AS DOUBLE) / sum(complaint_volume) OVER (PARTITION BY month_start)
+                AS complaint_share_of_month FROM g)
+SELECT month_start, submitted_via, complaint_volume, complaint_share_of_month,
+       complaint_share_of_month - lag(complaint_share_of_month)
+         OVER (PARTITION BY submitted_via ORDER BY month_start) AS share_change_from_prior_month
+FROM s
+"""

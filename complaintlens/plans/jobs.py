@@ -120,6 +120,10 @@ def state_share_rank(spark: SparkSession, table_dir: str) -> DataFrame:
     return analysis.state_share_rank(fact(spark, table_dir))
 
 
+def channel_mix_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    return analysis.channel_mix_by_month(fact(spark, table_dir))
+
+
 def reconciliation_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return analysis.reconciliation_report(mart_data_quality_reconciliation(spark, table_dir))
 

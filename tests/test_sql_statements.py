@@ -91,6 +91,7 @@ CASES = {
     "response_update_audit": (jobs.response_update_audit, export_audit.RESPONSE_UPDATE_AUDIT_SQL),
     "export_file_load_audit": (jobs.export_file_load_audit, export_audit.EXPORT_FILE_LOAD_AUDIT_SQL),
     "channel_share_rank": (jobs.channel_share_rank, marts.MART_CHANNEL_MIX_SQL),
+    "channel_mix_by_month": (jobs.channel_mix_by_month, analysis.CHANNEL_MIX_BY_MONTH_SQL),
     "approx_top_companies": (jobs.approx_top_companies, estimates.APPROX_TOP_COMPANIES_SQL),
     "check_accepted_values": (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
     "reconcile_summaries": (jobs.reconcile_summaries, quality.RECONCILE_SUMMARIES_SQL),
