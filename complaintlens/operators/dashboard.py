@@ -190,7 +190,12 @@ def response_by_product(response: DataFrame, years=None, products=None) -> DataF
 
 
 def top_companies(concentration: DataFrame, k: int = 10, years=(2025,), products=None, threshold: int = 100) -> DataFrame:
-    """Top k companies of the 100+ band in the selection, share of the kept companies."""
+    """Top k companies of the 100+ band in the selection, share of all kept companies.
+
+    The top k is taken with ``orderBy().limit(k)`` (each task keeps its own top k before
+    the merge); the selection total is one global aggregate unioned next to those k
+    rows, so the window that spreads it and numbers the positions sees k + 1 rows.
+    """
     picked = _select_years(concentration, years).filter(F.col("volume_threshold_band") == f"{threshold}+ complaints")
     if products:
         picked = picked.filter(F.col("product").isin(list(products)))
@@ -199,16 +204,19 @@ def top_companies(concentration: DataFrame, k: int = 10, years=(2025,), products
         F.sum("timely_response_count").alias("_t"),
         F.sum("timely_response_denominator").alias("_d"),
     )
+    top = per_company.orderBy(F.col("complaint_volume").desc(), F.col("company_name").asc()).limit(k)
+    total = per_company.agg(F.sum("complaint_volume").alias("_total"), F.lit(True).alias("_is_total"))
+    both = top.unionByName(total, allowMissingColumns=True)
     whole = Window.partitionBy()
+    with_total = both.withColumn("_all", F.max("_total").over(whole)).filter(F.col("_is_total").isNull())
     order = Window.orderBy(F.col("complaint_volume").desc(), F.col("company_name").asc())
-    ranked = per_company.select(
+    return with_total.select(
         F.row_number().over(order).alias("position"),
         "company_name",
         "complaint_volume",
-        rate("complaint_volume", F.sum("complaint_volume").over(whole)).alias("complaint_share"),
+        rate("complaint_volume", "_all").alias("complaint_share"),
         rate("_t", "_d").alias("timely_response_rate"),
     )
-    return ranked.filter(F.col("position") <= k)
 
 
 # Which dashboard filter reaches which mart.
