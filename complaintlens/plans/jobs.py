@@ -197,11 +197,39 @@ def profile_landing(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
+    """All layers lazily (for jobs that read few of them or only their schemas)."""
     land = landing(spark, table_dir)
     star = warehouse.build_star(land)
     return {"landing": land, **star, **marts.build_marts(land, star["fct_complaints"])}
 
 
+def _star_on_written_fact(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
+    """All layers, with the fact parsed once and written as year-partitioned Parquet.
+
+    For jobs that read the fact many times: each consumer then reads only its columns
+    of the written fact (and only the years it filters on) instead of re-parsing the
+    raw text. Dimensions and marts are derived from the written fact.
+    """
+    land = landing(spark, table_dir)
+    star = warehouse.build_star(land)
+    root = new_run_dir(spark, "fact")
+    folder = files.write_table_version(
+        spark, star["fct_complaints"], f"{root}/fct_complaints", f"{root}/_work", partition_by=("received_year",)
+    )
+    written = spark.read.parquet(folder).select(*warehouse.FACT_COLUMNS)
+    as_enriched = written.withColumnRenamed("company_name", "company")
+    return {
+        "landing": land,
+        "stg_complaints": star["stg_complaints"],
+        "fct_complaints": written,
+        "dim_date": warehouse.dim_date(as_enriched),
+        "dim_company": warehouse.dim_company(as_enriched),
+        "dim_product": warehouse.dim_product(as_enriched),
+        "dim_state": warehouse.dim_state(as_enriched),
+        **marts.build_marts(land, written),
+    }
+
+
 def check_calendar_fields(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality.check_calendar_fields(stg_complaints(spark, table_dir))
 
@@ -212,7 +240,7 @@ def check_mart_volume_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def check_fact_relationships(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _star(spark, table_dir)
+    t = _star_on_written_fact(spark, table_dir)
     return quality.check_fact_relationships(t["fct_complaints"], t["dim_date"], t["dim_company"], t["dim_state"])
 
 
@@ -238,7 +266,7 @@ def reconcile_summaries(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def reconcile_dashboard(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _star(spark, table_dir)
+    t = _star_on_written_fact(spark, table_dir)
     return quality.reconcile_dashboard(t["fct_complaints"], t)
 
 
@@ -286,7 +314,7 @@ def top_companies(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def apply_selection(spark: SparkSession, table_dir: str) -> DataFrame:
-    return dashboard.apply_selection(_star(spark, table_dir))
+    return dashboard.apply_selection(_star_on_written_fact(spark, table_dir))
 
 
 def outcome_share(spark: SparkSession, table_dir: str) -> DataFrame:
