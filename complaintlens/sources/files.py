@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import LANDING_NULL_TOKENS, SOURCE_NULL_TOKENS
 from .tables import PREPARED_COLUMNS, SOURCE_COLUMNS
 
 # Header of each source column in the published complaint CSV.
@@ -226,18 +225,6 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-# Landing null tokens and source null tokens, re-exported for readers of CSV files.
-__all__ = [
-    "LANDING_NULL_TOKENS",
-    "SOURCE_NULL_TOKENS",
-    "PREPARED_SCHEMA",
-    "read_source_csv",
-    "read_extracts",
-    "read_landing_csv",
-    "write_csv",
-    "write_single_csv",
-    "write_report",
-]
 
 
 # Typed schemas of the exported mart and summary files, for reading them back.

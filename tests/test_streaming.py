@@ -6,7 +6,6 @@ over files that arrive in three deliveries, with restarts from the checkpoint.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from complaintlens.streaming import ingest
