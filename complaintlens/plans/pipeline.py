@@ -207,11 +207,15 @@ def refresh_and_publish(
         except Exception:
             status["build"] = "FAIL"
     if status.get("build") == "PASS":
-        suite = quality_suite(built)
-        status["test"] = quality.overall_status(suite)
+        try:
+            status["test"] = quality.overall_status(quality_suite(built))
+        except Exception:
+            status["test"] = "FAIL"
     if status.get("test") == "PASS":
-        gate, _ = publish_gate(spark, built, f"{root}/evidence/publish_gate.json")
-        status["reconcile"] = gate
+        try:
+            status["reconcile"], _ = publish_gate(spark, built, f"{root}/evidence/publish_gate.json")
+        except Exception:
+            status["reconcile"] = "FAIL"
     if status.get("reconcile") == "PASS":
         try:
             export_marts(spark, built, export_dir, "PASS")
