@@ -206,3 +206,16 @@ def test_mart_totals_equal_fact_rows(spark, sf001):
                   marts.mart_response_performance, marts.mart_channel_mix, marts.mart_state_workload,
                   marts.mart_company_concentration):
         assert build(fact).agg(F.sum("complaint_volume")).first()[0] == n
+
+
+def test_growth_reproduces_published_annual_figures(spark):
+    from pyspark.sql import Window
+
+    from complaintlens.functions.measures import growth
+
+    # Published annual complaint counts for 2023-2025 and their year-over-year growth.
+    annual = spark.createDataFrame([(2023, 1185973), (2024, 2734308), (2025, 5443430)], "y int, v bigint")
+    prior = F.lag("v").over(Window.orderBy("y"))
+    got = [r.g for r in annual.select(growth(F.col("v"), prior).alias("g")).orderBy("y").collect()]
+    assert got[0] is None
+    assert round(got[1] * 100, 2) == 130.55 and round(got[2] * 100, 2) == 99.08
