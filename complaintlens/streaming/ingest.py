@@ -4,9 +4,9 @@ One Structured Streaming query keeps, per parsed complaint ID, the newest publis
 version: a streaming aggregation ``max(struct(exported_at, ...))`` grouped by the ID,
 whose state lives in the JVM state store and is checkpointed, so a restart resumes
 exactly after the last committed micro-batch. In update mode each micro-batch emits
-only the IDs whose newest version changed, and writes them to ``changes/batch_id=N``,
-replacing only that batch's own partition: a micro-batch replayed after a failure
-rewrites identical rows instead of adding them twice.
+only the IDs whose newest version changed, and appends them to ``changes/batch_id=N``.
+The log is append-only: a micro-batch replayed after a failure appends the same
+versions again, which cannot change the newest version of any ID.
 
 The current table is the newest version per ID over the change log (merge on read;
 ``compact_current_table`` folds the log into one version), and the monthly view is an
@@ -78,13 +78,15 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return newest.select("complaint_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS])
 
 
-def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
+def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Append one micro-batch's changed versions to the change log, tagged with its id.
+
+    The log is append-only. A micro-batch replayed after a failure appends the same
+    versions again, and a partly written attempt leaves a subset of them; neither
+    changes the newest version per ID, so nothing is ever deleted to stay correct.
+    """
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(
+        path
     )
 
 
@@ -108,7 +110,7 @@ def start_export_ingest(
     changed = newest_versions(export_versions(reader.parquet(source_dir)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, batch_id, f"{table_dir}/changes")
+        _append_batch(batch, batch_id, f"{table_dir}/changes")
 
     writer = changed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.outputMode("update")

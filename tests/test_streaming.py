@@ -97,7 +97,7 @@ def test_a_replayed_batch_does_not_double_count(spark, tmp_path):
     first = sorted(ingest.monthly_volume(spark, table).collect())
     rows = spark.read.parquet(f"{table}/changes").filter("batch_id = 0").drop("batch_id").collect()
     replay = spark.createDataFrame(rows, spark.read.parquet(f"{table}/changes").drop("batch_id").schema)
-    ingest._write_batch_partition(replay, 0, f"{table}/changes")
+    ingest._append_batch(replay, 0, f"{table}/changes")
     assert sorted(ingest.monthly_volume(spark, table).collect()) == first
     assert ingest.current_table(spark, table).count() == 4
 
