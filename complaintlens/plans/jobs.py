@@ -254,10 +254,18 @@ def check_accepted_values(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def check_privacy_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Column names of every output after landing, named after the job that produces it."""
     t = _star(spark, table_dir)
-    t["fact"] = t.pop("fct_complaints")
-    t["prepare_extract"] = prepared(spark, table_dir)
-    return quality.check_privacy_fields(spark, t)
+    tables = {
+        "load_landing": t["landing"],
+        "stg_complaints": t["stg_complaints"],
+        "int_complaints_enriched": t["int_complaints_enriched"],
+        "build_warehouse": t["fct_complaints"],
+        **{name: t[name] for name in ("dim_date", "dim_company", "dim_product", "dim_state")},
+        **{name: t[name] for name in marts.MART_NAMES},
+        "prepare_extract": prepared(spark, table_dir),
+    }
+    return quality.check_privacy_fields(spark, tables)
 
 
 def reconcile_summaries(spark: SparkSession, table_dir: str) -> DataFrame:
