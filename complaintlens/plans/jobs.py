@@ -213,8 +213,9 @@ def _star_on_written_fact(spark: SparkSession, table_dir: str) -> dict[str, Data
     land = landing(spark, table_dir)
     star = warehouse.build_star(land)
     root = new_run_dir(spark, "fact")
+    clustered = star["fct_complaints"].sortWithinPartitions("month_start", "date_received")
     folder = files.write_table_version(
-        spark, star["fct_complaints"], f"{root}/fct_complaints", f"{root}/_work", partition_by=("received_year",)
+        spark, clustered, f"{root}/fct_complaints", f"{root}/_work", partition_by=("received_year",)
     )
     written = spark.read.parquet(folder).select(*warehouse.FACT_COLUMNS)
     as_enriched = written.withColumnRenamed("company_name", "company")

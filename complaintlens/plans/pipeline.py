@@ -113,7 +113,9 @@ def build_warehouse(spark: SparkSession, landing: DataFrame, root: str) -> Wareh
         written = spark.read.parquet(folder)
         return written.select(*df.columns)
 
-    fact = publish("fct_complaints", star["fct_complaints"])
+    # Each task sorts its fact rows by month before writing (no shuffle), so Parquet
+    # row-group statistics let month and date filters skip most of each year's files.
+    fact = publish("fct_complaints", star["fct_complaints"].sortWithinPartitions("month_start", "date_received"))
     out.tables["fct_complaints"] = fact
     pending = {name: star[name] for name in ("dim_date", "dim_company", "dim_product", "dim_state")}
     pending.update(mart_ops.build_marts(landing, fact))
