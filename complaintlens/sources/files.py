@@ -298,3 +298,16 @@ def read_extracts(spark: SparkSession, mart_dir: str, summary_dir: str) -> dict[
     if missing:
         raise FileNotFoundError(f"neither all eight marts nor all six summaries exist; missing {missing}")
     return {name: _read_typed_csv(spark, p, SUMMARY_FILE_SCHEMAS[name]) for name, p in summary_paths.items()}
+
+
+def land_source_csv(spark: SparkSession, csv_path: str, table_path: str, work_dir: str, partitions: int | None = None) -> str:
+    """Convert a published complaint CSV once into a Parquet table of its 15 source columns.
+
+    A CSV with quoted newlines is read by one task per file; converting it once (and
+    optionally spreading it over ``partitions``) lets every later pass split the work
+    and read only the columns it needs. The narrative is never written.
+    """
+    source = read_source_csv(spark, csv_path)
+    if partitions:
+        source = source.repartition(partitions)
+    return write_table_version(spark, source, table_path, work_dir)

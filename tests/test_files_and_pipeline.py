@@ -215,3 +215,14 @@ def test_dashboard_extract_from_summary_files(spark, tmp_path, sf0001):
     assert got["State Summary"] == (1, "state,complaint_count")
     assert got["Monthly Volume"] == (1, "month_start,year,complaint_count")
     assert os.path.exists(tmp_path / "dashboard" / "response_performance.csv")
+
+
+def test_source_csv_lands_as_parquet_without_narrative(spark, tmp_path):
+    path = str(tmp_path / "complaints.csv")
+    rows = [source_row(date_received="2024-01-02", complaint_id=str(i), company="A") + ["text\nwith newline"]
+            for i in range(20)]
+    write_source_csv(path, rows)
+    folder = files.land_source_csv(spark, path, str(tmp_path / "source"), str(tmp_path / "work"), partitions=4)
+    landed = spark.read.parquet(folder)
+    assert landed.count() == 20
+    assert landed.columns == list(files.SOURCE_COLUMNS)
