@@ -1,4 +1,7 @@
-"""Sources, sinks, load guards and the staged refresh, each in a fresh temporary folder."""
+"""Sources, sinks, load guards and the staged refresh, each in a fresh temporary folder.
+
+The CSV rows written here (complaints, narratives) are made up for the test.
+"""
 
 import csv
 import datetime as dt

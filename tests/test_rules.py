@@ -1,4 +1,4 @@
-"""Parsing rules, thresholds and invariants on small invented inputs."""
+"""Parsing rules, thresholds and invariants on small inputs made up for the test."""
 
 import datetime as dt
 
