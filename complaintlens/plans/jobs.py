@@ -1,15 +1,32 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables
-(``complaint_export``, ``landing_extract``, ``state_names`` as Parquet) and returns
-one lazy DataFrame. They wire readers to operators; all logic lives in operators.
+(``complaint_export``, ``landing_extract``, ``state_names`` as Parquet) and returns one
+DataFrame. They wire readers to operators; all logic lives in operators.
+
+Most jobs are lazy. The workflow-stage jobs (load, build, test, reconcile, export,
+prepare, local summaries, dashboard extract, quarantine) write their outputs into a new
+folder under the session's shared folder first, and jobs that read the fact many times
+write it once; see ``complaintlens.storage``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analysis, dashboard, estimates, export_audit, models, marts, prepare, profiling, quality, summaries, warehouse
-from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
+from ..operators import (
+    analysis,
+    dashboard,
+    estimates,
+    export_audit,
+    marts,
+    models,
+    prepare,
+    profiling,
+    quality,
+    summaries,
+    warehouse,
+)
 from ..sources import files
+from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
 from ..storage import new_run_dir
 from . import dashboard_extract, local, pipeline
 
@@ -20,6 +37,7 @@ def landing(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fact(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The complaint fact derived from the delivered extract (not persisted)."""
     return warehouse.build_star(landing(spark, table_dir))["fct_complaints"]
 
 
