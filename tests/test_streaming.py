@@ -115,3 +115,11 @@ def test_quarantine_stream_keeps_unparseable_rows_apart(spark, tmp_path):
     query.awaitTermination()
     rows = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert sorted((r.complaint_id, r.reason) for r in rows) == [("4", "bad_date"), ("abc", "bad_id")]
+
+
+def test_compaction_keeps_the_current_versions(spark, tmp_path):
+    table = run(spark, tmp_path, DELIVERIES)
+    folder = ingest.compact_current_table(spark, table, str(tmp_path / "compact"))
+    compact = spark.read.parquet(folder)
+    assert compact.count() == ingest.current_table(spark, table).count() == 5
+    assert compact.groupBy("complaint_id").count().filter("count > 1").count() == 0
