@@ -1,0 +1 @@
+"""Runnable jobs (one per query) and the workflows that chain them."""
