@@ -53,6 +53,7 @@ UNKNOWN = "Unknown"
 
 
 def col_of(c: Column | str) -> Column:
+    """A column for a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

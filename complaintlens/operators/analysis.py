@@ -54,6 +54,7 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
 
 
 def annual_growth(fact: DataFrame) -> DataFrame:
+    """Annual volume with the previous year's volume and year-over-year growth."""
     annual = fact.groupBy("received_year").agg(_volume())
     prior = F.lag(VOLUME).over(Window.orderBy("received_year"))
     return annual.select(
@@ -65,6 +66,7 @@ def annual_growth(fact: DataFrame) -> DataFrame:
 
 
 def product_share_rank(fact: DataFrame) -> DataFrame:
+    """Product volume, share of the year and dense rank within the year."""
     grouped = fact.groupBy("received_year", "product").agg(_volume())
     return grouped.select(
         "received_year",
@@ -93,6 +95,7 @@ def issue_volume_bands(fact: DataFrame, high: int = 10000, moderate: int = 1000)
 
 
 def annual_response_rates(fact: DataFrame) -> DataFrame:
+    """Annual timely rate and known-outcome coverage with their counts."""
     annual = fact.groupBy("received_year").agg(
         _volume(),
         *timely_measures(),
@@ -129,6 +132,7 @@ def company_concentration(fact: DataFrame, min_volume: int = 100) -> DataFrame:
 
 
 def state_share_rank(fact: DataFrame) -> DataFrame:
+    """State volume (raw, not per capita), share of the year and dense rank."""
     grouped = fact.groupBy("received_year", "state_code").agg(_volume())
     return grouped.select(
         "received_year",

@@ -50,6 +50,7 @@ class SchemaContractError(ValueError):
 
 
 def adapter_monthly_volume(monthly: DataFrame) -> DataFrame:
+    """Monthly sheet: yyyy-MM label, year and volume from the monthly mart."""
     return monthly.select(
         F.date_format("month_start", "yyyy-MM").alias("month_start"),
         F.col("received_year").alias("year"),
@@ -85,6 +86,7 @@ def adapter_state_summary(state: DataFrame, state_names: DataFrame) -> DataFrame
 
 
 def adapter_response_performance(response: DataFrame) -> DataFrame:
+    """Response sheet: yearly counts and percentages as ratios of summed mart counts."""
     per_year = response.groupBy(F.col("received_year").alias("year")).agg(
         F.sum("complaint_volume").cast("bigint").alias("complaint_count"),
         F.sum("company_response_count").cast("bigint").alias("known_public_response_count"),
@@ -164,6 +166,7 @@ def monthly_trend(monthly: DataFrame, years=(2024, 2025)) -> DataFrame:
 
 
 def product_share_of_selection(product: DataFrame, years=(2024, 2025)) -> DataFrame:
+    """Products of the selected years with shares and ranks recomputed within each year."""
     picked = _select_years(product, years)
     year = Window.partitionBy("received_year")
     return picked.select(
@@ -186,6 +189,7 @@ def top_issues(
 
 
 def response_by_product(response: DataFrame, years=None, products=None) -> DataFrame:
+    """Timely counts and rate per year and product, summed over outcomes."""
     picked = _select_years(response, years)
     if products:
         picked = picked.filter(F.col("product").isin(list(products)))
@@ -278,6 +282,7 @@ def apply_selection(
 
 
 def outcome_share(fact: DataFrame, outcome: str = "Closed with explanation") -> DataFrame:
+    """Share of one outcome among complaints with a known outcome."""
     outcome_col = F.col("company_response_to_consumer")
     sums = fact.agg(
         F.count_if(outcome_col == outcome).alias("outcome_count"),

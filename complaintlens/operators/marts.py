@@ -88,6 +88,7 @@ def mart_monthly_operations(fact: DataFrame) -> DataFrame:
 
 
 def mart_product_workload(fact: DataFrame) -> DataFrame:
+    """Product volume per year with share, dense rank and timely rate."""
     grouped = fact.groupBy("received_year", "product").agg(_volume(), *timely_measures())
     return grouped.select(
         "received_year",
@@ -102,6 +103,7 @@ def mart_product_workload(fact: DataFrame) -> DataFrame:
 
 
 def mart_issue_workload(fact: DataFrame) -> DataFrame:
+    """Issue volume within each year and product, with share and dense rank there."""
     grouped = fact.groupBy("received_year", "product", "issue").agg(_volume())
     within = ["received_year", "product"]
     return grouped.select(
@@ -115,6 +117,7 @@ def mart_issue_workload(fact: DataFrame) -> DataFrame:
 
 
 def mart_response_performance(fact: DataFrame) -> DataFrame:
+    """Volume, timely counts and rates per year, product and company outcome."""
     grouped = fact.groupBy("received_year", "product", "company_response_to_consumer").agg(
         _volume(),
         *timely_measures(),
@@ -134,6 +137,7 @@ def mart_response_performance(fact: DataFrame) -> DataFrame:
 
 
 def mart_channel_mix(fact: DataFrame) -> DataFrame:
+    """Intake-channel volume per year with share and dense rank."""
     grouped = fact.groupBy("received_year", "submitted_via").agg(_volume())
     return grouped.select(
         "received_year",
@@ -145,6 +149,7 @@ def mart_channel_mix(fact: DataFrame) -> DataFrame:
 
 
 def mart_state_workload(fact: DataFrame) -> DataFrame:
+    """State volume per year with share, dense rank and timely rate."""
     grouped = fact.groupBy("received_year", "state_code").agg(_volume(), *timely_measures())
     return grouped.select(
         "received_year",
@@ -227,6 +232,7 @@ def mart_data_quality_reconciliation(landing: DataFrame, fact: DataFrame) -> Dat
 
 
 def build_marts(landing: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+    """All eight marts as lazy DataFrames over one fact."""
     return {
         "mart_monthly_operations": mart_monthly_operations(fact),
         "mart_product_workload": mart_product_workload(fact),

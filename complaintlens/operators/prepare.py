@@ -92,6 +92,7 @@ def prepare_complaints(source: DataFrame, start: date = WINDOW_START, end: date
 
 
 def prepare_extract(export: DataFrame, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:
+    """The prepared extract straight from the raw export table."""
     return prepare_complaints(read_source(export), start, end)
 
 

@@ -51,6 +51,7 @@ def profile_duplicates(prepared: DataFrame) -> DataFrame:
 
 
 def profile_year_counts(prepared: DataFrame) -> DataFrame:
+    """Prepared rows per received year."""
     return prepared.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -76,6 +77,7 @@ def category_value_counts(prepared: DataFrame) -> DataFrame:
 
 
 def profile_cardinality(prepared: DataFrame) -> DataFrame:
+    """Distinct values (Unknown included) of each category column."""
     counts = category_value_counts(prepared)
     return counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
 

@@ -38,6 +38,7 @@ def tagged_union(*parts: DataFrame) -> DataFrame:
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where the column is null."""
     return df.filter(F.col(column).isNull())
 
 
@@ -48,6 +49,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose non-null value is outside the accepted set (exact match)."""
     c = F.col(column)
     return df.filter(c.isNotNull() & ~c.isin(list(values)))
 
@@ -124,6 +126,7 @@ STATUS_VALUES = ("PASS", "FAIL")
 
 
 def check_accepted_values_report(staging: DataFrame, reconciliation: DataFrame) -> DataFrame:
+    """Offending staged timeliness values and reconciliation statuses, labelled by target."""
     parts = [
         check_accepted_values(staging, "timely_response", TIMELY_VALUES).select(
             F.lit("stg_complaints.timely_response").alias("check_target"), F.col("timely_response").alias("value")

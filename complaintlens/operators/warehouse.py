@@ -211,14 +211,17 @@ def dim_date(enriched: DataFrame) -> DataFrame:
 
 
 def dim_company(enriched: DataFrame) -> DataFrame:
+    """Distinct company names of the valid complaints."""
     return enriched.select(F.col("company").alias("company_name")).distinct()
 
 
 def dim_product(enriched: DataFrame) -> DataFrame:
+    """Distinct (product, sub-product) pairs of the valid complaints."""
     return enriched.select("product", "sub_product").distinct()
 
 
 def dim_state(enriched: DataFrame) -> DataFrame:
+    """Distinct normalized state codes of the valid complaints."""
     return enriched.select("state_code").distinct()
 
 

@@ -129,10 +129,12 @@ def build_warehouse(spark: SparkSession, landing: DataFrame, root: str) -> Wareh
 
 
 def quality_suite(built: Warehouse) -> DataFrame:
+    """The 31 declared checks over a built warehouse."""
     return quality.run_quality_suite(built.tables)
 
 
 def gate_results(built: Warehouse) -> DataFrame:
+    """The six reconciliation rows of a built warehouse."""
     return quality.reconcile_pipeline(built["landing"], built["fct_complaints"], built.tables)
 
 

@@ -72,6 +72,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (Hadoop) file system."""
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -211,6 +212,7 @@ def write_table_version(
 
 
 def read_table_version(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The live version of a versioned table, or None."""
     folder = current_version(spark, table_path)
     return spark.read.parquet(folder) if folder else None
 

@@ -53,6 +53,7 @@ CATEGORY_COLUMNS = (
 
 
 def table_path(table_dir: str, name: str) -> str:
+    """Path of the Parquet file of table ``name`` in ``table_dir``."""
     return os.path.join(table_dir, f"{name}.parquet")
 
 
@@ -72,4 +73,5 @@ def read_landing_extract(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_state_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The fixed list of state and territory codes with their names."""
     return read_table(spark, table_dir, "state_names")
