@@ -24,10 +24,6 @@ from .prepare import SOURCE_CTES_SQL
 from .warehouse import WAREHOUSE_CTES_SQL
 
 
-class QualityGateError(RuntimeError):
-    """Raised when a stage's checks fail and later stages must not run."""
-
-
 def tagged_union(*parts: DataFrame) -> DataFrame:
     """Union of narrow projections with distinct column names, missing columns null.
 
