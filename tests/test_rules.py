@@ -219,3 +219,13 @@ def test_growth_reproduces_published_annual_figures(spark):
     got = [r.g for r in annual.select(growth(F.col("v"), prior).alias("g")).orderBy("y").collect()]
     assert got[0] is None
     assert round(got[1] * 100, 2) == 130.55 and round(got[2] * 100, 2) == 99.08
+
+
+def test_sheet_header_contract_is_exact_and_ordered(spark):
+    sheet = spark.createDataFrame([("Card", 1, 0.5)], "product string, complaint_count bigint, share_pct double")
+    dashboard.check_schema_contract(sheet, dashboard.SHEET_HEADERS["Product Summary"], "Product Summary")
+    with pytest.raises(dashboard.SchemaContractError):
+        dashboard.check_schema_contract(sheet.select("complaint_count", "product", "share_pct"),
+                                        dashboard.SHEET_HEADERS["Product Summary"], "Product Summary")
+    with pytest.raises(dashboard.SchemaContractError):
+        dashboard.check_schema_contract(sheet.drop("share_pct"), dashboard.SHEET_HEADERS["Product Summary"])
