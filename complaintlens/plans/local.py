@@ -9,6 +9,7 @@ aggregates; only their small results are collected for the JSON report.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +32,21 @@ def run_prepare(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFra
     source = prepare.read_source(export)
     prepared = prepare.prepare_complaints(source)
     delivered = read_prepared_extract(spark, write_prepared(spark, prepared, out_dir))
-    report = {
-        "window": {"start": "2023-01-01", "end_exclusive": "2026-01-01"},
-        "narrative_included": False,
-        "source_extent": _rows(profiling.profile_source_extent(export)),
-        "duplicates": _rows(profiling.profile_duplicates(delivered)),
-        "year_counts": _rows(profiling.profile_year_counts(delivered).orderBy("year")),
-        "missing_values": _rows(profiling.profile_missingness(export).orderBy(F.desc("missing_count"))),
-        "cardinality": _rows(profiling.profile_cardinality(delivered).orderBy("column_name")),
-    }
+    # The profiles read the extract several times; parse its CSV once and keep the rows
+    # (spilling to disk as needed) until the report is written.
+    parsed = delivered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = {
+            "window": {"start": "2023-01-01", "end_exclusive": "2026-01-01"},
+            "narrative_included": False,
+            "source_extent": _rows(profiling.profile_source_extent(export)),
+            "duplicates": _rows(profiling.profile_duplicates(parsed)),
+            "year_counts": _rows(profiling.profile_year_counts(parsed).orderBy("year")),
+            "missing_values": _rows(profiling.profile_missingness(export).orderBy(F.desc("missing_count"))),
+            "cardinality": _rows(profiling.profile_cardinality(parsed).orderBy("column_name")),
+        }
+    finally:
+        parsed.unpersist()
     files.write_report(spark, report, f"{out_dir}/data_profile.json", f"{out_dir}/_work")
     return delivered
 
