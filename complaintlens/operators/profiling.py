@@ -21,6 +21,36 @@ DATE_COLUMNS = ("date_received", "date_sent_to_company")
 LAST_WINDOW_DAY = WINDOW_END - timedelta(days=1)
 
 
+def export_figures(export: DataFrame) -> DataFrame:
+    """One pass over the raw export: row count, received-date range and missing counts.
+
+    A single row with ``raw_row_count``, ``raw_date_min``, ``raw_date_max`` and one
+    ``missing_<column>`` count per source column; the extent and missingness profiles
+    are projections of it, so a job that needs both scans the export once.
+    """
+    source = read_source(export)
+    received = parse_export_date_utc("date_received")
+    missing = []
+    for c in SOURCE_COLUMNS:
+        value = parse_export_date_utc(c) if c in DATE_COLUMNS else F.col(c)
+        missing.append(F.count_if(value.isNull()).alias(f"missing_{c}"))
+    return source.agg(
+        F.count(F.lit(1)).alias("raw_row_count"),
+        F.min(received).alias("raw_date_min"),
+        F.max(received).alias("raw_date_max"),
+        *missing,
+    )
+
+
+def extent_of(figures: DataFrame) -> DataFrame:
+    return figures.select("raw_row_count", "raw_date_min", "raw_date_max")
+
+
+def missingness_of(figures: DataFrame) -> DataFrame:
+    wide = figures.select(*[F.col(f"missing_{c}").alias(c) for c in SOURCE_COLUMNS])
+    return wide.unpivot([], list(SOURCE_COLUMNS), "column_name", "missing_count")
+
+
 def profile_source_extent(export: DataFrame) -> DataFrame:
     """All raw rows, and the earliest and latest parseable UTC received day."""
     source = read_source(export)

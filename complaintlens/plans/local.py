@@ -36,13 +36,16 @@ def run_prepare(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFra
     # (spilling to disk as needed) until the report is written.
     parsed = delivered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Extent and missing values come from one pass over the raw export.
+        wide = profiling.export_figures(export)
+        figures = spark.createDataFrame([wide.first()], wide.schema)
         report = {
             "window": {"start": "2023-01-01", "end_exclusive": "2026-01-01"},
             "narrative_included": False,
-            "source_extent": _rows(profiling.profile_source_extent(export)),
+            "source_extent": _rows(profiling.extent_of(figures)),
             "duplicates": _rows(profiling.profile_duplicates(parsed)),
             "year_counts": _rows(profiling.profile_year_counts(parsed).orderBy("year")),
-            "missing_values": _rows(profiling.profile_missingness(export).orderBy(F.desc("missing_count"))),
+            "missing_values": _rows(profiling.missingness_of(figures).orderBy(F.desc("missing_count"))),
             "cardinality": _rows(profiling.profile_cardinality(parsed).orderBy("column_name")),
         }
     finally:

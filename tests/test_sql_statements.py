@@ -135,3 +135,12 @@ def test_layers_match_their_sql_statement(spark, data_root, name, folder):
         pytest.skip(f"no {folder} tables")
     job, select = LOAD_TIME_CASES[name]
     compare(job(spark, table_dir).drop("loaded_at"), table_dir, warehouse.WAREHOUSE_CTES_SQL + select)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_export_figures_match_the_profiles(spark, data_root, folder):
+    table_dir = os.path.join(data_root, folder)
+    export = spark.read.parquet(os.path.join(table_dir, "complaint_export.parquet"))
+    figures = profiling.export_figures(export)
+    compare(profiling.extent_of(figures), table_dir, profiling.PROFILE_SOURCE_EXTENT_SQL)
+    compare(profiling.missingness_of(figures), table_dir, profiling.PROFILE_MISSINGNESS_SQL)
