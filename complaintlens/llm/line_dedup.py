@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from complaintlens.llm.components import connected_components, smallest_in_block
-from complaintlens.llm.text import saved
+from complaintlens.llm.text import broadcast_if_small, saved
 
 EDITS = 2
 LEAST_CHARS = 20
@@ -104,39 +104,50 @@ def characters(line: str) -> np.ndarray:
     return np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
-def read_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """doc_id, line_no, line (hash) of each line; the first of equal ones in a batch also has its keys and their number."""
+def read_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line_no and line (hash) of each line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                for number, line in enumerate((text or "").split("\n")):
+            ids, numbers, hashes = [], [], []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                for number, line in enumerate((text.as_py() or "").split("\n")):
                     if len(line) >= LEAST_CHARS:
-                        rows.append((doc_id, number, line))
-            seen = Counter(line for _, _, line in rows)
-            hashes = {line: line_hash(line) for line in seen}
-            new, keys, copies = set(seen), [], []
-            for _, _, line in rows:
-                keys.append(join_keys(line, edits) if line in new else None)
-                copies.append(seen[line])
-                new.discard(line)
+                        ids.append(doc_id)
+                        numbers.append(number)
+                        hashes.append(line_hash(line))
+            yield pa.record_batch(
+                {"doc_id": pa.array(ids, pa.int64()), "line_no": pa.array(numbers, pa.int32()), "line": pa.array(hashes, pa.int64())}
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line_no int, line long")
+
+
+def read_keys(docs: DataFrame, edits: int) -> DataFrame:
+    """key, line, copies: the keys of each different line of a batch, and how often the batch has it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter[str] = Counter()
+            for text in batch["text"]:
+                seen.update(line for line in (text.as_py() or "").split("\n") if len(line) >= LEAST_CHARS)
+            keys = [join_keys(line, edits) for line in seen]
+            sizes = list(map(len, keys))
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array([r[0] for r in rows], pa.int64()),
-                    "line_no": pa.array([r[1] for r in rows], pa.int32()),
-                    "line": pa.array([hashes[r[2]] for r in rows], pa.int64()),
-                    "copies": pa.array(copies, pa.int64()),
-                    "keys": pa.array(keys, pa.list_(pa.int64())),
+                    "key": pa.array(np.fromiter((key for row in keys for key in row), np.int64, sum(sizes))),
+                    "line": pa.array(np.repeat(np.array(list(map(line_hash, seen)), np.int64), sizes)),
+                    "copies": pa.array(np.repeat(np.array(list(seen.values()), np.int64), sizes)),
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line_no int, line long, copies long, keys array<long>")
+    return docs.select("text").mapInArrow(run, "key long, line long, copies long")
 
 
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """line, chars: the text of each wanted line (line, doc_id), read from one document that has it."""
-    some = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = saved(docs.sparkSession, wanted.select("doc_id").distinct(), "line-documents")
+    some = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,15 +208,17 @@ def links_around_pivots(compared: DataFrame, texts: DataFrame, edits: int) -> Da
 def near_lines(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """id, component_id: the groups of different lines (hashes) that are connected by at most ``edits`` edits each."""
     spark = docs.sparkSession
-    keys = lines.where("keys is not null").select("line", "doc_id", "copies", F.explode("keys").alias("key"))
-    pivots = keys.groupBy("key").agg(
-        F.max_by("line", F.struct("copies", "line")).alias("pivot"), F.min("line").alias("low"), F.max("line").alias("high")
-    )
-    pairs = keys.join(pivots.where("low <> high").select("key", "pivot"), "key").groupBy("pivot", "line").agg(F.min("doc_id").alias("doc_id"))
-    pairs = saved(spark, pairs, "line-pairs")  # a pivot is also paired with itself, which names its document
-    texts = saved(spark, line_texts(docs, pairs.select("line", "doc_id")), "line-texts")
+    keys = read_keys(docs, edits).repartition("key")  # dealt out once, for the counts and the join
+    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
+    keys = saved(spark, keys.join(shared.select("key"), "key"), "line-keys")
+    pivots = keys.groupBy("key").agg(F.max_by("line", F.struct("copies", "line")).alias("pivot"))
+    pairs = keys.join(pivots, "key").select("pivot", "line").distinct()
+    pairs = saved(spark, pairs.where("pivot <> line"), "line-pairs")
+    wanted = pairs.select("line").union(pairs.select("pivot")).distinct()
+    places = lines.join(wanted, "line").groupBy("line").agg(F.min("doc_id").alias("doc_id"))
+    texts = saved(spark, line_texts(docs, saved(spark, places, "line-places")), "line-texts")
     pivot_texts = texts.select(F.col("line").alias("pivot"), F.col("chars").alias("pivot_chars"))
-    both = pairs.where("pivot <> line").select("pivot", "line").join(texts, "line").join(pivot_texts, "pivot")
+    both = pairs.join(texts, "line").join(pivot_texts, "pivot")
     compared = saved(spark, compare_pairs(both, edits), "line-links")
     near = compared.where("linked").select(F.col("pivot").alias("a"), F.col("line").alias("b"))
     return connected_components(near.union(links_around_pivots(compared, texts, edits)))
@@ -213,7 +226,7 @@ def near_lines(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 
 def deduplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` without the repeated lines of their texts, and with ``n_dropped``, the number of lines taken out."""
-    lines = saved(docs.sparkSession, read_lines(docs, edits), "lines")
+    lines = saved(docs.sparkSession, read_lines(docs), "lines")
     groups = near_lines(docs, lines, edits).withColumnRenamed("id", "line")
     placed = lines.join(groups, "line", "left").select(
         F.coalesce("component_id", "line").alias("group"), F.struct("doc_id", "line_no").alias("place")

@@ -6,6 +6,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from complaintlens.storage import new_run_dir
 
@@ -47,3 +48,8 @@ def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``ids``, a saved table of single numbers, marked for broadcast if it has at most ``most`` rows (some 20 MB)."""
+    return F.broadcast(ids) if ids.count() <= most else ids
