@@ -20,7 +20,6 @@ so that each keeps the same lines. Lines are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -124,24 +123,22 @@ def read_lines(docs: DataFrame) -> DataFrame:
 
 
 def read_keys(docs: DataFrame, edits: int) -> DataFrame:
-    """key, line, copies: the keys of each different line of a batch, and how often the batch has it."""
+    """key, line: the keys of each different line of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter[str] = Counter()
-            for text in batch["text"]:
-                seen.update(line for line in (text.as_py() or "").split("\n") if len(line) >= LEAST_CHARS)
+            texts = (text.as_py() or "" for text in batch["text"])
+            seen = {line for text in texts for line in text.split("\n") if len(line) >= LEAST_CHARS}
             keys = [join_keys(line, edits) for line in seen]
             sizes = list(map(len, keys))
             yield pa.record_batch(
                 {
                     "key": pa.array(np.fromiter((key for row in keys for key in row), np.int64, sum(sizes))),
                     "line": pa.array(np.repeat(np.array(list(map(line_hash, seen)), np.int64), sizes)),
-                    "copies": pa.array(np.repeat(np.array(list(seen.values()), np.int64), sizes)),
                 }
             )
 
-    return docs.select("text").mapInArrow(run, "key long, line long, copies long")
+    return docs.select("text").mapInArrow(run, "key long, line long")
 
 
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -210,7 +207,8 @@ def near_lines(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     spark = docs.sparkSession
     keys = read_keys(docs, edits).repartition("key")  # dealt out once, for the counts and the join
     shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
-    keys = saved(spark, keys.join(shared.select("key"), "key"), "line-keys")
+    copies = lines.groupBy("line").agg(F.count("*").alias("copies"))
+    keys = saved(spark, keys.join(shared.select("key"), "key").distinct().join(copies, "line"), "line-keys")
     pivots = keys.groupBy("key").agg(F.max_by("line", F.struct("copies", "line")).alias("pivot"))
     pairs = keys.join(pivots, "key").select("pivot", "line").distinct()
     pairs = saved(spark, pairs.where("pivot <> line"), "line-pairs")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from complaintlens.llm.components import connected_components, smallest_in_block
-from complaintlens.llm.text import saved, words
+from complaintlens.llm.text import broadcast_if_small, saved, words
 
 SHINGLE = 4
 PERCENT = 85
@@ -95,15 +95,16 @@ def summarize(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 def pivot_pairs(classes: DataFrame, percent: int) -> DataFrame:
     """pivot, id: which documents (id, size, grams) to compare, each around a pivot with which it shares a prefix shingle."""
-    grams = classes.select("id", "size", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("documents")).where("documents > 1")
+    grams = classes.select("id", F.explode("grams").alias("gram")).repartition("gram")  # once, for the counts and the join
+    shared = grams.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("documents"))
+    shared = shared.where("low <> high").select("gram", "documents")
     counted = F.pmod("gram", F.lit(COUNTED)) == 0
     own = Window.partitionBy("id")
     # Shingles that no other document has come first; they take up places but are not listed.
     alone = F.col("counted_grams") - F.sum(counted.cast("int")).over(own)
     place = F.row_number().over(own.orderBy(~counted, "documents", "gram"))
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    totals = classes.select("id", F.size(F.filter("grams", lambda g: F.pmod(g, F.lit(COUNTED)) == 0)).alias("counted_grams"))
+    totals = classes.select("id", "size", F.size(F.filter("grams", lambda g: F.pmod(g, F.lit(COUNTED)) == 0)).alias("counted_grams"))
     listed = (
         grams.join(shared, "gram")
         .join(totals, "id")
@@ -201,6 +202,7 @@ def shingle_components(docs: DataFrame, length: int = SHINGLE, percent: int = PE
     members = summaries.select(F.col("doc_id").alias("id"), *same, "grams").join(firsts, ["id", *same])
     pairs = saved(spark, pivot_pairs(members.dropDuplicates(["id"]), percent), "shingle-pairs")
     ids = pairs.select("id").union(pairs.select("pivot")).distinct().withColumnRenamed("id", "doc_id")
+    ids = broadcast_if_small(saved(spark, ids, "shingle-documents"))
     sets = saved(spark, shingle_sets(docs.join(ids, "doc_id", "left_semi"), length).dropDuplicates(["id"]), "shingle-sets")
     union = F.col("size") + F.col("pivot_size") - F.col("common")
     compared = overlaps(pairs, sets).select("pivot", "id", (100 * F.col("common") >= percent * union).alias("linked"))
