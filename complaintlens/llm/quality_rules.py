@@ -43,15 +43,10 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE)), " "), "")
 
 
-def repeated_places(hashes: Column) -> Column:
-    """Positions, in order, of the hashes that occur twice or more."""
-    pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-
-    def position_if_repeated(pair: Column, k: Column) -> Column:
-        before = (k > 0) & (F.get(pairs, k - 1)["h"] == pair["h"])
-        return F.when(before | (F.get(pairs, k + 1)["h"] == pair["h"]), pair["i"])
-
-    return F.sort_array(F.array_compact(F.transform(pairs, position_if_repeated)))
+def repeated_place(pair: Column, k: Column) -> Column:
+    """The position of the k-th pair of the sorted column ``pairs`` (hash, position) if a neighbour has its hash."""
+    before = (k > 0) & (F.get("pairs", k - 1)["h"] == pair["h"])
+    return F.when(before | (F.get("pairs", k + 1)["h"] == pair["h"]), pair["i"])
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -80,7 +75,9 @@ def with_measures(docs: DataFrame) -> DataFrame:
     )
     # Most texts repeat no window, which their number of distinct windows shows.
     some = F.size(F.array_distinct("windows")) < F.size("windows")
-    rows = rows.withColumn("places", F.when(some, repeated_places(F.col("windows")))).drop("windows")
+    pairs = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    rows = rows.withColumn("pairs", F.when(some, pairs)).drop("windows")
+    rows = rows.withColumn("places", F.sort_array(F.array_compact(F.transform("pairs", repeated_place)))).drop("pairs")
     gaps = F.transform("places", lambda p, k: F.least(F.coalesce(F.get("places", k + 1) - p, F.lit(3)), F.lit(3)))
     covered = F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
     return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("places")
