@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -30,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters of the documents that are encoded together.
 BLOCK_CHARS = 2_000_000
 #: Distinct pieces that a task remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 def read_ranks(definition: bytes) -> dict[bytes, int]:
@@ -116,23 +117,32 @@ class BlockEncoder:
         self.replay = MergeReplay(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
 
     def learn(self, new: list[str]) -> None:
         """Encodes the given stretches of text and remembers them."""
         parts = [[part.encode() for part in self.split(stretch)] for stretch in new]
-        words = list({part for row in parts for part in row})
-        ids = {word: np.array(row, "<u4").tobytes() for word, row in zip(words, self.replay.encode(words))}
-        self.known.update((stretch, b"".join([ids[part] for part in row])) for stretch, row in zip(new, parts))
+        words = list({part for row in parts for part in row}.difference(self.words))
+        self.words.update((word, np.array(row, "<u4").tobytes()) for word, row in zip(words, self.replay.encode(words)))
+        self.known.update((stretch, b"".join([self.words[part] for part in row])) for stretch, row in zip(new, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
         rows = [(first, [" " + piece for piece in rest]) for first, *rest in map(pieces, texts)]
         wanted = {first for first, _ in rows}.union(*(rest for _, rest in rows))
         self.learn(sorted(wanted.difference(self.known)))
         return [b"".join([self.known[first], *map(self.known.__getitem__, rest)]) for first, rest in rows]
 
 
+@cache
+def encoder_for(definition: bytes) -> BlockEncoder:
+    """One encoder per process, so that a worker's later tasks know the words of earlier ones."""
+    return BlockEncoder(read_ranks(definition))
+
+
 def blocks(texts: list[str], most: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """``texts`` in runs of about ``most`` characters; a longer text is a run of its own."""
     run, size = [], 0
@@ -157,7 +167,7 @@ def encode_texts(docs: DataFrame, definition: bytes, text_column: str = "text",
     schema = rows.withColumn(ids_column, F.col(ids_column).cast("binary")).schema
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BlockEncoder(read_ranks(shared.value))
+        encoder = encoder_for(shared.value)
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).to_pylist()
             ids = pa.array([ids for block in blocks(texts) for ids in encoder.encode(block)], pa.binary())
