@@ -65,21 +65,11 @@ def adapter_product_summary(product: DataFrame) -> DataFrame:
     return per_product.select("product", "complaint_count", rate("complaint_count", total).alias("share_pct"))
 
 
-# Largest name list that is broadcast to every task; a longer one is joined by shuffle.
-BROADCAST_NAME_ROWS = 10000
-
-
 def adapter_state_summary(state: DataFrame, state_names: DataFrame) -> DataFrame:
-    """State volume over all years; codes mapped to names, unmapped codes kept.
-
-    The name list is a fixed reference of a few dozen rows. Its size is checked first:
-    within ``BROADCAST_NAME_ROWS`` it is broadcast, otherwise the join shuffles.
-    """
+    """State volume over all years; codes mapped to names, unmapped codes kept."""
     code = F.upper(F.trim(F.col("state_code")))
     coded = state.select(code.alias("_code"), "complaint_volume")
     names = state_names.select(F.col("state_code").alias("_code"), "state_name")
-    if names.limit(BROADCAST_NAME_ROWS + 1).count() <= BROADCAST_NAME_ROWS:
-        names = F.broadcast(names)
     joined = coded.join(names, "_code", "left")
     label = F.when(F.col("_code") == "", F.lit("Unknown")).otherwise(F.coalesce("state_name", "_code"))
     return joined.groupBy(label.alias("state")).agg(F.sum("complaint_volume").cast("bigint").alias("complaint_count"))
@@ -310,7 +300,9 @@ def format_measures(monthly: DataFrame) -> DataFrame:
         if name == "month_start":
             text = F.date_format(c, "yyyy-MM-dd")
         elif "_rate" in name:
-            text = F.when(c.isNotNull(), F.format_string("%.1f%%", F.round(c * F.lit(100.0), 1)))
+            # In decimals, so that a half is rounded up as it is written (0.0725 is 7.3%).
+            percent = F.round(c.cast("decimal(28,18)") * 100, 1).cast("double")
+            text = F.when(c.isNotNull(), F.format_string("%.1f%%", percent))
         elif any(part in name for part in ("volume", "count", "change")):
             text = _display_count(c)
         else:

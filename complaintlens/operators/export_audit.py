@@ -9,7 +9,7 @@ row per task before anything moves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_export_date_utc, parse_export_id
@@ -109,13 +109,19 @@ def export_file_load_audit(export: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("parsed_id").isNull()).alias("unparsed_id_rows"),
     )
-    ids = parsed.filter(F.col("parsed_id").isNotNull())
-    in_file = ids.groupBy("export_file").agg(F.countDistinct("parsed_id").alias("parsed_ids"))
-    first_file = ids.groupBy("parsed_id").agg(
-        F.min(F.struct("exported_at", "export_file")).getField("export_file").alias("export_file")
+    # An ID is new in every file that has its earliest time, also when several do.
+    in_file = (
+        parsed.filter(F.col("parsed_id").isNotNull())
+        .groupBy("export_file", "parsed_id")
+        .agg(F.min("exported_at").alias("first_here"))
+        .withColumn("first", F.min("first_here").over(Window.partitionBy("parsed_id")))
+        .groupBy("export_file")
+        .agg(
+            F.count(F.lit(1)).alias("parsed_ids"),
+            F.count_if(F.col("first_here") == F.col("first")).alias("new_ids"),
+        )
     )
-    new = first_file.groupBy("export_file").agg(F.count(F.lit(1)).alias("new_ids"))
-    joined = per_file.join(in_file, "export_file", "left").join(new, "export_file", "left")
+    joined = per_file.join(in_file, "export_file", "left")
     parsed_ids = F.coalesce("parsed_ids", F.lit(0).cast("bigint"))
     new_ids = F.coalesce("new_ids", F.lit(0).cast("bigint"))
     return joined.select(

@@ -60,6 +60,8 @@ def read_prepared_extract(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
+        # Nulls are written as nothing and empty texts as "". A null value that no text has keeps them apart.
+        .option("nullValue", "\u0001")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .schema(files.PREPARED_SCHEMA)

@@ -10,6 +10,7 @@ on the Spark driver.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -22,6 +23,8 @@ from ..operators import marts as mart_ops
 from ..operators import quality, warehouse
 from ..sources import files
 
+LOG = logging.getLogger(__name__)
+
 # Tables written by the build stage, with their Parquet partition columns.
 BUILT_TABLES = {
     "fct_complaints": ("received_year",),
@@ -203,28 +206,33 @@ def refresh_and_publish(
             landing = load_landing(spark, delivered, f"{root}/landing", replace=True)
             status["load"] = "PASS"
     except Exception:
+        LOG.exception("stage load failed")
         status["load"] = "FAIL"
     if status["load"] != "FAIL":
         try:
             built = build_warehouse(spark, landing, root)
             status["build"] = "PASS"
         except Exception:
+            LOG.exception("stage build failed")
             status["build"] = "FAIL"
     if status.get("build") == "PASS":
         try:
             status["test"] = quality.overall_status(quality_suite(built))
         except Exception:
+            LOG.exception("stage test failed")
             status["test"] = "FAIL"
     if status.get("test") == "PASS":
         try:
             status["reconcile"], _ = publish_gate(spark, built, f"{root}/evidence/publish_gate.json")
         except Exception:
+            LOG.exception("stage reconcile failed")
             status["reconcile"] = "FAIL"
     if status.get("reconcile") == "PASS":
         try:
             export_marts(spark, built, export_dir, "PASS")
             status["export"] = "PASS"
         except Exception:
+            LOG.exception("stage export failed")
             status["export"] = "FAIL"
     rows = [(i + 1, stage, status.get(stage, "SKIPPED")) for i, stage in enumerate(STAGES)]
     return spark.createDataFrame(rows, STAGE_SCHEMA)

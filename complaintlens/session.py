@@ -28,7 +28,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 512 * MB, least: int = 200, most: int = 100_000) -> int:
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 512 * MB, least: int = 200) -> int:
     """Initial shuffle partitions for an input of ``input_bytes``.
 
     The widest shuffles (distinct counts keyed by complaint ID) move close to the input
@@ -36,7 +36,7 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 512 * MB, least
     execution coalesces the many small aggregate shuffles afterwards.
     """
     wanted = -(-input_bytes // target_bytes)
-    return max(least, min(most, wanted))
+    return max(least, wanted)
 
 
 def configure(builder: SparkSession.Builder, input_bytes: int | None = None) -> SparkSession.Builder:

@@ -129,13 +129,13 @@ def _replace_file(spark: SparkSession, source: str, target: str) -> None:
 def write_single_csv(spark: SparkSession, df: DataFrame, path: str, order: list[Column], work_dir: str) -> None:
     """Replace the file ``path`` with ``df`` sorted by ``order``, as one CSV file.
 
-    Meant for small aggregate tables. The sort is global; one task writes the file
+    Meant for small aggregate tables. One task sorts and writes the file
     into a fresh folder under ``work_dir``, whose single part is then renamed onto
     ``path`` in one step, so readers never see a half-written export.
     """
     staging = f"{work_dir}/{uuid.uuid4().hex}"
     lower = df.toDF(*[c.lower() for c in df.columns])
-    lower.orderBy(*order).coalesce(1).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(staging)
+    lower.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(staging)
     fs, src_dir = _hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
