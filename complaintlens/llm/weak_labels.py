@@ -34,9 +34,13 @@ SAMPLE = 8_000
 FEATURES = 1 << 18
 ROUNDS = 60
 REMEMBERED = 300_000
-SYMBOL = re.compile(rb"[#*$%&|<>]")
-LETTERS = re.compile(rb"[A-Za-z\x80-\xff]+")
-SENTENCE_END = (b".", b"!", b"?")
+NOT_SYMBOLS = bytes(set(range(256)) - set(b"#*$%&|<>"))
+NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
+#: Makes every end of a sentence a full stop and all white space a space.
+ENDS = bytes.maketrans(b"!?\t\n\v\f\r", b"..     ")
+#: Makes every digit 0, every capital A and every other letter a.
+KINDS = bytes(48 if b < 128 and chr(b).isdigit() else 65 if 65 <= b <= 90 else 97 if b >= 128 or chr(b).isalpha() else b for b in range(256))
+RUN = re.compile(rb"([0Aa])\1+")
 LABELLERS = 8
 #: Stands for a word that repeats the one before it.
 AGAIN = b" again"
@@ -49,8 +53,9 @@ def votes(text: str | None) -> list[int]:
     n = len(words)
     if not n:
         return [ABSTAIN] * LABELLERS
-    letters = sum(map(len, LETTERS.findall(data))) / sum(map(len, words))
-    ends = sum(word.endswith(SENTENCE_END) for word in words) / n
+    letters = len(data.translate(None, NOT_LETTERS)) / sum(map(len, words))
+    marked = data.translate(ENDS)
+    ends = (marked.count(b". ") + marked.endswith(b".")) / n
     lines = [line for line in data.split(b"\n") if line.strip()]
     long = n >= 30
 
@@ -58,7 +63,7 @@ def votes(text: str | None) -> list[int]:
         return BAD if found else ABSTAIN
 
     return [
-        fault(len(SYMBOL.findall(data)) > 0.1 * n),
+        fault(len(data.translate(None, NOT_SYMBOLS)) > 0.1 * n),
         fault(letters < 0.9),
         fault(sum(map(bytes.isupper, words)) > 0.3 * n),
         fault(data.count(b"!!") > 0.05 * n),
@@ -87,13 +92,25 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
 
 
 class Features(dict):
-    """For each word, the hashed numbers of the word and of its shape, as one integer."""
+    """For each word, the hashed numbers of the word and of its shape, as one integer.
+
+    Rare words come in endless variety, but have few patterns of capitals, digits and
+    letters, so the shapes of these are remembered as well.
+    """
+
+    def __init__(self):
+        self.shapes: dict[bytes, int] = {}
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        shape = re.sub(rb"[a-z\x80-\xff]+", b"a", re.sub(rb"[A-Z]+", b"A", re.sub(rb"[0-9]+", b"0", word)))
-        number = self[word] = (crc32(word) % FEATURES) * FEATURES + crc32(shape, 1) % FEATURES
+        kinds = word.translate(KINDS)
+        shape = self.shapes.get(kinds)
+        if shape is None:
+            if len(self.shapes) >= REMEMBERED:
+                self.shapes.clear()
+            shape = self.shapes[kinds] = crc32(RUN.sub(rb"\1", kinds), 1) % FEATURES
+        number = self[word] = (crc32(word) % FEATURES) * FEATURES + shape
         return number
 
     def of(self, text: str | None) -> np.ndarray:
