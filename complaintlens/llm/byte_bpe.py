@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -40,74 +40,95 @@ def read_ranks(definition: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class Merges(dict):
+    """The token that two neighbours merge into, or -1, by ``left << 32 | right``; worked out when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
+    def __missing__(self, pair: int) -> int:
+        found = self[pair] = self.ranks.get(self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF], -1)
+        return found
+
+
 class MergeReplay:
     """Encodes many distinct words at once by the ranks of their merges."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.merged: dict[tuple[int, int], int | None] = {}
+        self.merges = Merges(ranks)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.of_bytes = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)], np.int64)
 
-    def merge_of(self, left: int, right: int) -> int | None:
-        """The token that the two tokens merge into, if there is one."""
-        pair = (left, right)
-        if pair not in self.merged:
-            self.merged[pair] = self.ranks.get(self.tokens[left] + self.tokens[right])
-        return self.merged[pair]
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit integers.
 
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of each word: always the lowest merge of the word first, the leftmost of equal ones."""
+        In every word the lowest merge comes first, and the leftmost of equal ones.
+        """
         found = [self.ranks.get(word) for word in words]
-        ids = [self.ranks[bytes([b])] for word, whole in zip(words, found) if whole is None for b in word]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        starts, at = [], 0
-        for word, whole in zip(words, found):
-            if whole is None:
-                starts.append(at)
-                before[at] = -1
-                at += len(word)
-                after[at - 1] = -1
-        places: dict[int, list[int]] = {}
-        for i, j in enumerate(after):
-            if j >= 0 and (token := self.merge_of(ids[i], ids[j])) is not None:
-                places.setdefault(token, []).append(i)
-        queue = list(places)
-        heapify(queue)
+        split = [word for word, whole in zip(words, found) if whole is None]
+        ends = np.cumsum([len(word) for word in split], dtype=np.int64)
+        merged = self._merged(np.frombuffer(b"".join(split), np.uint8), ends)
+        left = np.concatenate([[0], np.cumsum(merged >= 0)])
+        ids = merged[merged >= 0].astype("<u4").tobytes()
+        stops = (4 * left[ends]).tolist()
+        parts = iter([ids[start:stop] for start, stop in zip([0, *stops], stops)])
+        return [next(parts) if whole is None else whole.to_bytes(4, "little") for whole in found]
+
+    def _merged(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The id at each byte of the words that end at ``ends``; -1 where a merge took it up."""
+        if not len(data):
+            return np.zeros(0, np.int64)
+        after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+        after[ends - 1] = -1
+        before[ends[:-1]] = -1
+        first = np.append(self.of_bytes[data[:-1].astype(np.int64) * 256 + data[1:]], -1)
+        first[ends - 1] = -1
+        order = np.argsort(first, kind="stable")
+        order = order[np.searchsorted(first[order], 0) :]
+        tokens, starts = np.unique(first[order], return_index=True)
+        places = dict(zip(tokens.tolist(), (part.tolist() for part in np.split(order, starts[1:]))))
+        # ``due`` is the merge that each position and its right neighbour wait for.
+        ids, after, before, due = self.of_byte[data].tolist(), after.tolist(), before.tolist(), first.tolist()
+        merges, queue = self.merges, tokens.tolist()
         while queue:
             token = heappop(queue)
-            here = sorted(places.pop(token, ()))
+            here = sorted(places.pop(token))
             for k, i in enumerate(here):
-                j = after[i]
-                if ids[i] < 0 or j < 0 or self.merge_of(ids[i], ids[j]) != token:
+                if due[i] != token:
                     continue  # an earlier merge took one of the two
-                ids[i], ids[j], after[i] = token, -1, after[j]
-                if after[j] >= 0:
-                    before[after[j]] = i
+                j = after[i]
+                right, left = after[j], before[i]
+                ids[i], ids[j], due[i], due[j], after[i] = token, -1, -1, -1, right
                 sooner = False
-                for left in (before[i], i):
-                    right = after[left] if left >= 0 else -1
-                    if right >= 0 and (new := self.merge_of(ids[left], ids[right])) is not None:
-                        if new not in places:
-                            places[new] = []
+                if left >= 0:
+                    new = due[left] = merges[ids[left] << 32 | token]
+                    if new >= 0:
+                        if new in places:
+                            places[new].append(left)
+                        else:
+                            places[new] = [left]
+                            heappush(queue, new)
+                        sooner = new < token
+                if right >= 0:
+                    before[right] = i
+                    new = due[i] = merges[token << 32 | ids[right]]
+                    if new >= 0:
+                        if new in places:
+                            places[new].append(i)
+                        else:
+                            places[new] = [i]
                             heappush(queue, new)
-                        places[new].append(left)
-                        sooner |= new < token
+                        sooner = sooner or new < token
                 if sooner:  # a lower merge has come up; the rest of these wait for it
                     if k + 1 < len(here):
-                        places.setdefault(token, []).extend(here[k + 1 :])
-                        heappush(queue, token)
+                        if token not in places:
+                            places[token] = []
+                            heappush(queue, token)
+                        places[token].extend(here[k + 1 :])
                     break
-        out, starts = [], iter(starts)
-        for whole in found:
-            if whole is not None:
-                out.append([whole])
-                continue
-            word, i = [], next(starts)
-            while i >= 0:
-                word.append(ids[i])
-                i = after[i]
-            out.append(word)
-        return out
+        return np.array(ids, np.int64)
 
 
 class BlockEncoder:
@@ -123,7 +144,7 @@ class BlockEncoder:
         """Encodes the given stretches of text and remembers them."""
         parts = [[part.encode() for part in self.split(stretch)] for stretch in new]
         words = list({part for row in parts for part in row}.difference(self.words))
-        self.words.update((word, np.array(row, "<u4").tobytes()) for word, row in zip(words, self.replay.encode(words)))
+        self.words.update(zip(words, self.replay.encode(words)))
         self.known.update((stretch, b"".join([self.words[part] for part in row])) for stretch, row in zip(new, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
