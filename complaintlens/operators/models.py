@@ -21,7 +21,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..storage import shared_root
+from ..storage import written_once
 
 RISK_FEATURES = (
     "product",
@@ -56,10 +56,9 @@ def fit_risk_encodings(train: DataFrame, features=RISK_FEATURES, smoothing: floa
     ])))
     counts = long.groupBy("_feature", "_value").agg(F.sum("_y").alias("_pos"), F.count(F.lit(1)).alias("_n"))
     shift = F.log((F.col("_pos") + smoothing * p) / (F.col("_n") - F.col("_pos") + smoothing * (1 - p))) - F.lit(prior)
-    # The fitted table is small but read once per feature when scoring; checkpointing it
-    # to the shared folder fits it once and cuts the lineage back to the training rows.
-    shared_root(train.sparkSession)
-    table = counts.select("_feature", "_value", shift.alias("_w")).checkpoint(eager=True)
+    # Read once per feature when scoring, so it is fitted and written once. Its measured
+    # size lets Spark broadcast it rather than shuffle all complaints by a skewed feature.
+    table = written_once(counts.select("_feature", "_value", shift.alias("_w")), "risk_encodings")
     encodings = {
         f: table.filter(F.col("_feature") == f).select(F.col("_value").alias(f"_v_{f}"), F.col("_w").alias(f"_w_{f}"))
         for f in features

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..storage import written_once
 from .marts import MART_DATA_QUALITY_RECONCILIATION_SQL as _M8_SQL
 from .marts import MART_MONTHLY_OPERATIONS_SQL as _M1_SQL
 from .marts import MART_PRODUCT_WORKLOAD_SQL as _M2_SQL
@@ -67,9 +68,10 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, key: str) ->
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-null value has no match in the parent key.
 
-    Only the orphan values (normally none) are joined back to the child rows.
+    Only the orphan values (normally none) are joined back to the child rows. They are
+    written first, so that Spark sees how few they are and doesn't shuffle the child.
     """
-    orphans = orphan_values(child, column, parent, key).select("_value")
+    orphans = written_once(orphan_values(child, column, parent, key).select("_value"), "orphans")
     return child.join(orphans, child[column] == orphans["_value"], "left_semi")
 
 

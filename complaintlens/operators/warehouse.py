@@ -204,6 +204,10 @@ def fct_complaints(enriched: DataFrame) -> DataFrame:
     return enriched.withColumnRenamed("company", "company_name").select(*FACT_COLUMNS)
 
 
+#: Order of the fact's rows within a file; the year comes first because files are split by it.
+FACT_ORDER = ("received_year", "month_start", "date_received")
+
+
 def dim_date(enriched: DataFrame) -> DataFrame:
     """Observed received dates with their calendar attributes (no gap filling)."""
     days = enriched.select(F.col("date_received").alias("date_day")).distinct()
@@ -225,6 +229,17 @@ def dim_state(enriched: DataFrame) -> DataFrame:
     return enriched.select("state_code").distinct()
 
 
+def dimensions(fact: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions, from a fact that is already written."""
+    enriched = fact.withColumnRenamed("company_name", "company")
+    return {
+        "dim_date": dim_date(enriched),
+        "dim_company": dim_company(enriched),
+        "dim_product": dim_product(enriched),
+        "dim_state": dim_state(enriched),
+    }
+
+
 def build_star(landing: DataFrame) -> dict[str, DataFrame]:
     """Staging, enriched rows, fact and the four dimensions, as lazy DataFrames."""
     staging = stg_complaints(landing)

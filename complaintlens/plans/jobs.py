@@ -260,8 +260,12 @@ def _star(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
     return {"landing": land, **star, **marts.build_marts(land, star["fct_complaints"])}
 
 
+#: Fact columns that no mart, dimension or check of totals reads.
+UNREAD = ("sub_issue", "company_public_response", "date_sent_to_company", "loaded_at")
+
+
 def _star_on_written_fact(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
-    """All layers, with the fact parsed once and written as year-partitioned Parquet.
+    """Fact, dimensions and marts, with the fact parsed once and written as year-partitioned Parquet.
 
     For jobs that read the fact many times: each consumer then reads only its columns
     of the written fact (and only the years it filters on) instead of re-parsing the
@@ -270,20 +274,16 @@ def _star_on_written_fact(spark: SparkSession, table_dir: str) -> dict[str, Data
     land = landing(spark, table_dir)
     star = warehouse.build_star(land)
     root = new_run_dir(spark, "fact")
-    clustered = star["fct_complaints"].sortWithinPartitions("month_start", "date_received")
+    clustered = star["fct_complaints"].drop(*UNREAD).sortWithinPartitions(*warehouse.FACT_ORDER)
     folder = files.write_table_version(
         spark, clustered, f"{root}/fct_complaints", f"{root}/_work", partition_by=("received_year",)
     )
-    written = spark.read.parquet(folder).select(*warehouse.FACT_COLUMNS)
-    as_enriched = written.withColumnRenamed("company_name", "company")
+    written = spark.read.parquet(folder).select(*clustered.columns)
     return {
         "landing": land,
         "stg_complaints": star["stg_complaints"],
         "fct_complaints": written,
-        "dim_date": warehouse.dim_date(as_enriched),
-        "dim_company": warehouse.dim_company(as_enriched),
-        "dim_product": warehouse.dim_product(as_enriched),
-        "dim_state": warehouse.dim_state(as_enriched),
+        **warehouse.dimensions(written),
         **marts.build_marts(land, written),
     }
 

@@ -118,10 +118,9 @@ def build_warehouse(spark: SparkSession, landing: DataFrame, root: str) -> Wareh
 
     # Each task sorts its fact rows by month before writing (no shuffle), so Parquet
     # row-group statistics let month and date filters skip most of each year's files.
-    fact = publish("fct_complaints", star["fct_complaints"].sortWithinPartitions("month_start", "date_received"))
+    fact = publish("fct_complaints", star["fct_complaints"].sortWithinPartitions(*warehouse.FACT_ORDER))
     out.tables["fct_complaints"] = fact
-    pending = {name: star[name] for name in ("dim_date", "dim_company", "dim_product", "dim_state")}
-    pending.update(mart_ops.build_marts(landing, fact))
+    pending = {**warehouse.dimensions(fact), **mart_ops.build_marts(landing, fact)}
     # Dimensions and marts are independent jobs over the written fact; submitting them
     # together lets the scheduler overlap their small tail stages.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:

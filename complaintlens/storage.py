@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one run of one job."""
     return os.path.join(shared_root(spark), "complaintlens", purpose, uuid.uuid4().hex)
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Spark then knows its true size: an estimate derived from large inputs would keep even
+    a few rows from being broadcast, and shuffle the other side of the join instead.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
