@@ -24,10 +24,11 @@ from ..operators import (
     quality,
     summaries,
     warehouse,
+    workload_review,
 )
 from ..sources import files
-from ..sources.tables import read_complaint_export, read_landing_extract, read_state_names
-from ..storage import new_run_dir
+from ..sources.tables import read_complaint_export, read_landing_extract, read_product_labels, read_state_names
+from ..storage import new_run_dir, written_once
 from . import dashboard_extract, local, pipeline
 
 
@@ -416,6 +417,36 @@ def format_measures(spark: SparkSession, table_dir: str) -> DataFrame:
     return dashboard.format_measures(mart_monthly_operations(spark, table_dir))
 
 
+# Reviews of the workload.
+
+
+def workload_growth_drivers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each product and issue's part in the growth of a year."""
+    return workload_review.workload_growth_drivers(fact(spark, table_dir))
+
+
+def mart_cross_filter(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Additive counts that year, product, state and channel filters all reach."""
+    return workload_review.mart_cross_filter(fact(spark, table_dir))
+
+
+def company_timeliness_vs_product_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Late answers of larger companies against those their products explain."""
+    return workload_review.company_timeliness_vs_product_mix(fact(spark, table_dir))
+
+
+def credit_reporting_crosswalk_volume(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Monthly credit-reporting volume under one reviewed label."""
+    labels = read_product_labels(spark, table_dir)
+    return workload_review.credit_reporting_crosswalk_volume(fact(spark, table_dir), labels)
+
+
+def complaint_version_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The written history of every complaint's versions."""
+    history = workload_review.complaint_version_history(read_complaint_export(spark, table_dir))
+    return written_once(history, "complaint_versions")
+
+
 # Audits of the raw export as a sequence of daily files.
 
 

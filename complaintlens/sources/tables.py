@@ -75,3 +75,8 @@ def read_landing_extract(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_state_names(spark: SparkSession, table_dir: str) -> DataFrame:
     """The fixed list of state and territory codes with their names."""
     return read_table(spark, table_dir, "state_names")
+
+
+def read_product_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The reviewed label of each product label that was ever published."""
+    return read_table(spark, table_dir, "product_label_crosswalk")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("complaint_export", "landing_extract", "state_names")
+TABLES = ("complaint_export", "landing_extract", "product_label_crosswalk", "state_names")
 
 # Spark SQL type name -> DuckDB type name, for the types the jobs return.
 _TYPE_MAP = {

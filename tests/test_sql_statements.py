@@ -15,6 +15,7 @@ from complaintlens.operators import (
     quality,
     summaries,
     warehouse,
+    workload_review,
 )
 from complaintlens.plans import jobs, local, pipeline
 from frames import compare
@@ -97,6 +98,11 @@ CASES = {
     "reconcile_summaries": (jobs.reconcile_summaries, quality.RECONCILE_SUMMARIES_SQL),
     "reconcile_dashboard": (jobs.reconcile_dashboard, quality.RECONCILE_DASHBOARD_SQL),
     "apply_selection": (jobs.apply_selection, dashboard.APPLY_SELECTION_SQL),
+    "workload_growth_drivers": (jobs.workload_growth_drivers, workload_review.WORKLOAD_GROWTH_DRIVERS_SQL),
+    "mart_cross_filter": (jobs.mart_cross_filter, workload_review.MART_CROSS_FILTER_SQL),
+    "company_timeliness_vs_product_mix": (jobs.company_timeliness_vs_product_mix, workload_review.COMPANY_TIMELINESS_VS_PRODUCT_MIX_SQL),
+    "credit_reporting_crosswalk_volume": (jobs.credit_reporting_crosswalk_volume, workload_review.CREDIT_REPORTING_CROSSWALK_VOLUME_SQL),
+    "complaint_version_history": (jobs.complaint_version_history, workload_review.COMPLAINT_VERSION_HISTORY_SQL),
     "run_quality_suite": (jobs.run_quality_suite, quality.RUN_QUALITY_SUITE_SQL),
     "publish_gate": (jobs.publish_gate, quality.PUBLISH_GATE_SQL),
     "export_marts": (jobs.export_marts, pipeline.EXPORT_MARTS_SQL),
