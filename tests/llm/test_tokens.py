@@ -79,7 +79,7 @@ def test_lower_merges_that_come_up_later_go_first():
     own = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
     tests = ["abcdab", "ababcdcdab", "abab", "cdabcdab"]
     got = byte_bpe.MergeReplay(ranks).encode([t.encode() for t in tests])
-    assert got == [own.encode_ordinary(t) for t in tests]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [own.encode_ordinary(t) for t in tests]
 
 
 def test_digests_round_trip(spark, reference):
