@@ -18,10 +18,20 @@ from complaintlens.llm import byte_bpe, language, line_dedup, mixing, shingle_jo
 from complaintlens.llm.text import WORD, saved, vocabulary_file
 
 
+#: Texts held out from learning score 0.43 or more, those in a script that no profile has 0.07 or less.
+LEAST_LANGUAGE_SCORE = 0.2
+
+
 def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that can be told; profiles are learned from all that name theirs."""
+    """Documents whose text is in a language that can be told; profiles are learned from all that name theirs.
+
+    If no document with a letter names its language, there is nothing to tell by and all stay.
+    """
+    if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+        return docs
     found = language.identify_languages(docs, F.col("lang").isNotNull())
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    told = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(told).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
