@@ -11,8 +11,9 @@ blocks of at most ``BLOCK`` lines. The edit distance is checked within a band of
 each held as one integer whose bits mark the places where the two lines differ.
 
 Of each group of lines connected in this way, the first in the order of document and
-position stays. Lines shorter than ``LEAST_CHARS`` are structure rather than content
-(brackets, headings, list marks) and always stay.
+position stays. Lines without a letter or digit (blank ones, brackets, rules) are structure
+rather than content and always stay. Lines shorter than ``LEAST_CHARS`` go only if they are
+equal, since a few edits make another line of them.
 
 Defined results: a null text stays null; rows that repeat an id are treated as one document,
 so that each keeps the same lines. Lines are told apart by 64-bit hashes.
@@ -20,6 +21,7 @@ so that each keeps the same lines. Lines are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,7 @@ from complaintlens.llm.text import broadcast_if_small, saved
 
 EDITS = 2
 LEAST_CHARS = 20
+CONTENT = re.compile(r"[^\W_]")
 BLOCK = 512
 #: Classes of characters whose counts are compared before the lines themselves.
 CHARACTER_CLASSES = 32
@@ -111,7 +114,7 @@ def read_lines(docs: DataFrame) -> DataFrame:
             ids, numbers, hashes = [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 for number, line in enumerate((text.as_py() or "").split("\n")):
-                    if len(line) >= LEAST_CHARS:
+                    if CONTENT.search(line):
                         ids.append(doc_id)
                         numbers.append(number)
                         hashes.append(line_hash(line))
@@ -128,7 +131,7 @@ def read_keys(docs: DataFrame, edits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (text.as_py() or "" for text in batch["text"])
-            seen = {line for text in texts for line in text.split("\n") if len(line) >= LEAST_CHARS}
+            seen = {line for text in texts for line in text.split("\n") if len(line) >= LEAST_CHARS and CONTENT.search(line)}
             keys = [join_keys(line, edits) for line in seen]
             sizes = list(map(len, keys))
             yield pa.record_batch(
@@ -148,7 +151,7 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = {line for text in batch["text"].to_pylist() for line in (text or "").split("\n") if len(line) >= LEAST_CHARS}
+            lines = {line for text in batch["text"].to_pylist() for line in (text or "").split("\n") if len(line) >= LEAST_CHARS and CONTENT.search(line)}
             yield pa.record_batch({"line": pa.array(map(line_hash, lines), pa.int64()), "chars": pa.array(lines, pa.string())})
 
     lines = some.select("text").mapInArrow(run, "line long, chars string")

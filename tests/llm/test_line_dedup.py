@@ -51,8 +51,9 @@ def test_lines_against_all_pairs(spark, monkeypatch, seed, block):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, line string")
     got = {r.doc_id: r for r in line_dedup.deduplicate_lines(docs).collect()}
 
-    lines = sorted({line for _, t in rows for line in (t or "").split("\n") if 20 <= len(line) < 1000})
-    links = [(a, b) for k, a in enumerate(lines) for b in lines[:k] if abs(len(a) - len(b)) < 3 and distance(a, b) <= 2]
+    lines = sorted({line for _, t in rows for line in (t or "").split("\n") if any(map(str.isalnum, line)) and len(line) < 1000})
+    long = [line for line in lines if len(line) >= 20]
+    links = [(a, b) for k, a in enumerate(long) for b in long[:k] if abs(len(a) - len(b)) < 3 and distance(a, b) <= 2]
     group, seen = smallest_reachable(lines, links), set()
     assert len(links) > 50
     for i, text in sorted(rows):
@@ -67,5 +68,12 @@ def test_lines_against_all_pairs(spark, monkeypatch, seed, block):
         assert got[i].line == "clash"
 
 
+def test_short_lines(spark):
+    rows = [(1, "你好，世界。\n}\n\nyes"), (2, "}\n你好，世界。\n\nyet\n---"), (3, "yes\n---")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("}\n\nyet\n---", 1), 3: ("---", 1)}
+
+
 def test_no_documents(spark):
     assert line_dedup.deduplicate_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
