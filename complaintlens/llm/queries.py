@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of Parquet tables.
 
-Each function takes the session and the folder that holds ``documents.parquet`` and
-``embeddings.parquet``, and returns one row per document or vector.
+Each function takes the session and the folder that holds ``documents.parquet``,
+``embeddings.parquet`` and ``benchmark.parquet``, and returns one row per document or vector.
 """
 
 from __future__ import annotations
@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.llm import (
+    alignment,
     byte_bpe,
     embedding_dedup,
+    importance,
     language,
     line_dedup,
     mixing,
     pitman_yor,
     quality_rules,
     shingle_join,
+    token_store,
     weak_labels,
 )
 from complaintlens.llm import token_counts as counting
@@ -75,3 +78,20 @@ def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document without the lines that stand elsewhere, and the number of lines taken out."""
     return line_dedup.deduplicate_lines(documents(spark, table_dir).select("doc_id", "text"))
+
+
+def target_like_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for likeness to the benchmark texts, with all scores."""
+    target = spark.read.parquet(f"{table_dir}/benchmark.parquet")
+    return importance.resample(documents(spark, table_dir), target)
+
+
+def tokenizer_alignment(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    files = [vocabulary_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.alignment_statistics(documents(spark, table_dir), *files)
+
+
+def token_shards(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's place and checksum in binary shards of token ids, read back from them."""
+    return token_store.stored_documents(documents(spark, table_dir), vocabulary_file("byte_bpe_50k.json"))
