@@ -16,6 +16,8 @@ depend on the session time zone and never leave the JVM.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +70,17 @@ def parse_export_date_utc(c: Column | str) -> Column:
     return F.coalesce(parse_strict_date(c), utc_day)
 
 
+def text_in_window(c: Column | str, start: date, end: date, slack_days: int = 0) -> Column:
+    """Whether a date's text may lie in the half-open window [start, end).
+
+    ISO dates sort as text, so the scan can skip what its statistics rule out, which it can't by a parsed
+    date. The exact rule still has to follow. ``slack_days`` widens both ends, for texts
+    with a time and offset, whose UTC day may be the day before or after.
+    """
+    slack = timedelta(days=slack_days)
+    return (col_of(c) >= (start - slack).isoformat()) & (col_of(c) < (end + slack).isoformat())
+
+
 def parse_month_start(c: Column | str) -> Column:
     """First day of a 'yyyy-MM' month label, or null when the label is not a real month."""
     return parse_strict_date(F.concat(col_of(c), F.lit("-01")))

@@ -303,7 +303,7 @@ def format_measures(monthly: DataFrame) -> DataFrame:
             # In decimals, so that a half is rounded up as it is written (0.0725 is 7.3%).
             percent = F.round(c.cast("decimal(28,18)") * 100, 1).cast("double")
             text = F.when(c.isNotNull(), F.format_string("%.1f%%", percent))
-        elif any(part in name for part in ("volume", "count", "change")):
+        elif any(part in name for part in ("volume", "count", "change", "denominator")):
             text = _display_count(c)
         else:
             text = c.cast("string")
@@ -430,7 +430,7 @@ SELECT strftime(month_start, '%Y-%m-%d') AS month_start,
        CAST(received_year AS VARCHAR) AS received_year,
        coalesce(format('{{:,}}', CAST(round(complaint_volume) AS BIGINT)), 'N/A') AS complaint_volume,
        coalesce(format('{{:,}}', CAST(round(timely_response_count) AS BIGINT)), 'N/A') AS timely_response_count,
-       coalesce(CAST(timely_response_denominator AS VARCHAR), 'N/A') AS timely_response_denominator,
+       coalesce(format('{{:,}}', timely_response_denominator), 'N/A') AS timely_response_denominator,
        coalesce(printf('%.1f%%', round(timely_response_rate * 100.0, 1)), 'N/A') AS timely_response_rate,
        coalesce(format('{{:,}}', CAST(round(company_response_count) AS BIGINT)), 'N/A') AS company_response_count,
        coalesce(printf('%.1f%%', round(company_response_coverage_rate * 100.0, 1)), 'N/A')

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import parse_export_date_utc
+from ..functions.parsing import parse_export_date_utc, text_in_window
 from ..functions.text import (
     PY_WHITESPACE,
     SOURCE_NULL_TOKENS,
@@ -92,8 +92,12 @@ def prepare_complaints(source: DataFrame, start: date = WINDOW_START, end: date
 
 
 def prepare_extract(export: DataFrame, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:
-    """The prepared extract straight from the raw export table."""
-    return prepare_complaints(read_source(export), start, end)
+    """The prepared extract straight from the raw export table.
+
+    Rows whose date text can't be in the window are left out by the scan itself.
+    """
+    possible = export.filter(text_in_window("date_received", start, end, slack_days=1))
+    return prepare_complaints(read_source(possible), start, end)
 
 
 # Independent DuckDB statement of the prepared extract over the ``complaint_export`` view.

@@ -1,8 +1,8 @@
 """Data-quality checks, reconciliations and the publish gate.
 
 A check returns its offending rows; no rows means pass. The suite runs the declared
-checks table by table: null and accepted-value counts for a table come from one
-aggregate, each uniqueness test from one aggregate keyed by the tested column, and
+checks table by table: null, accepted-value and calendar counts for a table come from one
+aggregate, or were observed while the fact was written, each uniqueness test from one aggregate keyed by the tested column, and
 each relationship test from an anti join against a dimension (Spark broadcasts the
 dimension only when its measured size is below the broadcast threshold). Only the
 one-row results reach the Spark driver.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,11 +75,15 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: st
     return child.join(orphans, child[column] == orphans["_value"], "left_semi")
 
 
+def wrong_calendar() -> Column:
+    """Whether a staged row's own year or month disagrees with its received date."""
+    d = F.col("date_received")
+    return (F.col("source_year") != F.year(d)) | (F.col("source_month_start") != F.trunc(d, "month"))
+
+
 def check_calendar_fields(staging: DataFrame) -> DataFrame:
     """Staged rows whose source year or month disagrees with the parsed received date."""
-    d = F.col("date_received")
-    wrong = (F.col("source_year") != F.year(d)) | (F.col("source_month_start") != F.trunc(d, "month"))
-    return staging.filter(wrong).select("complaint_id", "date_received", "source_year", "source_month_start")
+    return staging.filter(wrong_calendar()).select("complaint_id", "date_received", "source_year", "source_month_start")
 
 
 def check_mart_volume_totals(fact: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -215,34 +219,48 @@ def _one_row(model: str, column: str | None, test: str, failures: DataFrame) ->
     )
 
 
-def run_quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure count and PASS/FAIL for each of the 31 declared checks."""
+def row_tests(model: str) -> list[tuple[str, str | None, Column]]:
+    """The tests of a table that look at one row at a time: name, column and when a row fails."""
+    tests = [("not_null", c, F.col(c).isNull()) for m, c in NOT_NULL_TESTS if m == model]
+    for m, c, values in ACCEPTED_TESTS:
+        if m == model:
+            tests.append(("accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(list(values))))
+    if model == "stg_complaints":
+        tests.append(("check_calendar_fields", None, wrong_calendar()))
+    return tests
+
+
+def failure_counts(model: str) -> list[Column]:
+    """How many rows fail each of the table's row tests, as aggregates named t0, t1 and so on."""
+    return [F.count_if(F.coalesce(fails, F.lit(False))).alias(f"t{i}") for i, (_, _, fails) in enumerate(row_tests(model))]
+
+
+def run_quality_suite(tables: dict[str, DataFrame], observed: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """Failure count and PASS/FAIL for each of the 31 declared checks.
+
+    ``observed`` holds the ``failure_counts`` of tables that were counted while they were
+    processed; these are not scanned for their row tests again.
+    """
     missing = [t for t in SUITE_TABLES if t not in tables]
     if missing:
         raise ValueError(f"quality suite needs tables {missing}")
     parts: list[DataFrame] = []
-    # Null and accepted-value tests: one aggregate per table.
-    per_table: dict[str, list[tuple[str, str, object]]] = {}
-    for model, column in NOT_NULL_TESTS:
-        per_table.setdefault(model, []).append(("not_null", column, F.col(column).isNull()))
-    for model, column, values in ACCEPTED_TESTS:
-        c = F.col(column)
-        per_table.setdefault(model, []).append(("accepted_values", column, c.isNotNull() & ~c.isin(list(values))))
-    for model, tests in per_table.items():
-        aliases = [f"_t{i}" for i in range(len(tests))]
-        wide = tables[model].agg(*[F.count_if(cond).alias(a) for a, (_, _, cond) in zip(aliases, tests)])
+    # Null, value and calendar tests: one aggregate per table, or none if they were observed.
+    for model in SUITE_TABLES:
+        counts = (observed or {}).get(model)
         rows = F.array(
             *[
                 F.struct(
                     F.lit(model).alias("model"),
-                    F.lit(column).alias("column_name"),
+                    F.lit(column).cast("string").alias("column_name"),
                     F.lit(test).alias("test"),
-                    F.col(alias).cast("bigint").alias("failures"),
+                    (F.lit(counts[f"t{i}"]) if counts else F.col(f"t{i}")).cast("bigint").alias("failures"),
                 )
-                for alias, (test, column, _) in zip(aliases, tests)
+                for i, (test, column, _) in enumerate(row_tests(model))
             ]
         )
-        parts.append(wide.select(F.inline(rows)))
+        counted = tables[model].sparkSession.range(1) if counts else tables[model].agg(*failure_counts(model))
+        parts.append(counted.select(F.inline(rows)))
     for model, column in UNIQUE_TESTS:
         dupes = check_unique(tables[model], column).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(_one_row(model, column, "unique", dupes))
@@ -251,8 +269,6 @@ def run_quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")
         )
         parts.append(_one_row(model, column, "relationships", orphans))
-    calendar = check_calendar_fields(tables["stg_complaints"]).agg(F.count(F.lit(1)).alias("failures"))
-    parts.append(_one_row("stg_complaints", None, "check_calendar_fields", calendar))
     totals = check_mart_volume_totals(tables["fct_complaints"], tables["mart_monthly_operations"]).agg(
         F.count(F.lit(1)).alias("failures")
     )

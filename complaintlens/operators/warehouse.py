@@ -18,6 +18,7 @@ from ..functions.parsing import (
     parse_complaint_id,
     parse_month_start,
     parse_strict_date,
+    text_in_window,
 )
 from ..functions.text import (
     LANDING_NULL_TOKENS,
@@ -116,6 +117,11 @@ def in_window(c: Column, start: date = WINDOW_START, end: date = WINDOW_END) ->
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
+def possible_rows(delivered: DataFrame, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:
+    """Delivered rows that staging may keep, by the text of the received date (the first column)."""
+    return delivered.filter(text_in_window(f"`{delivered.columns[0]}`", start, end))
+
+
 def parse_audit_fields() -> list[Column]:
     """The source's own year, month start, outcome flag and timeliness flag, parsed."""
     return [
@@ -128,7 +134,7 @@ def parse_audit_fields() -> list[Column]:
 
 def stg_complaints(landing: DataFrame, start: date = WINDOW_START, end: date = WINDOW_END) -> DataFrame:
     """Standardized in-window landing rows with a validity flag; invalid rows are kept."""
-    staged = landing.select(
+    staged = landing.filter(text_in_window("date_received_raw", start, end)).select(
         parse_complaint_id("complaint_id_raw").alias("complaint_id"),
         parse_strict_date("date_received_raw").alias("date_received"),
         *[blank_to_unknown(f"{c}_raw").alias(c) for c in STAGED_CATEGORIES],

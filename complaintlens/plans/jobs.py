@@ -27,8 +27,14 @@ from ..operators import (
     workload_review,
 )
 from ..sources import files
-from ..sources.tables import read_complaint_export, read_landing_extract, read_product_labels, read_state_names
-from ..storage import new_run_dir, written_once
+from ..sources.tables import (
+    read_complaint_export,
+    read_landing_extract,
+    read_product_labels,
+    read_state_names,
+    table_path,
+)
+from ..storage import new_run_dir, shared_root, written_once
 from . import dashboard_extract, local, pipeline
 
 
@@ -37,18 +43,24 @@ def landing(spark: SparkSession, table_dir: str) -> DataFrame:
     return warehouse.minimize_privacy(read_landing_extract(spark, table_dir))
 
 
+def _windowed_star(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
+    """The layers after landing, from the delivered rows that the scan can't rule out by their date."""
+    possible = warehouse.possible_rows(read_landing_extract(spark, table_dir))
+    return warehouse.build_star(warehouse.minimize_privacy(possible))
+
+
 def fact(spark: SparkSession, table_dir: str) -> DataFrame:
     """The complaint fact derived from the delivered extract (not persisted)."""
-    return warehouse.build_star(landing(spark, table_dir))["fct_complaints"]
+    return _windowed_star(spark, table_dir)["fct_complaints"]
 
 
 def _enriched(spark: SparkSession, table_dir: str) -> DataFrame:
-    return warehouse.build_star(landing(spark, table_dir))["int_complaints_enriched"]
+    return _windowed_star(spark, table_dir)["int_complaints_enriched"]
 
 
 def stg_complaints(spark: SparkSession, table_dir: str) -> DataFrame:
     """Staged landing rows of the analysis window, with a validity flag."""
-    return warehouse.stg_complaints(landing(spark, table_dir))
+    return _windowed_star(spark, table_dir)["stg_complaints"]
 
 
 def int_complaints_enriched(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -265,21 +277,30 @@ def _star(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
 UNREAD = ("sub_issue", "company_public_response", "date_sent_to_company", "loaded_at")
 
 
+#: To be raised when the fact's rules or columns change, so that facts written before are not taken for current ones.
+FACT_LAYOUT = 1
+
+
 def _star_on_written_fact(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
     """Fact, dimensions and marts, with the fact parsed once and written as year-partitioned Parquet.
 
-    For jobs that read the fact many times: each consumer then reads only its columns
-    of the written fact (and only the years it filters on) instead of re-parsing the
-    raw text. Dimensions and marts are derived from the written fact.
+    For jobs that read the fact many times. A fact that was written from the same delivery is
+    used again. Each consumer reads only its columns of the written fact (and only the years it
+    filters on) instead of re-parsing the raw text. Dimensions and marts are derived from it.
     """
     land = landing(spark, table_dir)
-    star = warehouse.build_star(land)
-    root = new_run_dir(spark, "fact")
-    clustered = star["fct_complaints"].drop(*UNREAD).sortWithinPartitions(*warehouse.FACT_ORDER)
-    folder = files.write_table_version(
-        spark, clustered, f"{root}/fct_complaints", f"{root}/_work", partition_by=("received_year",)
-    )
-    written = spark.read.parquet(folder).select(*clustered.columns)
+    star = _windowed_star(spark, table_dir)
+    fact_rows = star["fct_complaints"].drop(*UNREAD)
+    # The same delivery gives the same fact: it is found again by the fingerprint of its input.
+    made_from = files.table_fingerprint(spark, table_path(table_dir, "landing_extract"))
+    root = f"{shared_root(spark)}/complaintlens/fact-{FACT_LAYOUT}/{made_from}"
+    folder = files.current_version(spark, f"{root}/fct_complaints")
+    if folder is None:
+        clustered = fact_rows.sortWithinPartitions(*warehouse.FACT_ORDER)
+        folder = files.write_table_version(
+            spark, clustered, f"{root}/fct_complaints", f"{root}/_work", partition_by=("received_year",)
+        )
+    written = spark.read.schema(fact_rows.schema).parquet(folder).select(*fact_rows.columns)
     return {
         "landing": land,
         "stg_complaints": star["stg_complaints"],
@@ -567,6 +588,23 @@ def build_local_summaries(spark: SparkSession, table_dir: str) -> DataFrame:
     return local.run_local_summaries(spark, extract, f"{root}/local")
 
 
+def profile_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Prepares the extract and returns the figures of the profile report that was written with it."""
+    root = new_run_dir(spark, "profile_report")
+    local.run_prepare(spark, read_complaint_export(spark, table_dir), root)
+    return local.read_profile_report(spark, root)
+
+
+def summary_extract_fallback(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Writes the six local summaries and builds the dashboard workbook from them, as no marts are exported."""
+    root = new_run_dir(spark, "summary_extract_fallback")
+    extract = written_once(prepared(spark, table_dir), "prepared_extract")
+    local.export_summaries(spark, summaries.build_summaries(extract), f"{root}/summary", f"{root}/_work")
+    return dashboard_extract.build_workbook(
+        spark, f"{root}/export", f"{root}/summary", read_state_names(spark, table_dir), f"{root}/workbook"
+    )
+
+
 def build_dashboard_extract(spark: SparkSession, table_dir: str) -> DataFrame:
     """Loads and builds, then writes the four header-checked dashboard sheets."""
     root, built = _built(spark, table_dir, "build_dashboard_extract")

@@ -14,14 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import prepare, profiling, summaries
+from ..operators.warehouse import WINDOW_END, WINDOW_START
 from ..sources import files
 from ..sources.tables import PREPARED_COLUMNS
 
 
+PROFILE_FILE = "data_profile.json"
+#: The parts of the profile report that hold figures.
+REPORT_SECTIONS = ("profile", "analysis_window", "processed_year_counts", "raw_missing_counts", "category_cardinality")
+
+
 def _rows(df: DataFrame) -> list[dict]:
     return [r.asDict() for r in df.collect()]
 
 
+def _by_key(df: DataFrame) -> dict:
+    """A two-column result as a dictionary."""
+    return {str(key): value for key, value in df.collect()}
+
+
 def run_prepare(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFrame:
     """Write the prepared extract and its profile report under ``out_dir``; return the extract.
 
@@ -29,8 +40,7 @@ def run_prepare(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFra
     whole only once it is complete. The returned DataFrame reads the written CSV back
     with the prepared schema, so what callers see is exactly what was delivered.
     """
-    source = prepare.read_source(export)
-    prepared = prepare.prepare_complaints(source)
+    prepared = prepare.prepare_extract(export)
     delivered = read_prepared_extract(spark, write_prepared(spark, prepared, out_dir))
     # The profiles read the extract several times; parse its CSV once and keep the rows
     # (spilling to disk as needed) until the report is written.
@@ -40,20 +50,31 @@ def run_prepare(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFra
         wide = profiling.export_figures(export)
         figures = spark.createDataFrame([wide.first()], wide.schema)
         report = {
-            "window": {"start": "2023-01-01", "end_exclusive": "2026-01-01"},
+            "profile": _rows(profiling.extent_of(figures))[0] | _rows(profiling.profile_duplicates(parsed))[0],
+            "analysis_window": {
+                "start": WINDOW_START.isoformat(),
+                "end_exclusive": WINDOW_END.isoformat(),
+                "years": ",".join(str(year) for year in range(WINDOW_START.year, WINDOW_END.year)),
+            },
+            "processed_year_counts": _by_key(profiling.profile_year_counts(parsed).orderBy("year")),
+            "raw_missing_counts": _by_key(profiling.missingness_of(figures).orderBy(F.desc("missing_count"))),
+            "category_cardinality": _by_key(profiling.profile_cardinality(parsed).orderBy("column_name")),
             "narrative_included": False,
-            "source_extent": _rows(profiling.extent_of(figures)),
-            "duplicates": _rows(profiling.profile_duplicates(parsed)),
-            "year_counts": _rows(profiling.profile_year_counts(parsed).orderBy("year")),
-            "missing_values": _rows(profiling.missingness_of(figures).orderBy(F.desc("missing_count"))),
-            "cardinality": _rows(profiling.profile_cardinality(parsed).orderBy("column_name")),
         }
     finally:
         parsed.unpersist()
-    files.write_report(spark, report, f"{out_dir}/data_profile.json", f"{out_dir}/_work")
+    files.write_report(spark, report, f"{out_dir}/{PROFILE_FILE}", f"{out_dir}/_work")
     return delivered
 
 
+def read_profile_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The figures of the profile report under ``out_dir``, as section, key and value (text)."""
+    sections = F.from_json("value", ", ".join(f"{name} map<string, string>" for name in REPORT_SECTIONS))
+    report = spark.read.text(f"{out_dir}/{PROFILE_FILE}", wholetext=True).select(sections.alias("report"))
+    named = F.create_map(*[x for name in REPORT_SECTIONS for x in (F.lit(name), F.col("report")[name])])
+    return report.select(F.explode(named).alias("section", "figures")).select("section", F.explode("figures").alias("key", "value"))
+
+
 def read_prepared_extract(spark: SparkSession, path: str) -> DataFrame:
     """The prepared extract CSV folder with its schema: text columns, two integers."""
     return (

@@ -11,11 +11,12 @@ on the Spark driver.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +62,8 @@ class Warehouse:
 
     root: str
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    #: Rows that fail the row tests of a table, counted while the fact was written.
+    observed: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -104,6 +107,7 @@ def build_warehouse(spark: SparkSession, landing: DataFrame, root: str) -> Wareh
 
     Staging and enriched rows are views (lazy DataFrames); the fact is written once,
     partitioned by received year, and everything downstream reads the written fact.
+    The same pass counts the landing, staged and fact rows that fail a row test.
     """
     star = warehouse.build_star(landing)
     out = Warehouse(root, {"landing": landing, "stg_complaints": star["stg_complaints"]})
@@ -118,8 +122,16 @@ def build_warehouse(spark: SparkSession, landing: DataFrame, root: str) -> Wareh
 
     # Each task sorts its fact rows by month before writing (no shuffle), so Parquet
     # row-group statistics let month and date filters skip most of each year's files.
-    fact = publish("fct_complaints", star["fct_complaints"].sortWithinPartitions(*warehouse.FACT_ORDER))
+    observations = {name: Observation(f"{name}-{uuid.uuid4().hex}") for name in ("landing", "stg_complaints", "fct_complaints")}
+
+    def watched(name: str, df: DataFrame) -> DataFrame:
+        return df.observe(observations[name], *quality.failure_counts(name))
+
+    staged = watched("stg_complaints", warehouse.stg_complaints(watched("landing", landing)))
+    rows = watched("fct_complaints", warehouse.fct_complaints(warehouse.int_complaints_enriched(staged)))
+    fact = publish("fct_complaints", rows.sortWithinPartitions(*warehouse.FACT_ORDER))
     out.tables["fct_complaints"] = fact
+    out.observed = {name: observation.get for name, observation in observations.items()}
     pending = {**warehouse.dimensions(fact), **mart_ops.build_marts(landing, fact)}
     # Dimensions and marts are independent jobs over the written fact; submitting them
     # together lets the scheduler overlap their small tail stages.
@@ -132,7 +144,7 @@ def build_warehouse(spark: SparkSession, landing: DataFrame, root: str) -> Wareh
 
 def quality_suite(built: Warehouse) -> DataFrame:
     """The 31 declared checks over a built warehouse."""
-    return quality.run_quality_suite(built.tables)
+    return quality.run_quality_suite(built.tables, built.observed)
 
 
 def gate_results(built: Warehouse) -> DataFrame:
@@ -155,6 +167,12 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
+def mart_order(name: str) -> list[Column]:
+    """The order of an exported mart's rows: its stated order, then its key."""
+    stated = mart_ops.MART_SORT_KEYS[name]
+    return [F.col(k.lower()).asc_nulls_first() for k in (*stated, *(k for k in MART_KEYS[name] if k not in stated))]
+
+
 def export_marts(
     spark: SparkSession, built: Warehouse, export_dir: str, gate_status: str
 ) -> DataFrame:
@@ -164,9 +182,7 @@ def export_marts(
     written = []
     for name in mart_ops.MART_NAMES:
         df = built[name]
-        keys = list(mart_ops.MART_SORT_KEYS[name]) + [k for k in MART_KEYS[name] if k not in mart_ops.MART_SORT_KEYS[name]]
-        order = [F.col(k.lower()).asc_nulls_first() for k in keys]
-        files.write_single_csv(spark, df, f"{export_dir}/{name}.csv", order, _work(built.root))
+        files.write_single_csv(spark, df, f"{export_dir}/{name}.csv", mart_order(name), _work(built.root))
         written.append((f"{name}.csv", df.count()))
     return spark.createDataFrame(written, EXPORT_SCHEMA)
 

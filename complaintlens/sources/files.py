@@ -8,6 +8,7 @@ renamed through the Hadoop FileSystem API, so they work on any shared file syste
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from datetime import datetime, timezone
@@ -65,6 +66,20 @@ PREPARED_SCHEMA = T.StructType(
 PREPARED_OPTIONAL = ("date_sent_to_company", "timely_response_flag")
 
 
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files under ``path``.
+
+    It changes whenever the table is written anew, so results derived from a table can be
+    found again by it. Only the file listing is read.
+    """
+    fs, root = _hadoop_fs(spark, path)
+    listing, found = fs.listFiles(root, True), []
+    while listing.hasNext():
+        status = listing.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -98,10 +113,11 @@ def read_landing_csv(spark: SparkSession, path: str, compression: str | None = N
     """A delivered prepared extract as CSV, read by position, failing on a malformed row.
 
     The header row is skipped and columns are taken in order; '' and 'NULL' stay text
-    here and become null in the landing projection.
+    here and become null in the landing projection. Every column is parsed even if few
+    are used, since a row with too many or too few fields would otherwise pass unnoticed.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in PREPARED_COLUMNS])
-    reader = spark.read.options(**_READ_OPTIONS).schema(schema).option("mode", "FAILFAST")
+    reader = spark.read.options(**_READ_OPTIONS).schema(schema).option("mode", "FAILFAST").option("columnPruning", "false")
     reader = reader.option("nullValue", "\u0000never\u0000").option("emptyValue", "")
     if compression:
         reader = reader.option("compression", compression)

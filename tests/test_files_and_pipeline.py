@@ -113,7 +113,7 @@ def test_prepare_writes_extract_and_report(spark, tmp_path, sf0001):
     with open(os.path.join(out, "data_profile.json"), encoding="utf-8") as fh:
         report = json.load(fh)
     assert report["generated_at_utc"].endswith("+00:00")
-    assert report["duplicates"][0]["processed_row_count"] == extract.count()
+    assert report["profile"]["processed_row_count"] == extract.count()
     assert report["narrative_included"] is False
 
 

@@ -144,10 +144,11 @@ def test_rounded_percentages_are_exact_half_up(spark):
 
 def test_format_measures_rounds_half_away_from_zero(spark):
     monthly = spark.createDataFrame(
-        [(dt.date(2024, 1, 1), 2024, 1234567, 0.99571, -0.00049, None, 2.5, -1234.5)],
+        [(dt.date(2024, 1, 1), 2024, 1234567, 0.99571, -0.00049, None, 2.5, -1234.5, 12345)],
         "month_start date, received_year int, complaint_volume bigint, timely_response_rate double, "
         "month_over_month_volume_growth_rate double, prior_month_complaint_volume bigint, "
-        "rolling_3_month_avg_complaint_volume double, month_over_month_volume_change double",
+        "rolling_3_month_avg_complaint_volume double, month_over_month_volume_change double, "
+        "timely_response_denominator bigint",
     )
     row = dashboard.format_measures(monthly).first()
     assert row.month_start == "2024-01-01" and row.received_year == "2024"
@@ -157,6 +158,7 @@ def test_format_measures_rounds_half_away_from_zero(spark):
     assert row.prior_month_complaint_volume == "N/A"
     assert row.rolling_3_month_avg_complaint_volume == "3"
     assert row.month_over_month_volume_change == "-1,235"
+    assert row.timely_response_denominator == "12,345"
 
 
 def test_top_companies_orders_by_volume_then_name(spark):
