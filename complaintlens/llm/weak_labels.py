@@ -1,6 +1,6 @@
 """A quality classifier learned from heuristics instead of labels.
 
-Several simple labellers vote good, bad or nothing on each document. None is reliable, but
+Several simple labellers vote bad or nothing on each document. None is reliable, but
 where they agree or differ shows how accurate each is: expectation-maximisation estimates
 for both classes how often a labeller gives each vote, and with it the probability that a
 document is good. The votes of a document are one of at most 3 ** labellers patterns, so
@@ -10,8 +10,9 @@ These probabilities then train a linear scorer over hashed words and word shapes
 also judges texts on which the labellers say little. It is fitted on ``SAMPLE`` documents
 chosen by hash; votes and scores cover all documents.
 
-Defined results: a null or empty text has no words, and its score is its probability by its
-votes. With no documents there is nothing to score.
+Defined results: a text that is null or has no words has nothing good in it; its probability and
+score are 0. A text of very few words is judged by its
+votes alone, and the less, the fewer it has. With no documents there is nothing to score.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ ENDS = bytes.maketrans(b"!?\t\n\v\f\r", b"..     ")
 #: Makes every digit 0, every capital A and every other letter a.
 KINDS = bytes(48 if b < 128 and chr(b).isdigit() else 65 if 65 <= b <= 90 else 97 if b >= 128 or chr(b).isalpha() else b for b in range(256))
 RUN = re.compile(rb"([0Aa])\1+")
-LABELLERS = 8
+LABELLERS = 9
+#: Fewer words than these are a fault, and too few to judge a text by.
+LEAST_WORDS = 5
 #: Stands for a word that repeats the one before it.
 AGAIN = b" again"
 
@@ -63,6 +66,7 @@ def votes(text: str | None) -> list[int]:
         return BAD if found else ABSTAIN
 
     return [
+        fault(n < LEAST_WORDS),
         fault(len(data.translate(None, NOT_SYMBOLS)) > 0.1 * n),
         fault(letters < 0.9),
         fault(sum(map(bytes.isupper, words)) > 0.3 * n),
@@ -165,12 +169,12 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
             by_votes, by_text = [], []
             for text in batch["text"].to_pylist():
                 found = known.of(text)
-                by_votes.append(posterior[int("".join(map(str, votes(text))), 3)])
-                if len(found):
+                by_votes.append(posterior[int("".join(map(str, votes(text))), 3)] if len(found) else 0.0)
+                if len(found) >= LEAST_WORDS:
                     logit = (weights[found // FEATURES].sum() + weights[found % FEATURES].sum()) / len(found) + weights[-1]
                     by_text.append(float(1 / (1 + np.exp(-logit))))
                 else:
-                    by_text.append(by_votes[-1])
+                    by_text.append(by_votes[-1] * len(found) / LEAST_WORDS)
             yield pa.record_batch({"doc_id": batch["doc_id"], "posterior": pa.array(by_votes, pa.float64()), "score": pa.array(by_text, pa.float64())})
 
     scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, posterior double, score double")

@@ -1,6 +1,7 @@
 """The weakly labelled quality scorer on made-up votes and on labelled documents."""
 
 import os
+import random
 
 import numpy as np
 
@@ -30,6 +31,17 @@ def test_odd_texts_have_scores(spark):
     assert weak_labels.quality_scores(docs.limit(0)).count() == 0
 
 
+def test_texts_of_no_or_few_words_are_not_kept(spark):
+    # Made-up sentences among empty and very short texts.
+    draw = random.Random(3)
+    common = "the people of town went to market and bought some bread for their children before rain came".split()
+    texts = [". ".join(" ".join(draw.choices(common, k=9)).capitalize() for _ in range(6)) + "." for _ in range(200)]
+    short = [None, "", " \n", "word", "Two words"] * 6
+    docs = spark.createDataFrame(list(enumerate(texts + short)), "doc_id long, text string")
+    kept = {r.doc_id for r in weak_labels.quality_scores(docs).collect() if r.kept}
+    assert kept == set(range(200))
+
+
 def test_scores_agree_with_labels_never_seen(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
