@@ -4,6 +4,8 @@ Equal lines meet by their hash. Lines up to ``EDITS`` edits apart meet by a segm
 line is cut into ``EDITS`` + 1 segments, and one of them must stand unchanged in any line
 that is so close, near its old place. Each line therefore lists its segments under its own
 length, and the substrings that could be segments of a line as long or a little shorter.
+An edit inserts, deletes or replaces a character; in lines of ``LONG`` words or more, a whole word. What
+is allowed so grows with the line: a passage with a word or two replaced is still found.
 
 Lines that share such a key are compared around a pivot, the most frequent of them: first
 each with the pivot, then those that are farther from it with all others around it, in
@@ -16,29 +18,33 @@ rather than content and always stay. Lines shorter than ``LEAST_CHARS`` go only
 equal, since a few edits make another line of them.
 
 Defined results: a null text stays null; rows that repeat an id are treated as one document,
-so that each keeps the same lines. Lines are told apart by 64-bit hashes.
+so that each keeps the same lines. A document without an id keeps all its lines. Lines are told
+apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from complaintlens.llm.components import connected_components, smallest_in_block
-from complaintlens.llm.text import broadcast_if_small, saved
+from complaintlens.llm.text import broadcast_if_small, saved, unused
 
 EDITS = 2
 LEAST_CHARS = 20
+#: Words from which on a line is compared word by word.
+LONG = 18
 CONTENT = re.compile(r"[^\W_]")
 BLOCK = 512
-#: Classes of characters whose counts are compared before the lines themselves.
-CHARACTER_CLASSES = 32
+#: Classes of units whose counts are compared before the lines themselves.
+UNIT_CLASSES = 32
 
 
 def signed(number: int) -> int:
@@ -57,23 +63,31 @@ def segments(length: int, edits: int = EDITS) -> list[tuple[int, int]]:
     return [(sum(sizes[:k]), sum(sizes[: k + 1])) for k in range(edits + 1)]
 
 
+def units(line: str) -> str | list[str]:
+    """What edits of a line insert, delete and replace: its words if it is long, else its characters."""
+    words = line.split()
+    return words if len(words) >= LONG else line
+
+
 def join_keys(line: str, edits: int = EDITS) -> list[int]:
     """Hashes of the line's own segments and of what may be segments of lines up to ``edits`` shorter."""
-    size, keys = len(line), set()
+    parts, keys = units(line), set()
+    size, by_word = len(parts), isinstance(parts, list)
     for shorter in range(min(edits, size) + 1):
         for k, (start, end) in enumerate(segments(size - shorter, edits)):
             # With k edits before the segment at most, or edits - k after it, it has moved no farther.
             first = max(0, start - k, start + shorter - (edits - k))
             last = min(size - (end - start), start + k, start + shorter + (edits - k))
-            seed = (size - shorter) * (edits + 1) + k
+            seed = 2 * ((size - shorter) * (edits + 1) + k) + by_word
             for at in range(first, last + 1):
-                part = line[at : at + end - start].encode("utf-8", "surrogatepass")
-                keys.add(signed(xxh3_64_intdigest(part, seed)))
+                part = parts[at : at + end - start]
+                text = " ".join(part) if by_word else part
+                keys.add(signed(xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"), seed)))
     return sorted(keys)
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, edits: int = EDITS) -> bool:
-    """Whether two lines (arrays of characters) are at most ``edits`` insertions, deletions and replacements apart."""
+    """Whether two lines (arrays of their units) are at most ``edits`` insertions, deletions and replacements apart."""
     goal = len(b) - len(a)
     if abs(goal) > edits:
         return False
@@ -102,8 +116,12 @@ def within_edits(a: np.ndarray, b: np.ndarray, edits: int = EDITS) -> bool:
     return False
 
 
-def characters(line: str) -> np.ndarray:
-    return np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4")
+def encoded_units(line: str) -> np.ndarray:
+    """The units of a line as numbers. Lines that share a key have units of the same kind."""
+    parts = units(line)
+    if isinstance(parts, list):
+        return np.array([crc32(word.encode("utf-8", "surrogatepass")) for word in parts], np.uint32)
+    return np.frombuffer(parts.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 def read_lines(docs: DataFrame) -> DataFrame:
@@ -164,7 +182,7 @@ def compare_pairs(pairs: DataFrame, edits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch["pivot_chars"].to_pylist(), batch["chars"].to_pylist())
-            linked = [within_edits(characters(a), characters(b), edits) for a, b in both]
+            linked = [within_edits(encoded_units(a), encoded_units(b), edits) for a, b in both]
             yield pa.record_batch({"pivot": batch["pivot"], "line": batch["line"], "linked": pa.array(linked, pa.bool_())})
 
     return pairs.mapInArrow(run, "pivot long, line long, linked boolean")
@@ -174,9 +192,9 @@ def link_block(rows: pa.Table, edits: int) -> pa.Table:
     """a, b: each line of a block with the smallest it reaches. Pairs known to be connected are left out."""
     rows = rows.sort_by("line")
     ids, settled, half = (rows[name].to_numpy() for name in ("line", "settled", "half"))
-    lines = [characters(line) for line in rows["chars"].to_pylist()]
-    # An edit changes the counts of characters by two at most.
-    counts = np.stack([np.bincount(line % CHARACTER_CLASSES, minlength=CHARACTER_CLASSES) for line in lines]).astype(np.int32)
+    lines = [encoded_units(line) for line in rows["chars"].to_pylist()]
+    # An edit changes the counts of units by two at most.
+    counts = np.stack([np.bincount(line % UNIT_CLASSES, minlength=UNIT_CLASSES) for line in lines]).astype(np.int32)
     linked = np.zeros((len(ids), len(ids)), bool)
     for i in range(len(ids) - 1):
         possible = np.abs(counts[i + 1 :] - counts[i]).sum(axis=1) <= 2 * edits
@@ -208,10 +226,10 @@ def links_around_pivots(compared: DataFrame, texts: DataFrame, edits: int) -> Da
 def near_lines(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """id, component_id: the groups of different lines (hashes) that are connected by at most ``edits`` edits each."""
     spark = docs.sparkSession
-    keys = read_keys(docs, edits).repartition("key")  # dealt out once, for the counts and the join
-    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
+    own = Window.partitionBy("key")  # one exchange of all keys; most lines share none
+    keys = read_keys(docs, edits).withColumns({"low": F.min("line").over(own), "high": F.max("line").over(own)})
     copies = lines.groupBy("line").agg(F.count("*").alias("copies"))
-    keys = saved(spark, keys.join(shared.select("key"), "key").distinct().join(copies, "line"), "line-keys")
+    keys = saved(spark, keys.where("low <> high").select("key", "line").distinct().join(copies, "line"), "line-keys")
     pivots = keys.groupBy("key").agg(F.max_by("line", F.struct("copies", "line")).alias("pivot"))
     pairs = keys.join(pivots, "key").select("pivot", "line").distinct()
     pairs = saved(spark, pairs.where("pivot <> line"), "line-pairs")
@@ -233,15 +251,16 @@ def deduplicate_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         F.coalesce("component_id", "line").alias("group"), F.struct("doc_id", "line_no").alias("place")
     )
     firsts = placed.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    gone = unused("dropped", docs.columns)
     dropped = (
         placed.join(firsts, "group")
         .where("place <> first")
         .groupBy(F.col("place.doc_id").alias("doc_id"))
-        .agg(F.collect_set("place.line_no").alias("dropped"))
+        .agg(F.collect_set("place.line_no").alias(gone))
     )
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_dropped")]
-    rows = docs.join(dropped, "doc_id", "left").select(*others, "text", "dropped")
-    schema = rows.withColumn("dropped", F.lit(0).cast("long")).withColumnRenamed("dropped", "n_dropped").schema
+    rows = docs.join(dropped, "doc_id", "left").select(*others, "text", F.col(gone).alias("n_dropped"))
+    schema = rows.withColumn("n_dropped", F.lit(0).cast("long")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

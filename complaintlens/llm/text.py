@@ -37,6 +37,14 @@ def pieces(text: str) -> list[str]:
     return _CUT.split(text) if _SPACE_BEFORE_SPACE.search(text) else text.split(" ")
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with underscores before it until no column is called so."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """A tokenizer's file from ``folder`` (by default the folder that TOKENIZER_DIR names)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:

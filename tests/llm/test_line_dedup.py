@@ -33,7 +33,7 @@ def test_distance_and_keys(edits):
         a = "".join(draw.choices("ab", k=draw.randint(0, 14)))
         b = edited(draw, a, draw.randint(0, 5))
         near = distance(a, b) <= edits
-        assert line_dedup.within_edits(line_dedup.characters(a), line_dedup.characters(b), edits) == near, (a, b)
+        assert line_dedup.within_edits(line_dedup.encoded_units(a), line_dedup.encoded_units(b), edits) == near, (a, b)
         if near:
             close += 1
             assert set(line_dedup.join_keys(a, edits)) & set(line_dedup.join_keys(b, edits)), (a, b)
@@ -68,6 +68,35 @@ def test_lines_against_all_pairs(spark, monkeypatch, seed, block):
         assert got[i].line == "clash"
 
 
+def test_long_lines_are_compared_word_by_word(spark):
+    draw = random.Random(4)
+    common = [f"word{k}" for k in range(200)]
+    lines, rows = [draw.choices(common, k=draw.randint(18, 75)) for _ in range(30)], []
+    for line in list(lines):
+        other = list(line)
+        for _ in range(draw.randint(1, 4)):
+            at = draw.randrange(len(other))
+            other[at : at + draw.randint(0, 1)] = draw.choice([[], ["changed"]])
+        lines.append(other if len(other) >= 18 else line)
+    for a, b in zip(lines[:30], lines[30:]):
+        near = distance(a, b) <= 2
+        one, two = " ".join(a), " ".join(b)
+        assert bool(set(line_dedup.join_keys(one)) & set(line_dedup.join_keys(two))) >= near
+        assert line_dedup.within_edits(line_dedup.encoded_units(one), line_dedup.encoded_units(two)) == near
+        rows.append((len(rows), one))
+        rows.append((len(rows), two))
+    got = {r.doc_id: r.n_dropped for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: int(i % 2 and distance(rows[i - 1][1].split(), rows[i][1].split()) <= 2) for i in got}
+    assert sum(got.values()) > 10
+
+
+def test_clashing_names_and_missing_ids(spark):
+    rows = [(1, "A line that stands in two documents", 5), (None, "A line that stands in two documents", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped int")
+    got = {r.doc_id: (r.text, r.dropped) for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert got[None] == (rows[1][1], 6) and got[1][1] == 5
+
+
 def test_short_lines(spark):
     rows = [(1, "你好，世界。\n}\n\nyes"), (2, "}\n你好，世界。\n\nyet\n---"), (3, "yes\n---")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
