@@ -13,8 +13,8 @@ No step brings a whole source into one task: running totals are built from total
 hash ranges, and then within each range.
 
 Defined results: a null text has no words and is never taken; a null source comes last; an
-empty table gives an empty mix. Rows that repeat an id count as documents of their own in
-the mix, and are reported together.
+empty table gives an empty mix. Rows that repeat an id and source count as documents of their
+own in the mix, and are reported together. A null id is an id like any other.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from complaintlens.llm.text import saved
+from complaintlens.llm.text import saved, unused
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -125,7 +125,7 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mixed_stretches(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix itself: slot, doc_id, first_word and words, the stretch of the document that the slot takes."""
+    """The mix itself: slot, doc_id, source_no, first_word and words, the stretch of the document that the slot takes."""
     placed = sizes.where("size > 0").join(targets, sizes["source"].eqNullSafe(targets["source"]))
     placed = placed.select("doc_id", "size", "source_no", "source_size", "target", F.xxhash64("doc_id").alias("order"))
     parts = sizes.count() // RANGE_ROWS + 1
@@ -146,26 +146,40 @@ def mixed_stretches(sizes: DataFrame, targets: DataFrame, block_words: int = BLO
     first = F.greatest("start", F.col("block") * block_words)
     last = F.least("end", (F.col("block") + 1) * block_words)
     return line.join(schedule(targets, block_words), ["source_no", "block"]).select(
-        "slot", "doc_id", (first - F.col("start")).alias("first_word"), (last - first).alias("words")
+        "slot", "doc_id", "source_no", (first - F.col("start")).alias("first_word"), (last - first).alias("words")
     )
 
 
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per document: doc_id, size, source_size, target (of its source) and ``taken``, the words the mix takes of it."""
+    """Per document: doc_id, size, source_size, target (of its source), ``taken`` (the words the mix takes of it), its source, and the first and last slot that take it."""
     spark = docs.sparkSession
     sizes = saved(spark, word_sizes(docs), "mix-sizes")
     targets = saved(spark, source_targets(sizes), "mix-targets")
-    taken = mixed_stretches(sizes, targets, block_words).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    slots = mixed_stretches(sizes, targets, block_words).groupBy(F.col("doc_id").alias("of_id"), F.col("source_no").alias("of_source"))
+    taken = slots.agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
     own = sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("source_no") == F.col("of_source"))
     return (
-        own.join(F.broadcast(targets), own["source"].eqNullSafe(targets["source"]))
-        .join(taken, "doc_id", "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        own.join(F.broadcast(targets.withColumnRenamed("source", "name")), own["source"].eqNullSafe(F.col("name")))
+        .join(taken, same, "left")
+        .select(
+            "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+            "source", "first_slot", "last_slot",
+        )
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each as often as its words are taken, to the nearest whole document."""
-    mix = mix_sources(docs).where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(mix.where("copies > 0"), "doc_id").withColumn("copies", copies).select(docs.columns)
+    """``docs`` as the mix takes them: each as often as its words are taken, to the nearest whole document.
+
+    They are in the order of the slots that take them, so that any stretch of the result holds the sources near their shares.
+    """
+    slot = unused("slot", docs.columns)
+    copies = F.round(F.col("taken") / F.col("size"))
+    slots = F.when(copies >= 2, F.array("first_slot", "last_slot")).when(copies >= 1, F.array("first_slot"))
+    mix = mix_sources(docs).where("taken > 0").select(
+        F.col("doc_id").alias("of_id"), F.col("source").alias("of_source"), F.explode(slots).alias("of_slot")
+    )
+    same = docs["doc_id"].eqNullSafe(mix["of_id"]) & docs["source"].eqNullSafe(mix["of_source"])
+    taken = docs.join(mix, same).select(*[docs[f"`{c}`"] for c in docs.columns], mix["of_slot"].alias(slot))
+    return taken.repartitionByRange(slot).sortWithinPartitions(slot, "doc_id").select(docs.columns)

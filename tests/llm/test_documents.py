@@ -130,3 +130,18 @@ def test_quality_counts_and_adaptive_thresholds(spark):
         assert not (row.kept and row.base_failed)
     assert all(got[i].kept for i in [*range(100, 400), *range(500, 800), 901])
     assert not got[900].kept and not got[902].kept
+
+
+def test_mixed_documents_follow_the_schedule(spark):
+    # Made-up texts of three sources, with a missing id, an id in two sources and columns whose names clash.
+    rows = [(i, f"{'word ' * 50}{i}", "abc"[i % 3], i, i) for i in range(600)]
+    rows += [(None, "no id here", "a", 0, 0), (3, "the same id elsewhere", "b", 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, slot int")
+    sizes = {(r.doc_id, r.source): (r.size, r.taken) for r in mixing.mix_sources(docs, 64).collect()}
+    assert len(sizes) == len(rows) and all(taken <= 2 * size for size, taken in sizes.values())
+    assert sizes[3, "a"][0] == 51 and sizes[3, "b"][0] == 4
+    assert sum(taken for _, taken in sizes.values()) == pytest.approx(1.5 * sum(size for size, _ in sizes.values()), rel=0.01)
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    got = [r.source for r in mixed.collect()]
+    assert len(got) == sum(round(taken / size) for size, taken in ((r.size, r.taken) for r in mixing.mix_sources(docs).collect()))
