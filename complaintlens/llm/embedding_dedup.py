@@ -110,7 +110,7 @@ def bucket_links(classes: DataFrame, tables: int, planes: int, threshold: float)
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per vector: vec_id, n_links, component_id, kept (it is the smallest id of its component)."""
-    spark = vectors.sparkSession
+    spark, vectors = vectors.sparkSession, vectors.select("vec_id", "label", "embedding")
     size = F.when(F.col("label").isNotNull(), F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.abs(x)))
     usable = vectors.where((size > 0) & (size < float("inf")))
     classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))

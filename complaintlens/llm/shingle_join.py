@@ -26,6 +26,7 @@ if they agree, and otherwise are reported one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -216,6 +217,14 @@ def shingle_components(docs: DataFrame, length: int = SHINGLE, percent: int = PE
 
 
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near duplicates."""
-    kept = shingle_components(docs, length, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one document, that of the smallest id, of each group of near duplicates.
+
+    Of rows that repeat an id and text, one stays. Documents without an id all stay.
+    """
+    found = shingle_components(docs.where("doc_id is not null"), length, percent)
+    kept = found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    kept = saved(docs.sparkSession, kept, "kept-documents")
+    single = docs.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return reduce(DataFrame.union, [rows.select(columns) for rows in (single, repeated, docs.where("doc_id is null"))])

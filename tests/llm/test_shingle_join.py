@@ -64,9 +64,9 @@ def test_components_against_all_pairs(spark, monkeypatch, seed, block, length, p
 
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
-    rows = [(5, text, "x"), (3, text + " more", "y"), (9, "else", None), (10, None, None), (9, "else", None)]
+    rows = [(5, text, "x"), (3, text + " more", "y"), (9, "else", None), (10, None, None), (9, "else", None), (9, "other", None), (None, text, None), (None, text, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, size string")
     kept = shingle_join.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 9, 9, 10]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, text), (0, text), (3, text + " more"), (9, "else"), (9, "other"), (10, "")]
     assert shingle_join.without_near_duplicates(docs.limit(0)).count() == 0
