@@ -13,7 +13,7 @@ decodes to its own UTF-8 bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heappop, heappush
 
@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters of the documents that are encoded together.
 BLOCK_CHARS = 2_000_000
 #: Distinct pieces that a task remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def read_ranks(definition: bytes) -> dict[bytes, int]:
@@ -40,16 +40,14 @@ def read_ranks(definition: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-class Merges(dict):
-    """The token that two neighbours merge into, or -1, by ``left << 32 | right``; worked out when first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-
-    def __missing__(self, pair: int) -> int:
-        found = self[pair] = self.ranks.get(self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF], -1)
-        return found
+def merge_table(ranks: dict[bytes, int]) -> dict[int, int]:
+    """The token that two neighbours merge into, by ``left << 32 | right``, for all that do."""
+    return {
+        ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    }
 
 
 class MergeReplay:
@@ -57,7 +55,7 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.merges = Merges(ranks)
+        self.merges = merge_table(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.of_bytes = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)], np.int64)
 
@@ -91,7 +89,7 @@ class MergeReplay:
         places = dict(zip(tokens.tolist(), (part.tolist() for part in np.split(order, starts[1:]))))
         # ``due`` is the merge that each position and its right neighbour wait for.
         ids, after, before, due = self.of_byte[data].tolist(), after.tolist(), before.tolist(), first.tolist()
-        merges, queue = self.merges, tokens.tolist()
+        merge, queue = self.merges.get, tokens.tolist()
         while queue:
             token = heappop(queue)
             here = sorted(places.pop(token))
@@ -103,7 +101,7 @@ class MergeReplay:
                 ids[i], ids[j], due[i], due[j], after[i] = token, -1, -1, -1, right
                 sooner = False
                 if left >= 0:
-                    new = due[left] = merges[ids[left] << 32 | token]
+                    new = due[left] = merge(ids[left] << 32 | token, -1)
                     if new >= 0:
                         if new in places:
                             places[new].append(left)
@@ -113,7 +111,7 @@ class MergeReplay:
                         sooner = new < token
                 if right >= 0:
                     before[right] = i
-                    new = due[i] = merges[token << 32 | ids[right]]
+                    new = due[i] = merge(token << 32 | ids[right], -1)
                     if new >= 0:
                         if new in places:
                             places[new].append(i)
@@ -132,39 +130,49 @@ class MergeReplay:
 
 
 class BlockEncoder:
-    """Encodes blocks of texts to little-endian unsigned 32-bit ids."""
+    """Encodes blocks of texts to little-endian unsigned 32-bit ids.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.replay = MergeReplay(ranks)
+    It remembers the ids of words, and of pieces of text (see ``text.pieces``) with a space before them.
+    """
+
+    def __init__(self, replay: MergeReplay):
+        self.replay = replay
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def learn(self, new: list[str]) -> None:
-        """Encodes the given stretches of text and remembers them."""
-        parts = [[part.encode() for part in self.split(stretch)] for stretch in new]
-        words = list({part for row in parts for part in row}.difference(self.words))
-        self.words.update(zip(words, self.replay.encode(words)))
-        self.known.update((stretch, b"".join([self.words[part] for part in row])) for stretch, row in zip(new, parts))
+    def stretches(self, new: list[str]) -> list[bytes]:
+        """The ids of the given stretches of text."""
+        parts = list(map(self.split, new))
+        words = list(set().union(*parts).difference(self.words))
+        self.words.update(zip(words, self.replay.encode(list(map(str.encode, words)))))
+        word = self.words.__getitem__
+        return [word(row[0]) if len(row) == 1 else b"".join(map(word, row)) for row in parts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        rows = [(first, [" " + piece for piece in rest]) for first, *rest in map(pieces, texts)]
-        wanted = {first for first, _ in rows}.union(*(rest for _, rest in rows))
-        self.learn(sorted(wanted.difference(self.known)))
-        return [b"".join([self.known[first], *map(self.known.__getitem__, rest)]) for first, rest in rows]
+        rows = list(map(pieces, texts))
+        firsts = self.stretches([row[0] for row in rows])
+        new = list(set().union(*(row[1:] for row in rows)).difference(self.known))
+        self.known.update(zip(new, self.stretches([" " + piece for piece in new])))
+        known = self.known.__getitem__
+        return [b"".join([first, *map(known, row[1:])]) for first, row in zip(firsts, rows)]
 
 
 @cache
+def replay_for(definition: bytes) -> MergeReplay:
+    """One table of merges per process. Its size depends on the vocabulary alone; what an encoder remembers goes with its task."""
+    return MergeReplay(read_ranks(definition))
+
+
 def encoder_for(definition: bytes) -> BlockEncoder:
-    """One encoder per process, so that a worker's later tasks know the words of earlier ones."""
-    return BlockEncoder(read_ranks(definition))
+    return BlockEncoder(replay_for(definition))
 
 
-def blocks(texts: list[str], most: int = BLOCK_CHARS) -> Iterator[list[str]]:
+def blocks(texts: Iterable[str], most: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """``texts`` in runs of about ``most`` characters; a longer text is a run of its own."""
     run, size = [], 0
     for text in texts:

@@ -64,7 +64,7 @@ def test_token_counts_of_a_table(spark, tokenizer):
 
 
 def test_merge_replay_gives_the_reference_ids(reference):
-    encoder = byte_bpe.BlockEncoder(byte_bpe.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken")))
+    encoder = byte_bpe.encoder_for(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     texts = TEXTS + ["ab" * 3000, "aaaa" * 200, "thethethe" * 30]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
