@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from complaintlens.llm.piece_ids import starts_of_pieces, stretches
 from complaintlens.llm.text import pieces, saved
 
 #: Distinct pieces that a task remembers; beyond that it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def byte_of_sign() -> dict[str, int]:
@@ -80,15 +81,14 @@ class PieceTokenizer:
         return [ids or [self.space] for ids in self.model.encode([text[1:] for text in texts], num_threads=1)]
 
 
-def middle_cut(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
-    """A shared end inside the stretch of tokens a0 to a1 and b0 to b1, as near its middle as possible."""
-    inner = a1 - a0 - 1
-    middle = a0 + inner // 2
-    for step in range(inner):
-        i = middle - (step + 1) // 2 if step % 2 else middle + step // 2
-        j = bisect_left(b, a[i], b0, b1 - 1)
-        if j < b1 - 1 and b[j] == a[i]:
-            return i + 1, j + 1
+def shared_end_near(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int, middle: int) -> tuple[int, int] | None:
+    """The shared end inside a stretch that is nearest to a[middle], itself left out, by its places in both lists."""
+    for away in range(1, max(middle - a0, a1 - 2 - middle) + 1):
+        for i in (middle - away, middle + away):
+            if a0 <= i < a1 - 1:
+                j = bisect_left(b, a[i], b0, b1 - 1)
+                if b[j] == a[i]:
+                    return i, j
     return None
 
 
@@ -100,9 +100,16 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     cuts, waiting = [], [(0, len(a), 0, len(b))] if a else []
     while waiting:
         a0, a1, b0, b1 = waiting.pop()
-        while a1 - a0 > 1 and b1 - b0 > 1 and (cut := middle_cut(a, b, a0, a1, b0, b1)):
-            waiting.append((cut[0], a1, cut[1], b1))  # the right half waits
-            a1, b1 = cut
+        while a1 - a0 > 1 and b1 - b0 > 1:
+            i = (a0 + a1 - 1) // 2
+            j = bisect_left(b, a[i], b0, b1 - 1)
+            if b[j] != a[i]:
+                found = shared_end_near(a, b, a0, a1, b0, b1, i)
+                if not found:
+                    break
+                i, j = found
+            waiting.append((i + 1, a1, j + 1, b1))  # the right half waits
+            a1, b1 = i + 1, j + 1
         cuts.append((a1, b1))
     return cuts
 
@@ -145,14 +152,14 @@ class Aligner:
             f"{of_a[i0]}|{of_b[j0]}" if i - i0 == j - j0 == 1 else f"{','.join(of_a[i0:i])}|{','.join(of_b[j0:j])}"
             for (i0, j0), (i, j) in zip([(0, 0), *cuts], cuts)
         ]
-        last = np.array(cuts, np.int64) - 1
-        packed = (np.array(a, "<i8")[last[:, 0]] * len(self.second.tokens) + np.array(b, "<i8")[last[:, 1]]).tobytes()
-        at = {i: k for k, (i, _) in enumerate(cuts, 1)} | {0: 0}
-        stops = starts_of_pieces(a, self.spaced, count)
-        for start, stop in zip(stops, stops[1:]):
-            low, high = at[start], at[stop]
-            tokens_b = cuts[high - 1][1] - (cuts[low - 1][1] if low else 0)
-            yield ";".join(groups[low:high]), packed[8 * low : 8 * high], stop - start, tokens_b
+        ends = np.fromiter(chain((0, 0), *cuts), np.int64, 2 * len(cuts) + 2).reshape(-1, 2)
+        last = ends[1:] - 1
+        links = (np.array(a, "<i8")[last[:, 0]] * len(self.second.tokens) + np.array(b, "<i8")[last[:, 1]]).tobytes()
+        stops = np.searchsorted(ends[:, 0], starts_of_pieces(a, self.spaced, count))
+        sizes = np.diff(ends[stops], axis=0).tolist()
+        stops = stops.tolist()
+        for low, high, (of_first, of_second) in zip(stops, stops[1:], sizes):
+            yield ";".join(groups[low:high]), links[8 * low : 8 * high], of_first, of_second
 
     def align(self, texts: list[str]) -> list[tuple[str, bytes, int, int]]:
         """Groups, links and both numbers of tokens of each text."""
@@ -162,7 +169,7 @@ class Aligner:
         for text in texts:
             before, *rest = pieces(" " + text) if text else [""]
             rows.append([before[1:], *rest] if before else rest)
-        self.learn(sorted(set().union(*rows).difference(self.known)))
+        self.learn(list(set().union(*rows).difference(self.known)))
         out = []
         for row in rows:
             found = [self.known[piece] for piece in row]
@@ -189,7 +196,7 @@ def align_texts(docs: DataFrame, byte_level: bytes, piece_model: bytes) -> DataF
         aligner = Aligner(ByteLevelTokenizer(first), PieceTokenizer(second))
         for batch in batches:
             done = 0
-            for block in blocks(batch["text"].to_pylist()):
+            for block in blocks(text.as_py() for text in batch["text"]):
                 groups, links, of_a, of_b = zip(*aligner.align(block))
                 yield pa.record_batch(
                     {

@@ -8,10 +8,11 @@ be read differently there and are encoded one by one.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
-#: Characters that are encoded together, about.
-STRETCH_CHARS = 32_768
+#: Characters that are encoded together, about. The time for a word grows again in long stretches.
+STRETCH_CHARS = 1_000
 
 
 def joinable(piece: str) -> bool:
@@ -48,9 +49,15 @@ def starts_of_pieces(ids: list[int], spaced: bytearray, pieces: int) -> list[int
     return [*starts, len(ids)]
 
 
-def piece_ids(encode: Callable[[list[str]], list[list[int]]], spaced: bytearray, pieces: list[str]) -> Iterator[tuple[str, list[int]]]:
-    """Each piece with the ids of " " + piece; ``encode`` takes texts that begin with a space."""
-    runs = list(stretches(pieces))
+def piece_ids(
+    encode: Callable[[list[str]], list[list[int]]], spaced: bytearray, pieces: list[str], kind: str
+) -> Iterator[tuple[str, bytes]]:
+    """Each piece with the ids of " " + piece as integers of the array type ``kind``.
+
+    ``encode`` takes texts that begin with a space.
+    """
+    runs, width = list(stretches(pieces)), array(kind).itemsize
     for run, ids in zip(runs, encode(["".join([" " + piece for piece in run]) for run in runs])):
-        starts = starts_of_pieces(ids, spaced, len(run))
-        yield from zip(run, [ids[a:b] for a, b in zip(starts, starts[1:])])
+        starts, packed = starts_of_pieces(ids, spaced, len(run)), array(kind, ids).tobytes()
+        for piece, start, end in zip(run, starts, starts[1:]):
+            yield piece, packed[width * start : width * end]

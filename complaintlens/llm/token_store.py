@@ -180,7 +180,7 @@ class TextEncoder:
             self.known.clear()
         rows = [[text] if any(s in text for s in self.special) else pieces(text) for text in texts]
         new = set().union(*(row[1:] for row in rows)).difference(self.known)
-        self.known.update((piece, array(self.kind, ids).tobytes()) for piece, ids in piece_ids(self.tokens, self.spaced, sorted(new)))
+        self.known.update(piece_ids(self.tokens, self.spaced, list(new), self.kind))
         firsts = self.tokens([row[0] for row in rows])
         return [
             b"".join([array(self.kind, first).tobytes(), *map(self.known.__getitem__, row[1:])])
@@ -200,7 +200,7 @@ def write_shards(docs: DataFrame, definition: bytes, folder: str, end: int = 0,
         ending, written, shard = array(encoder.kind, [end]).tobytes(), [], None
         for batch in batches:
             keys = iter(batch["key"].to_pylist())
-            for block in blocks(batch["text"].to_pylist()):
+            for block in blocks(text.as_py() for text in batch["text"]):
                 for ids, key in zip(encoder.encode(block), keys):
                     if shard and shard.tokens >= shard_tokens and key != shard.keys[-1]:
                         written.append(shard.close())
@@ -252,7 +252,9 @@ def read_documents(shards: DataFrame, folder: str, ids: DataFrame) -> DataFrame:
 
     keys = ids.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key")).distinct()
     placed = keys.mapInArrow(place, "key long, shard long").where("shard >= 0")
-    dealt = placed.repartition("shard").sortWithinPartitions("shard", "key")
+    # A few bytes ask for a whole document here, so the number of tasks follows the tokens.
+    tasks = max(ids.sparkSession.sparkContext.defaultParallelism, int(tokens.sum()) // SHARD_TOKENS)
+    dealt = placed.repartition(tasks, "shard").sortWithinPartitions("shard", "key")
     found = dealt.mapInArrow(read, "key long, start long, token_ids binary")
     return found.select(F.when(F.col("key") != NO_ID, F.col("key")).alias("doc_id"), "start", "token_ids")
 
