@@ -133,6 +133,11 @@ def start_quarantine(
     )
 
 
+def rows_without_id(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Quarantined rows whose complaint ID can't be parsed, as they were published."""
+    return spark.read.parquet(quarantine_dir).filter(F.col("reason") != "bad_date").drop("reason")
+
+
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -115,6 +115,8 @@ def test_quarantine_stream_keeps_unparseable_rows_apart(spark, tmp_path):
     query.awaitTermination()
     rows = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert sorted((r.complaint_id, r.reason) for r in rows) == [("4", "bad_date"), ("abc", "bad_id")]
+    kept = ingest.rows_without_id(spark, str(tmp_path / "quarantine"))
+    assert [r.complaint_id for r in kept.collect()] == ["abc"] and "reason" not in kept.columns
 
 
 def test_compaction_keeps_the_current_versions(spark, tmp_path):
