@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
     analysis,
+    daily_flow,
     dashboard,
     estimates,
     export_audit,
@@ -21,6 +22,7 @@ from ..operators import (
     models,
     prepare,
     profiling,
+    publication,
     quality,
     summaries,
     warehouse,
@@ -35,7 +37,7 @@ from ..sources.tables import (
     table_path,
 )
 from ..storage import new_run_dir, shared_root, written_once
-from . import dashboard_extract, local, pipeline
+from . import dashboard_extract, intake, local, pipeline
 
 
 def landing(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -468,6 +470,38 @@ def complaint_version_history(spark: SparkSession, table_dir: str) -> DataFrame:
     return written_once(history, "complaint_versions")
 
 
+def forwarding_backlog_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Complaints of each product that wait to be forwarded, day by day."""
+    return daily_flow.forwarding_backlog_by_day(fact(spark, table_dir))
+
+
+def web_intake_health(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each day's web intake against its weekday's usual level."""
+    return daily_flow.web_intake_health(fact(spark, table_dir))
+
+
+def monthly_figures_as_published(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Monthly figures as they stood at each monthly refresh."""
+    return publication.monthly_figures_as_published(workload_review.complaint_version_history(read_complaint_export(spark, table_dir)))
+
+
+def category_label_timeline(spark: SparkSession, table_dir: str) -> DataFrame:
+    """First and last use of each product and issue label."""
+    return publication.category_label_timeline(read_complaint_export(spark, table_dir), read_product_labels(spark, table_dir))
+
+
+def recent_volume_nowcast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated final volume of months that are still being published."""
+    return publication.recent_volume_nowcast(read_complaint_export(spark, table_dir))
+
+
+def publish_current_complaints(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The exported response mart of all complaints in their newest version."""
+    exported = intake.publish_current_complaints(spark, read_complaint_export(spark, table_dir), new_run_dir(spark, "current_complaints"))
+    mart = "mart_response_performance"
+    return exported[mart] if exported else spark.createDataFrame([], files.MART_FILE_SCHEMAS[mart])
+
+
 # Audits of the raw export as a sequence of daily files.
 
 

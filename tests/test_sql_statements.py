@@ -6,18 +6,20 @@ import pytest
 
 from complaintlens.operators import (
     analysis,
+    daily_flow,
     dashboard,
     estimates,
     export_audit,
     marts,
     prepare,
     profiling,
+    publication,
     quality,
     summaries,
     warehouse,
     workload_review,
 )
-from complaintlens.plans import jobs, local, pipeline
+from complaintlens.plans import intake, jobs, local, pipeline
 from frames import compare
 
 CASES = {
@@ -103,6 +105,11 @@ CASES = {
     "company_timeliness_vs_product_mix": (jobs.company_timeliness_vs_product_mix, workload_review.COMPANY_TIMELINESS_VS_PRODUCT_MIX_SQL),
     "credit_reporting_crosswalk_volume": (jobs.credit_reporting_crosswalk_volume, workload_review.CREDIT_REPORTING_CROSSWALK_VOLUME_SQL),
     "complaint_version_history": (jobs.complaint_version_history, workload_review.COMPLAINT_VERSION_HISTORY_SQL),
+    "forwarding_backlog_by_day": (jobs.forwarding_backlog_by_day, daily_flow.FORWARDING_BACKLOG_BY_DAY_SQL),
+    "web_intake_health": (jobs.web_intake_health, daily_flow.WEB_INTAKE_HEALTH_SQL),
+    "monthly_figures_as_published": (jobs.monthly_figures_as_published, publication.MONTHLY_FIGURES_AS_PUBLISHED_SQL),
+    "category_label_timeline": (jobs.category_label_timeline, publication.CATEGORY_LABEL_TIMELINE_SQL),
+    "publish_current_complaints": (jobs.publish_current_complaints, intake.PUBLISH_CURRENT_COMPLAINTS_SQL),
     "run_quality_suite": (jobs.run_quality_suite, quality.RUN_QUALITY_SUITE_SQL),
     "publish_gate": (jobs.publish_gate, quality.PUBLISH_GATE_SQL),
     "export_marts": (jobs.export_marts, pipeline.EXPORT_MARTS_SQL),
