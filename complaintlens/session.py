@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": str(256 * MB),
     # Dates are defined as UTC days everywhere.
     "spark.sql.session.timeZone": "UTC",
-    # The export ingest keeps one state row per complaint ID, so the state can be large.
+    # Streaming state, if any, is kept outside the JVM's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

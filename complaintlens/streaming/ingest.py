@@ -1,28 +1,25 @@
 """Incremental ingest of the complaint export as a stream of daily files.
 
-One Structured Streaming query keeps, per parsed complaint ID, the newest published
-version: a streaming aggregation ``max(struct(exported_at, ...))`` grouped by the ID,
-whose state lives in the JVM state store and is checkpointed, so a restart resumes
-exactly after the last committed micro-batch. In update mode each micro-batch emits
-only the IDs whose newest version changed, and appends them to ``changes/batch_id=N``.
-The log is append-only: a micro-batch replayed after a failure appends the same
-versions again, which cannot change the newest version of any ID.
-
-The current table is the newest version per ID over the change log (merge on read;
-``compact_current_table`` folds the log into one version), and the monthly view is an
-aggregate of the current table, so a newer version always replaces the older one's
-contribution. Rows without a parsed ID are never stored; the quarantine stream writes
-them to their own table.
-
-Parsing, month and timeliness flags are computed once per row in the JVM; no Python
-runs per row or per key.
+Each micro-batch is merged into a current table that holds the newest version of every complaint. The
+table is split into ``PARTS`` parts by complaint ID. A batch reads and rewrites only the parts that its IDs
+fall into; IDs are given out in order, so those of a day's file lie close together and share few parts. The
+stream itself keeps no state, however many complaints there are.
+
+Rewritten parts go to a new folder. One small file, written last, makes them live: it names the parts and
+holds their monthly totals. A batch that fails half-way therefore changes nothing, and one that is
+replayed merges the same versions again, with the same result. Readers see one version of each part:
+``current_table`` its rows, ``monthly_volume`` the sum of the totals, without reading a complaint.
+Replaced folders stay until whoever owns the table removes them.
+
+Rows without a parsed ID are never stored; the quarantine stream writes them to their own table.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -78,16 +75,56 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return newest.select("complaint_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS])
 
 
-def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Append one micro-batch's changed versions to the change log, tagged with its id.
-
-    The log is append-only. A micro-batch replayed after a failure appends the same
-    versions again, and a partly written attempt leaves a subset of them; neither
-    changes the newest version per ID, so nothing is ever deleted to stay correct.
-    """
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(
-        path
-    )
+#: Parts of the current table. A table keeps the number that it was begun with.
+PARTS = 256
+#: Neighbouring IDs that share a part.
+NEIGHBOURS = 10_000
+
+
+def part_of(complaint_id: Column) -> Column:
+    """The part of the current table that holds a complaint."""
+    return F.pmod(F.xxhash64(F.floor(complaint_id / NEIGHBOURS)), F.lit(PARTS)).cast("int")
+
+
+def live_parts(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The live version of each part, at most ``PARTS`` of them."""
+    if not path_exists(spark, f"{table_dir}/totals"):
+        return {}
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_dir}/totals")
+    return dict(totals.groupBy("part").agg(F.max("version")).collect())
+
+
+def _read_parts(spark: SparkSession, table_dir: str, parts: dict[int, str]) -> DataFrame:
+    """The complaints of the given parts."""
+    if not parts:
+        return _empty(spark, VERSIONS_SCHEMA)
+    folders = [f"{table_dir}/parts/{version}/part={part}" for part, version in parts.items()]
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(*folders)
+
+
+def merge_batch(versions: DataFrame, table_dir: str) -> None:
+    """Merge a batch of versions into the current table."""
+    spark = versions.sparkSession
+    versions = newest_versions(versions).persist()
+    try:
+        part = part_of(F.col("complaint_id")).alias("part")
+        touched = {row.part for row in versions.select(part).distinct().collect()}
+        if not touched:
+            return
+        live = live_parts(spark, table_dir)
+        before = {part: version for part, version in live.items() if part in touched}
+        merged = newest_versions(_read_parts(spark, table_dir, before).unionByName(versions)).withColumn("part", part)
+        number = 1 + int(max(live.values(), default="0").split("-")[0])
+        version = f"{number:012d}-{uuid.uuid4().hex}"
+        folder = f"{table_dir}/parts/{version}"
+        merged.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        written = spark.read.schema(f"{VERSIONS_SCHEMA}, part int").parquet(folder)
+        totals = written.groupBy("part", "month_start").agg(
+            F.count(F.lit(1)).alias("complaints"), F.sum("is_timely").alias("timely"), F.sum("is_known").alias("known")
+        )
+        totals.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{table_dir}/totals")
+    finally:
+        versions.unpersist()
 
 
 def start_export_ingest(
@@ -107,13 +144,12 @@ def start_export_ingest(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changed = newest_versions(export_versions(reader.parquet(source_dir)))
+    versions = export_versions(reader.parquet(source_dir))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(batch, batch_id, f"{table_dir}/changes")
+    def write_batch(batch: DataFrame, _: int) -> None:
+        merge_batch(batch, table_dir)
 
-    writer = changed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.outputMode("update")
+    writer = versions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -138,29 +174,21 @@ def rows_without_id(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine_dir).filter(F.col("reason") != "bad_date").drop("reason")
 
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-CURRENT_SCHEMA = T.StructType(
-    [T.StructField("complaint_id", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in _TEXT]
-    + [T.StructField("exported_at", T.TimestampType()), T.StructField("export_file", T.StringType())]
+VERSIONS_SCHEMA = ", ".join(
+    ["complaint_id long", "exported_micros long", "export_file string"]
+    + [f"{c} string" for c in _TEXT]
+    + ["month_start date", "is_timely int", "is_known int"]
 )
-
-
-def _current_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    if not path_exists(spark, f"{table_dir}/changes"):
-        return None
-    return newest_versions(spark.read.parquet(f"{table_dir}/changes").drop("batch_id"))
+TOTALS_SCHEMA = "part int, month_start date, complaints long, timely long, known long, version string"
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-state complaint table: the newest version of each parsed ID."""
-    versions = _current_versions(spark, table_dir)
-    if versions is None:
-        return _empty(spark, CURRENT_SCHEMA)
-    return versions.select(
+    return _read_parts(spark, table_dir, live_parts(spark, table_dir)).select(
         "complaint_id",
         *_TEXT,
         F.timestamp_micros("exported_micros").alias("exported_at"),
@@ -168,34 +196,16 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-MONTHLY_SCHEMA = T.StructType(
-    [
-        T.StructField("month_start", T.DateType()),
-        T.StructField("complaint_volume", T.LongType()),
-        T.StructField("timely_response_count", T.LongType()),
-        T.StructField("timely_response_denominator", T.LongType()),
-        T.StructField("timely_response_rate", T.DoubleType()),
-    ]
-)
-
-
 def monthly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Monthly volume and timeliness over the current version of each complaint."""
-    versions = _current_versions(spark, table_dir)
-    if versions is None:
-        return _empty(spark, MONTHLY_SCHEMA)
-    sums = versions.filter(F.col("month_start").isNotNull()).groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("complaint_volume"),
-        F.sum("is_timely").cast("bigint").alias("timely_response_count"),
-        F.sum("is_known").cast("bigint").alias("timely_response_denominator"),
+    """Monthly volume and timeliness over the current version of each complaint, from the parts' totals."""
+    if path_exists(spark, f"{table_dir}/totals"):
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_dir}/totals")
+    else:
+        totals = _empty(spark, TOTALS_SCHEMA)
+    live = totals.withColumn("newest", F.max("version").over(Window.partitionBy("part"))).filter("version = newest")
+    sums = live.filter(F.col("month_start").isNotNull()).groupBy("month_start").agg(
+        F.sum("complaints").alias("complaint_volume"),
+        F.sum("timely").alias("timely_response_count"),
+        F.sum("known").alias("timely_response_denominator"),
     )
     return sums.withColumn("timely_response_rate", rate("timely_response_count", "timely_response_denominator"))
-
-
-def compact_current_table(spark: SparkSession, table_dir: str, out_dir: str) -> str:
-    """Write the current versions once, as a compact Parquet table under ``out_dir``."""
-    versions = _current_versions(spark, table_dir)
-    if versions is None:
-        raise ValueError(f"no change log under {table_dir}")
-    versions.write.mode("errorifexists").parquet(out_dir)
-    return out_dir

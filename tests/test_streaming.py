@@ -93,15 +93,40 @@ def test_monthly_view_replaces_older_versions(spark, tmp_path):
 
 
 def test_a_replayed_batch_does_not_double_count(spark, tmp_path):
+    table = run(spark, tmp_path, DELIVERIES[:2])
+    first, rows = sorted(ingest.monthly_volume(spark, table).collect()), sorted(ingest.current_table(spark, table).collect())
+    for delivery in DELIVERIES[:2]:
+        ingest.merge_batch(ingest.export_versions(spark.createDataFrame(delivery, EXPORT_SCHEMA)), table)
+        assert sorted(ingest.monthly_volume(spark, table).collect()) == first
+        assert sorted(ingest.current_table(spark, table).collect()) == rows
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_ids(spark, tmp_path):
+    def merge(numbers, day):
+        rows = spark.createDataFrame([row(str(i), "2024-01-01", None, "Yes", day) for i in numbers], EXPORT_SCHEMA)
+        ingest.merge_batch(ingest.export_versions(rows), str(tmp_path))
+        return ingest.live_parts(spark, str(tmp_path))
+
+    before = merge(range(0, 1_000_000, 5_000), 2)
+    after = merge([5, 6, 7], 3)
+    assert len(before) > 50 and before.keys() == after.keys()
+    assert sum(before[part] != after[part] for part in before) == 1
+    assert ingest.current_table(spark, str(tmp_path)).count() == 203
+    assert merge([], 4) == after
+
+
+def test_rows_of_a_batch_that_failed_are_not_seen(spark, tmp_path):
     table = run(spark, tmp_path, DELIVERIES[:1])
-    first = sorted(ingest.monthly_volume(spark, table).collect())
-    rows = spark.read.parquet(f"{table}/changes").filter("batch_id = 0").drop("batch_id").collect()
-    replay = spark.createDataFrame(rows, spark.read.parquet(f"{table}/changes").drop("batch_id").schema)
-    ingest._append_batch(replay, 0, f"{table}/changes")
-    assert sorted(ingest.monthly_volume(spark, table).collect()) == first
+    version = next(iter(ingest.live_parts(spark, table).values()))
+    part = spark.read.parquet(f"{table}/parts/{version}")
+    part.write.partitionBy("part").parquet(f"{table}/parts/000000000009-unfinished")
     assert ingest.current_table(spark, table).count() == 4
 
 
+def test_nothing_ingested_yet(spark, tmp_path):
+    assert ingest.current_table(spark, str(tmp_path)).count() == ingest.monthly_volume(spark, str(tmp_path)).count() == 0
+
+
 def test_no_private_columns_are_stored(spark, tmp_path):
     table = run(spark, tmp_path, DELIVERIES[:1])
     columns = [c.lower() for c in ingest.current_table(spark, table).columns]
@@ -117,11 +142,3 @@ def test_quarantine_stream_keeps_unparseable_rows_apart(spark, tmp_path):
     assert sorted((r.complaint_id, r.reason) for r in rows) == [("4", "bad_date"), ("abc", "bad_id")]
     kept = ingest.rows_without_id(spark, str(tmp_path / "quarantine"))
     assert [r.complaint_id for r in kept.collect()] == ["abc"] and "reason" not in kept.columns
-
-
-def test_compaction_keeps_the_current_versions(spark, tmp_path):
-    table = run(spark, tmp_path, DELIVERIES)
-    folder = ingest.compact_current_table(spark, table, str(tmp_path / "compact"))
-    compact = spark.read.parquet(folder)
-    assert compact.count() == ingest.current_table(spark, table).count() == 5
-    assert compact.groupBy("complaint_id").count().filter("count > 1").count() == 0
