@@ -10,9 +10,9 @@
 4. A group returns one row per vector: how many vectors it links with, and the smallest
    vector it reaches within the group. Components are joined from these rows.
 
-The number of planes grows with the vectors per label so that buckets stay small, and the
-number of tables follows from it, so that a pair at the threshold is missed with a chance
-of ``MISS`` at most (pairs above it less often).
+The number of planes grows with the vectors of the label so that buckets stay small, however
+many vectors other labels have. The number of tables follows from it, so that a pair at the threshold
+is missed with a chance of ``MISS`` at most (pairs above it less often).
 
 Defined results: a vector that is null, zero, or holds a null or non-finite number, and one
 without a label, links with nothing. Rows that repeat an id and vector link with each other
@@ -25,7 +25,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.llm.components import connected_components, smallest_in_block
@@ -39,11 +39,15 @@ BUCKET = 256
 SEED = 20_240_601
 
 
-def plan_tables(vectors: int, labels: int, threshold: float = THRESHOLD, miss: float = MISS) -> tuple[int, int]:
-    """Number of tables and of planes per table."""
-    planes = min(30, max(2, math.ceil(math.log2(max(1, vectors / max(1, labels) / BUCKET)))))
+def planes_for(vectors: Column) -> Column:
+    """Planes per table for a label with so many vectors."""
+    return F.least(F.lit(30), F.greatest(F.lit(2), F.ceil(F.log2(vectors / BUCKET)))).cast("int")
+
+
+def tables_for(planes: int, threshold: float = THRESHOLD, miss: float = MISS) -> int:
+    """Tables that a pair at the threshold needs to share a bucket of one of them."""
     together = (1 - math.acos(threshold) / math.pi) ** planes
-    return math.ceil(math.log(miss) / math.log(1 - together)), planes
+    return math.ceil(math.log(miss) / math.log(1 - together))
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -73,16 +77,17 @@ def link_block(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": ids[some], "links": (linked[some] @ copies).astype(np.int64), "least": ids[least]})
 
 
-def bucket_links(classes: DataFrame, tables: int, planes: int, threshold: float) -> DataFrame:
-    """id, links, least for each class (id, label, vector, copies) and group in which it links with others."""
+def bucket_links(classes: DataFrame, threshold: float) -> DataFrame:
+    """id, links, least for each class (id, label, vector, copies, planes) and group in which it links with others."""
 
     def add_buckets(batches):
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            sizes = rows["vector"].combine_chunks().value_lengths().to_numpy()
-            for size in np.unique(sizes):
-                same = rows.filter(pa.array(sizes == size))
-                normals = np.random.default_rng(SEED).standard_normal((int(size), tables * planes))
+            sizes, planes_of = rows["vector"].combine_chunks().value_lengths().to_numpy(), rows["planes"].to_numpy()
+            for size, planes in sorted(set(zip(sizes.tolist(), planes_of.tolist()))):
+                same = rows.filter(pa.array((sizes == size) & (planes_of == planes))).drop_columns(["planes"])
+                tables = tables_for(planes, threshold)
+                normals = np.random.default_rng(SEED).standard_normal((size, tables * planes))
                 signs = (unit_rows(same["vector"]) @ normals > 0).reshape(len(same), tables, planes)
                 buckets = (signs * (1 << np.arange(planes))).sum(axis=2).astype(np.int32)
                 lists = pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, tables, dtype=np.int32), buckets.ravel())
@@ -115,8 +120,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     usable = vectors.where((size > 0) & (size < float("inf")))
     classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = saved(spark, classes.select("id", "label", F.col("embedding").alias("vector"), "copies"), "vector-classes")
-    count = classes.agg(F.count("*"), F.count_distinct("label")).first()
-    found = saved(spark, bucket_links(classes, *plan_tables(*count, threshold), threshold), "vector-links")
+    labels = saved(spark, classes.groupBy("label").agg(planes_for(F.count("*")).alias("planes")), "vector-labels")
+    planned = classes.join(labels, "label").select("id", "label", "vector", "copies", "planes")
+    found = saved(spark, bucket_links(planned, threshold), "vector-links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     of_class = (

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from complaintlens.llm import embedding_dedup
 from complaintlens.llm.components import connected_components
@@ -77,3 +78,22 @@ def test_vectors_against_brute_force(spark, monkeypatch, block):
 
 def test_no_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_recall_over_many_buckets_and_uneven_labels(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BUCKET", 8)
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.standard_normal((1000, 24)), 3, axis=0) + 0.26 * draw.standard_normal((3000, 24))
+    rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(vectors.astype(np.float32))]
+    rows += [(10_000 + i, rows[i][1], 1 + i // 2) for i in range(200)]  # many labels of two vectors each
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table).collect()}
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = np.array([got[i] for i in range(3000)])
+    assert links.sum() > 1000 and (found <= links).all() and found.sum() >= 0.995 * links.sum()
+    for i in range(0, 200, 2):
+        assert got[10_000 + i] == got[10_001 + i] == int(unit[i] @ unit[i + 1] >= 0.93)
+    planes = [r[0] for r in spark.createDataFrame([(2,), (3000,), (10**9,)], "n long").select(embedding_dedup.planes_for(F.col("n"))).collect()]
+    assert planes == [2, 9, 27]
