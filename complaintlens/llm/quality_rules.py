@@ -8,8 +8,9 @@ and source:
 
 The quartiles come from mergeable quantile sketches: counts of logarithmic bins, in which a
 value is at most 2 % off. Adding the counts of two sketches gives the sketch of both, so
-sources with few documents share the sketch of their language, and languages with few that
-of the whole corpus. All steps are DataFrame functions.
+languages and the whole corpus get theirs from the sources'. The quartiles of a source are
+drawn towards those of its language, and the language's towards the corpus's, the more the fewer
+documents there are. So no verdict hangs on one document more or less. All steps are DataFrame functions.
 
 Defined results: a null text has no words and fails; null languages and sources are groups
 of their own; an empty table gives an empty result.
@@ -34,8 +35,8 @@ SMALLEST = 0.001
 FENCE = 3.0
 #: The least spread that a measure is granted, so that a very uniform source rejects nothing for small differences.
 LEAST_SPREAD = {"word_length": 0.5, "symbols_per_word": 0.05, "duplicate_lines": 0.13, "repeated_words": 0.1}
-#: Documents that a group needs for a sketch of its own.
-LEAST_DOCUMENTS = 200
+#: A group of so many documents counts as much as the wider group around it.
+EVEN_DOCUMENTS = 100
 
 
 def word_array(text: Column) -> Column:
@@ -105,6 +106,9 @@ def sketches(counted: DataFrame) -> DataFrame:
     )
 
 
+LEVELS = ("of_source", "of_language", "of_corpus")
+
+
 def levels() -> Column:
     """The groups whose sketches a language and source add to: their own, the language's and the whole corpus."""
     none = F.lit(None).cast("string")
@@ -112,35 +116,40 @@ def levels() -> Column:
     return F.array(*[F.struct(F.lit(k).alias("level"), a.alias("lang"), b.alias("source")) for k, a, b in rows])
 
 
-def fences(bins: DataFrame) -> DataFrame:
-    """lang, source, fence: the lowest and highest value allowed for each measure.
+def drawn_towards(own: Column, wider: Column, documents: Column) -> Column:
+    """``own`` moved towards ``wider``, by a share that fades as ``documents`` grow."""
+    return (documents * own + EVEN_DOCUMENTS * wider) / (documents + EVEN_DOCUMENTS)
+
 
-    They come from the smallest group with at least ``LEAST_DOCUMENTS`` documents.
-    """
+def fences(bins: DataFrame) -> DataFrame:
+    """lang, source, fence: the lowest and highest value allowed for each measure."""
     grouped = bins.withColumn("group", F.explode(levels()))
     merged = grouped.groupBy("group", "measure", "bin").agg(F.sum("n").alias("n"))
     own = Window.partitionBy("group", "measure")
-    upto, value = F.sum("n").over(own.orderBy("bin")), F.pow(F.lit(BIN_FACTOR), F.col("bin") + 0.5)
-    ranked = merged.withColumns({"upto": upto, "all": F.sum("n").over(own), "value": value})
+    ranked = merged.withColumns({"upto": F.sum("n").over(own.orderBy("bin")), "all": F.sum("n").over(own)})
     quartiles = ranked.groupBy("group", "measure").agg(
-        F.min(F.when(F.col("upto") >= 0.25 * F.col("all"), F.col("value"))).alias("q1"),
-        F.min(F.when(F.col("upto") >= 0.75 * F.col("all"), F.col("value"))).alias("q3"),
-        F.max("all").alias("documents"),
+        F.struct(
+            F.min(F.when(F.col("upto") >= 0.25 * F.col("all"), F.col("bin"))).alias("q1"),
+            F.min(F.when(F.col("upto") >= 0.75 * F.col("all"), F.col("bin"))).alias("q3"),
+            F.max("all").alias("documents"),
+        ).alias("found")
     )
+    at_level = [F.max(F.when(F.col("group.level") == k, F.col("found"))).alias(name) for k, name in enumerate(LEVELS)]
+    members = grouped.select("lang", "source", "group").distinct()
+    found = members.join(quartiles, "group").groupBy("lang", "source", "measure").agg(*at_level)
+
+    def value(quartile: str) -> Column:
+        source, language, corpus = (F.col(name)[quartile] for name in LEVELS)
+        language = drawn_towards(language, corpus, F.col("of_language.documents"))
+        return F.pow(F.lit(BIN_FACTOR), drawn_towards(source, language, F.col("of_source.documents")) + 0.5)
+
     least = F.create_map(*[F.lit(x) for pair in LEAST_SPREAD.items() for x in pair])
     reach = FENCE * F.greatest(F.col("q3") - F.col("q1"), least[F.col("measure")])
     limits = F.struct((F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
-    by_group = quartiles.groupBy("group").agg(
-        F.max("documents").alias("documents"),
-        F.struct(*[F.max(F.when(F.col("measure") == name, limits)).alias(name) for name in LEAST_SPREAD]).alias("fence"),
-    )
-    enough = (F.col("documents") >= LEAST_DOCUMENTS) | (F.col("group.level") == 2)
     return (
-        grouped.select("lang", "source", "group")
-        .distinct()
-        .join(by_group.where(enough), "group")
+        found.withColumns({"q1": value("q1"), "q3": value("q3")})
         .groupBy("lang", "source")
-        .agg(F.min_by("fence", F.col("group.level")).alias("fence"))
+        .agg(F.struct(*[F.max(F.when(F.col("measure") == name, limits)).alias(name) for name in LEAST_SPREAD]).alias("fence"))
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from complaintlens.llm import mixing
 from complaintlens.llm.language import language_predictions
-from complaintlens.llm.quality_rules import quality_verdicts
+from complaintlens.llm.quality_rules import fences, quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -132,6 +132,20 @@ def test_quality_counts_and_adaptive_thresholds(spark):
     assert not got[900].kept and not got[902].kept
 
 
+def test_thresholds_move_little_with_one_document_more(spark):
+    # Made-up sketches: a small source with ever longer words beside a large one of the same language.
+    def limits(n):
+        rows = [("en", "small", "word_length", 90 + i % 9, 1) for i in range(n)] + [("en", "large", "word_length", 70 + i, 100) for i in range(9)]
+        found = fences(spark.createDataFrame(rows, "lang string, source string, measure string, bin long, n long"))
+        return found.where("source = 'small'").select("fence.word_length.*").first()
+
+    before, after, few, many = limits(199), limits(200), limits(1), limits(20_000)
+    assert all(abs(a / b - 1) < 0.01 for a, b in zip(before, after))
+    assert few.high < before.high < many.high
+    # Quartiles of bins 90 to 98: 92 and 96, all but undisturbed by the large source.
+    assert many.high == pytest.approx(1.02**96.5 + 3 * (1.02**96.5 - 1.02**92.5), rel=0.02)
+
+
 def test_mixed_documents_follow_the_schedule(spark):
     # Made-up texts of three sources, with a missing id, an id in two sources and columns whose names clash.
     rows = [(i, f"{'word ' * 50}{i}", "abc"[i % 3], i, i) for i in range(600)]
