@@ -1,15 +1,17 @@
 """Incremental ingest of the complaint export as a stream of daily files.
 
 Each micro-batch is merged into a current table that holds the newest version of every complaint. The
-table is split into ``PARTS`` parts by complaint ID. A batch reads and rewrites only the parts that its IDs
-fall into; IDs are given out in order, so those of a day's file lie close together and share few parts. The
+table is split into ``PARTS`` parts by complaint ID; a batch touches only the parts that its IDs fall into. The
 stream itself keeps no state, however many complaints there are.
 
-Rewritten parts go to a new folder. One small file, written last, makes them live: it names the parts and
+What a batch brings to a part is put beside it as a change. Only when the changes have as many rows as
+the part, or are ``MOST_CHANGES``, are they merged with it. A complaint is thus rewritten a few times while the
+table grows, not once for every later batch, also if each batch touches all parts.
+
+Parts and changes go to a new folder. One small file, written last, makes them live: it names the parts and
 holds their monthly totals. A batch that fails half-way therefore changes nothing, and one that is
-replayed merges the same versions again, with the same result. Readers see one version of each part:
-``current_table`` its rows, ``monthly_volume`` the sum of the totals, without reading a complaint.
-Replaced folders stay until whoever owns the table removes them.
+replayed merges the same versions again, with the same result. ``monthly_volume`` adds up the totals and reads
+complaints only of parts with changes. Replaced folders stay until whoever owns the table removes them.
 
 Rows without a parsed ID are never stored; the quarantine stream writes them to their own table.
 """
@@ -69,16 +71,21 @@ def export_versions(export: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """One row per ID: its version with the greatest export time (ties broken by the row)."""
-    newest = versions.groupBy("complaint_id").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
-    return newest.select("complaint_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS])
+def newest_versions(versions: DataFrame, *also: str) -> DataFrame:
+    """One row per ID: its version with the greatest export time (ties broken by the row).
+
+    ``also`` names columns that follow from the ID and are kept.
+    """
+    newest = versions.groupBy(*also, "complaint_id").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
+    return newest.select(*also, "complaint_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS])
 
 
 #: Parts of the current table. A table keeps the number that it was begun with.
 PARTS = 256
 #: Neighbouring IDs that share a part.
 NEIGHBOURS = 10_000
+#: Changes that may wait beside a part.
+MOST_CHANGES = 50
 
 
 def part_of(complaint_id: Column) -> Column:
@@ -86,45 +93,64 @@ def part_of(complaint_id: Column) -> Column:
     return F.pmod(F.xxhash64(F.floor(complaint_id / NEIGHBOURS)), F.lit(PARTS)).cast("int")
 
 
-def live_parts(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """The live version of each part, at most ``PARTS`` of them."""
+def _totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The totals of all live versions: of each part the one last merged and the changes since."""
     if not path_exists(spark, f"{table_dir}/totals"):
-        return {}
+        return _empty(spark, TOTALS_SCHEMA)
     totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_dir}/totals")
-    return dict(totals.groupBy("part").agg(F.max("version")).collect())
+    merged = F.max(F.when(~F.coalesce("is_change", F.lit(False)), F.col("version"))).over(Window.partitionBy("part"))
+    return totals.withColumn("merged", merged).filter("version >= merged").drop("merged")
+
+
+def _live_versions(spark: SparkSession, table_dir: str) -> dict[int, dict[str, int]]:
+    """The live versions of each part, the merged one first, with their rows."""
+    found: dict[int, dict[str, int]] = {}
+    rows = _totals(spark, table_dir).groupBy("part", "version").agg(F.sum("complaints").alias("n")).collect()
+    for row in sorted(rows):
+        found.setdefault(row.part, {})[row.version] = row.n
+    return found
+
+
+def live_parts(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The newest version of each part, at most ``PARTS`` of them."""
+    return {part: max(versions) for part, versions in _live_versions(spark, table_dir).items()}
 
 
-def _read_parts(spark: SparkSession, table_dir: str, parts: dict[int, str]) -> DataFrame:
-    """The complaints of the given parts."""
+def _read_parts(spark: SparkSession, table_dir: str, parts: dict[int, dict[str, int]]) -> DataFrame:
+    """The rows of the given versions of parts."""
     if not parts:
         return _empty(spark, VERSIONS_SCHEMA)
-    folders = [f"{table_dir}/parts/{version}/part={part}" for part, version in parts.items()]
+    folders = [f"{table_dir}/parts/{version}/part={part}" for part, versions in parts.items() for version in versions]
     return spark.read.schema(VERSIONS_SCHEMA).parquet(*folders)
 
 
 def merge_batch(versions: DataFrame, table_dir: str) -> None:
     """Merge a batch of versions into the current table."""
     spark = versions.sparkSession
-    versions = newest_versions(versions).persist()
-    try:
-        part = part_of(F.col("complaint_id")).alias("part")
-        touched = {row.part for row in versions.select(part).distinct().collect()}
-        if not touched:
-            return
-        live = live_parts(spark, table_dir)
-        before = {part: version for part, version in live.items() if part in touched}
-        merged = newest_versions(_read_parts(spark, table_dir, before).unionByName(versions)).withColumn("part", part)
-        number = 1 + int(max(live.values(), default="0").split("-")[0])
-        version = f"{number:012d}-{uuid.uuid4().hex}"
-        folder = f"{table_dir}/parts/{version}"
-        merged.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-        written = spark.read.schema(f"{VERSIONS_SCHEMA}, part int").parquet(folder)
-        totals = written.groupBy("part", "month_start").agg(
-            F.count(F.lit(1)).alias("complaints"), F.sum("is_timely").alias("timely"), F.sum("is_known").alias("known")
-        )
-        totals.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{table_dir}/totals")
-    finally:
-        versions.unpersist()
+    part = part_of(F.col("complaint_id")).alias("part")
+    new = dict(versions.groupBy(part).count().collect())
+    if not new:
+        return
+    live = _live_versions(spark, table_dir)
+    full = {}
+    for number in new.keys() & live.keys():
+        merged, *changes = live[number].values()
+        if sum(changes) + new[number] >= merged or len(changes) >= MOST_CHANGES:
+            full[number] = live[number]
+    changed = [number for number in new if number in live and number not in full]
+    rows = _read_parts(spark, table_dir, full).unionByName(versions)
+    # Rows move once: a part's rows lie in one task, which finds the newest ones and writes them.
+    newest = newest_versions(rows.withColumn("part", part).repartition("part"), "part")
+    last = max((version for versions in live.values() for version in versions), default="0")
+    version = f"{1 + int(last.split('-')[0]):012d}-{uuid.uuid4().hex}"
+    folder = f"{table_dir}/parts/{version}"
+    newest.write.partitionBy("part").parquet(folder)
+    written = spark.read.schema(f"{VERSIONS_SCHEMA}, part int").parquet(folder)
+    totals = written.groupBy("part", "month_start").agg(
+        F.count(F.lit(1)).alias("complaints"), F.sum("is_timely").alias("timely"), F.sum("is_known").alias("known")
+    )
+    totals = totals.withColumns({"version": F.lit(version), "is_change": F.col("part").isin(changed)})
+    totals.coalesce(1).write.mode("append").parquet(f"{table_dir}/totals")
 
 
 def start_export_ingest(
@@ -183,12 +209,20 @@ VERSIONS_SCHEMA = ", ".join(
     + [f"{c} string" for c in _TEXT]
     + ["month_start date", "is_timely int", "is_known int"]
 )
-TOTALS_SCHEMA = "part int, month_start date, complaints long, timely long, known long, version string"
+TOTALS_SCHEMA = "part int, month_start date, complaints long, timely long, known long, version string, is_change boolean"
+
+
+def _current_versions(spark: SparkSession, table_dir: str, parts: dict[int, dict[str, int]]) -> DataFrame:
+    """The newest version of each complaint in the given parts."""
+    changed = {part: versions for part, versions in parts.items() if len(versions) > 1}
+    merged = {part: versions for part, versions in parts.items() if len(versions) == 1}
+    rows = _read_parts(spark, table_dir, merged)
+    return rows.unionByName(newest_versions(_read_parts(spark, table_dir, changed))) if changed else rows
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-state complaint table: the newest version of each parsed ID."""
-    return _read_parts(spark, table_dir, live_parts(spark, table_dir)).select(
+    return _current_versions(spark, table_dir, _live_versions(spark, table_dir)).select(
         "complaint_id",
         *_TEXT,
         F.timestamp_micros("exported_micros").alias("exported_at"),
@@ -197,12 +231,16 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def monthly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Monthly volume and timeliness over the current version of each complaint, from the parts' totals."""
-    if path_exists(spark, f"{table_dir}/totals"):
-        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_dir}/totals")
-    else:
-        totals = _empty(spark, TOTALS_SCHEMA)
-    live = totals.withColumn("newest", F.max("version").over(Window.partitionBy("part"))).filter("version = newest")
+    """Monthly volume and timeliness over the current version of each complaint.
+
+    Parts without changes add their totals, the others their complaints.
+    """
+    changed = {part: versions for part, versions in _live_versions(spark, table_dir).items() if len(versions) > 1}
+    counted = _totals(spark, table_dir).filter(~F.col("part").isin(list(changed)))
+    rows = _current_versions(spark, table_dir, changed).select(
+        "month_start", F.lit(1).alias("complaints"), F.col("is_timely").alias("timely"), F.col("is_known").alias("known")
+    )
+    live = counted.select(rows.columns).unionByName(rows)
     sums = live.filter(F.col("month_start").isNotNull()).groupBy("month_start").agg(
         F.sum("complaints").alias("complaint_volume"),
         F.sum("timely").alias("timely_response_count"),

@@ -115,6 +115,24 @@ def test_a_batch_rewrites_only_the_parts_of_its_ids(spark, tmp_path):
     assert merge([], 4) == after
 
 
+def test_later_batches_do_not_rewrite_a_large_part(spark, tmp_path):
+    def merge(numbers, outcome, day):
+        rows = [row(str(i), "2024-01-01", outcome, "Yes", day) for i in numbers]
+        ingest.merge_batch(ingest.export_versions(spark.createDataFrame(rows, EXPORT_SCHEMA)), str(tmp_path))
+        written = f"{tmp_path}/parts/{max(ingest.live_parts(spark, str(tmp_path)).values())}"
+        return spark.read.parquet(written).count()
+
+    assert merge(range(100), None, 2) == 100
+    assert [merge(range(k, k + 30), "Closed", 3 + k // 30) for k in (0, 30, 60)] == [30, 30, 30]
+    outcomes = [r.company_response_to_consumer for r in ingest.current_table(spark, str(tmp_path)).collect()]
+    assert sorted(map(str, outcomes)) == ["Closed"] * 90 + ["None"] * 10
+    assert [r.complaint_volume for r in ingest.monthly_volume(spark, str(tmp_path)).collect()] == [100]
+    # With this batch the changes have as many rows as the part, and all are merged.
+    assert merge(range(90, 120), "Closed", 9) == 120
+    assert ingest.current_table(spark, str(tmp_path)).count() == 120
+    assert [r.complaint_volume for r in ingest.monthly_volume(spark, str(tmp_path)).collect()] == [120]
+
+
 def test_rows_of_a_batch_that_failed_are_not_seen(spark, tmp_path):
     table = run(spark, tmp_path, DELIVERIES[:1])
     version = next(iter(ingest.live_parts(spark, table).values()))
