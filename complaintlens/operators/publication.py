@@ -82,15 +82,24 @@ def category_label_timeline(export: DataFrame, crosswalk: DataFrame) -> DataFram
     rows = with_parsed(export).filter(F.col("parsed_id").isNotNull() & F.col("received_day").isNotNull()).select(
         "parsed_id", "received_day", *[prepared_category(null_if_token(F.col(c))).alias(c) for c in LABEL_LEVELS]
     )
-    # Rows move once, by ID, before each becomes four: the first grouping then needs no shuffle of its own.
-    labels = rows.repartition("parsed_id").select("parsed_id", "received_day", "product", F.inline(F.array(*[
-        F.struct(F.lit(level).alias("level"), F.col(level).alias("label")) for level in LABEL_LEVELS
-    ])))
-    used = (F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received"))
-    per_id = labels.groupBy("parsed_id", "level", "product", "label").agg(
-        F.min("received_day").alias("first_received"), F.max("received_day").alias("last_received")
+    # Rows move once, by ID. A complaint's few different rows become labels only after they are grouped, so
+    # that a task sorts each row once and never holds all labels of all its complaints.
+    per_id = rows.repartition("parsed_id").groupBy("parsed_id").agg(
+        F.collect_set(F.struct("received_day", *LABEL_LEVELS)).alias("versions")
+    )
+
+    def uses(level: str) -> Column:
+        """The label of each version; the first version with a label counts the complaint."""
+        keys = F.transform("versions", lambda v: F.struct(v["product"].alias("product"), v[level].alias("label")))
+        return F.transform("versions", lambda v, i: F.struct(
+            F.lit(level).alias("level"), v["product"].alias("product"), v[level].alias("label"), v["received_day"].alias("day"),
+            (F.array_position(keys, F.get(keys, i)) == i + 1).cast("long").alias("first"),
+        ))
+
+    labels = per_id.select(F.inline(F.concat(*map(uses, LABEL_LEVELS))))
+    timeline = labels.groupBy("level", "product", "label").agg(
+        F.min("day").alias("first_received"), F.max("day").alias("last_received"), F.sum("first").alias("complaint_volume")
     )
-    timeline = per_id.groupBy("level", "product", "label").agg(*used, F.count(F.lit(1)).alias("complaint_volume"))
     reviewed = crosswalk.select(F.col("product_label").alias("product"), "reviewed_label")
     return timeline.join(reviewed, "product", "left").select(
         "level", "product", "label", "first_received", "last_received", "complaint_volume", "reviewed_label"

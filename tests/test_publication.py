@@ -43,6 +43,21 @@ def test_figures_change_with_later_versions(spark):
     ]
 
 
+def test_labels_count_each_complaint_once(spark):
+    # Complaints made up for this test; the first was published three times, with another issue in between.
+    rows = [("1", "2024-01-03", "Card", "Fees"), ("1", "2024-01-02", "Card", "Fraud"), ("1.0", "2024-01-05", "Card", "Fees"),
+            ("2", "2024-01-04", "Card", "Fees"), ("x", "2024-01-01", "Card", "Fees")]
+    export = spark.createDataFrame([(*r[:3], None, r[3], None) for r in rows],
+                                   "complaint_id string, date_received string, product string, sub_product string, issue string, sub_issue string")
+    found = publication.category_label_timeline(export, spark.createDataFrame([("Card", "Cards")], "product_label string, reviewed_label string"))
+    got = {(r.level, r.label): (r.first_received.day, r.last_received.day, r.complaint_volume) for r in found.collect()}
+    assert got["product", "Card"] == (2, 5, 2)
+    assert (got["issue", "Fees"], got["issue", "Fraud"]) == ((3, 5, 2), (2, 2, 1))
+    # Complaints are grouped as single rows, before each becomes one row for every label.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate [parsed_id")
+
+
 def test_shares_are_learned_from_complaints_that_could_show_their_delay(spark):
     # Half of each day's complaints take 1 day, half take 3; the two newest days can't show the latter.
     rows = [(age, delay, 10) for age in range(1, 9) for delay in (1, 3) if delay <= age]
