@@ -124,9 +124,13 @@ def read_landing_csv(spark: SparkSession, path: str, compression: str | None = N
     return reader.csv(path)
 
 
+#: Rows of one CSV part. A part may hold quoted line breaks and is therefore read by one task.
+PART_ROWS = 100_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` to the new folder ``path`` as CSV parts with a header."""
-    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    """Write ``df`` to the new folder ``path`` as CSV parts with a header, of at most ``PART_ROWS`` rows each."""
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS, maxRecordsPerFile=PART_ROWS).csv(path)
 
 
 def _replace_file(spark: SparkSession, source: str, target: str) -> None:
@@ -209,7 +213,7 @@ def write_table_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.options(**_WRITE_OPTIONS).csv(folder)
+        writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=PART_ROWS).csv(folder)
     else:
         writer.format(fmt).save(folder)
     if validate is not None:

@@ -229,3 +229,14 @@ def test_source_csv_lands_as_parquet_without_narrative(spark, tmp_path):
     landed = spark.read.parquet(folder)
     assert landed.count() == 20
     assert landed.columns == list(files.SOURCE_COLUMNS)
+
+
+def test_csv_parts_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PART_ROWS", 10)
+    rows = spark.range(95).selectExpr("id", "concat('line\n', id) AS text").coalesce(1)
+    files.write_csv(rows, str(tmp_path / "a"))
+    version = files.write_table_version(spark, rows, str(tmp_path / "b"), str(tmp_path / "work"), fmt="csv")
+    for folder in (str(tmp_path / "a"), version):
+        written = spark.read.option("header", True).option("multiLine", True).csv(folder)
+        assert written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 10
+        assert written.distinct().count() == 95
