@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ from complaintlens.llm.text import pieces, saved
 
 #: Distinct pieces that a task remembers; beyond that it starts afresh.
 REMEMBERED = 200_000
+#: Documents whose links a task takes up at a time.
+ROWS_AT_ONCE = 500
+#: Stretches that are encoded at a time. Tokenizers return some hundred bytes for each token.
+STRETCHES = 50
 
 
 def byte_of_sign() -> dict[str, int]:
@@ -128,7 +132,11 @@ class Aligner:
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
 
     def learn(self, new: list[str]) -> None:
-        runs = list(stretches(new))
+        runs = stretches(new)
+        while some := list(islice(runs, STRETCHES)):
+            self.learn_runs(some)
+
+    def learn_runs(self, runs: list[list[str]]) -> None:
         texts = ["".join([" " + piece for piece in run]) for run in runs]
         for run, text, a, b in zip(runs, texts, self.first.encode(texts), self.second.encode(texts)):
             data = text.encode()
@@ -163,13 +171,14 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[tuple[str, bytes, int, int]]:
         """Groups, links and both numbers of tokens of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         rows = []
         for text in texts:
             before, *rest = pieces(" " + text) if text else [""]
             rows.append([before[1:], *rest] if before else rest)
-        self.learn(list(set().union(*rows).difference(self.known)))
+        found = set().union(*rows)
+        if len(self.known) + len(found.difference(self.known)) > REMEMBERED:
+            self.known.clear()
+        self.learn(list(found.difference(self.known)))
         out = []
         for row in rows:
             found = [self.known[piece] for piece in row]
@@ -213,11 +222,18 @@ def align_texts(docs: DataFrame, byte_level: bytes, piece_model: bytes) -> DataF
     return rows.mapInArrow(run, "doc_id long, n_a long, n_b long, groups string, links binary")
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into smaller ones: the links of ten thousand long documents would take hundreds of megabytes."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """link, n: how often each pair of ids is linked in all of ``aligned`` (links)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             link, n = np.unique(np.frombuffer(b"".join(batch["links"].to_pylist()), "<i8"), return_counts=True)
             yield pa.record_batch({"link": link, "n": n.astype(np.int64)})
 
@@ -243,7 +259,7 @@ def alignment_statistics(docs: DataFrame, byte_level: bytes, piece_model: bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, n, best = sent.value
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = [np.searchsorted(link, np.frombuffer(row.as_py(), "<i8")) for row in batch["links"]]
             sums = {
                 "n_links": list(map(len, rows)),

@@ -71,6 +71,18 @@ def test_statistics_match_a_plain_alignment(spark, files):
         assert got[i].count_sum == sum(counts[link] for link in links)
 
 
+def test_little_is_held_at_once(spark, files, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 50)
+    aligner = alignment.Aligner(alignment.ByteLevelTokenizer(files[0]), alignment.PieceTokenizer(files[1]))
+    for start in range(0, 400, 40):
+        aligner.align([" ".join(f"w{i}" for i in range(start, start + 40))])
+        assert len(aligner.known) <= 50
+    batch = alignment.pa.record_batch({"n": list(range(1_200))})
+    cut = list(alignment.few_rows(iter([batch])))
+    assert max(part.num_rows for part in cut) == alignment.ROWS_AT_ONCE
+    assert [n for part in cut for n in part["n"].to_pylist()] == list(range(1_200))
+
+
 def test_no_documents_give_no_rows(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.alignment_statistics(docs, *files).count() == 0
