@@ -97,16 +97,33 @@ def test_order_of_words_counts(spark, monkeypatch, frequent):
 
 def test_chances_after_any_kind_of_word_sum_to_one(spark):
     docs = spark.createDataFrame([(t,) for t in ["a b a b a c", "b a b", "c a b a", "a b"] * 5 + ["d a"]], "text string")
-    model = pitman_yor.Model(pitman_yor.count_words(docs).cache())
-    known = model.word_chances()
-    unknown = np.array(model.unknown_chances(known))
-    backing = model.backing() / len(unknown)
-    sums = unknown @ backing
-    for r in known.collect():
-        sums += np.array(r.chances) @ backing
-        sums[r.kinds] += r.own
-        assert r.n > 0 and min(r.own) > 0
-    assert len(sums) == pitman_yor.KINDS and sums == pytest.approx(1)
+    counts, pairs = pitman_yor.count_words(docs).cache(), pitman_yor.count_pairs(docs).cache()
+    contexts = pitman_yor.Contexts(counts, pairs)
+    tables = {(r.context, r.word): r.tables for r in contexts.seated.collect()}
+    customers = {r.id: r for r in contexts.customers.collect()}
+    model = pitman_yor.Model(contexts.customers.selectExpr("word", "customers as n"))
+    known = model.word_chances().cache()
+    # What a context's own tables add, and the chance to back off times that of all words.
+    every = sum(r.chance for r in known.collect()) + model.unknown_chance(known)
+    sums = {i: r.fresh / (pitman_yor.STRENGTH + r.n) * every for i, r in customers.items()}
+    for r in pairs.collect():
+        own = (r.n - contexts.discount * tables.get((r.context, r.word), 1)) / (pitman_yor.STRENGTH + customers[r.context].n)
+        assert r.n > 0 and own > 0
+        sums[r.context] += own
+    assert len(sums) == 5 and list(sums.values()) == pytest.approx([1] * 5)  # after each of four words and an end
+
+
+def test_every_preceding_word_is_a_context_of_its_own(spark):
+    words = [f"w{i}" for i in range(100)]
+    # Texts made up for this test: each word is followed by the same other one throughout.
+    after = {word: f"x{word}" for word in words}
+    learned = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 10][:1000]
+    held = [i for i in range(5000, 9000) if zlib.crc32(str(i).encode()) % 10 == 0][:200]
+    right, wrong = [f"{a} {b}" for a, b in after.items()], [f"{a} {after[b]}" for a, b in zip(words, words[1:] + words[:1])]
+    rows = [*zip(learned, right * 10), *zip(held, right + wrong)]
+    got = {r.doc_id: r.score for r in pitman_yor.held_out_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # No word takes over what follows another one: the least of all differences is large.
+    assert min(got[a] - got[b] for a, b in zip(held[:100], held[100:])) > 2
 
 
 def test_no_documents(spark):
