@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_CHARS = 2_000_000
 #: Distinct pieces that a task remembers; beyond that it starts afresh.
 REMEMBERED = 300_000
+#: Documents that are decoded together.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(definition: bytes) -> dict[bytes, int]:
@@ -143,7 +145,8 @@ class BlockEncoder:
 
     def stretches(self, new: list[str]) -> list[bytes]:
         """The ids of the given stretches of text."""
-        parts = list(map(self.split, new))
+        # A space and letters are one match of the pattern.
+        parts = [[text] if text[:1] == " " and text[1:].isalpha() else self.split(text) for text in new]
         words = list(set().union(*parts).difference(self.words))
         self.words.update(zip(words, self.replay.encode(list(map(str.encode, words)))))
         word = self.words.__getitem__
@@ -205,6 +208,27 @@ def encode_texts(docs: DataFrame, definition: bytes, text_column: str = "text",
     return rows.mapInArrow(encode_batches, schema)
 
 
+@cache
+def tokens_by_rank(definition: bytes) -> pa.LargeBinaryArray:
+    """The bytes of each rank; null for ranks that aren't given."""
+    token = {rank: token for token, rank in read_ranks(definition).items()}
+    return pa.array(map(token.get, range(max(token) + 1)), pa.large_binary())
+
+
+def decoded(rows: pa.BinaryArray, tokens: pa.LargeBinaryArray) -> pa.BinaryArray:
+    """What the ids in each row (little-endian unsigned 32-bit integers) stand for, none for null."""
+    rows = [row or b"" for row in rows.to_pylist()]
+    found = tokens.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
+    if found.null_count:
+        raise ValueError("ids without a token")
+    _, starts, data = found.buffers()
+    starts = np.frombuffer(starts, np.int64)[found.offset :] if len(found) else np.zeros(1, np.int64)
+    # The tokens lie one after another, so a text is what lies between its first and its last.
+    ends = starts[np.cumsum([0, *(len(row) // 4 for row in rows)])]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+    return texts.cast(pa.binary())
+
+
 def decode_ids(docs: DataFrame, definition: bytes, ids_column: str = "token_ids", bytes_column: str = "decoded") -> DataFrame:
     """``docs`` with one more column, the bytes that the ids in ``ids_column`` stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -213,11 +237,11 @@ def decode_ids(docs: DataFrame, definition: bytes, ids_column: str = "token_ids"
     schema = rows.withColumn(bytes_column, F.col(ids_column)).schema
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in read_ranks(shared.value).items()}.__getitem__
+        tokens = tokens_by_rank(shared.value)
         for batch in batches:
-            ids = batch.column(batch.num_columns - 1)
-            texts = [b"".join(map(token, np.frombuffer(row.as_py() or b"", "<u4").tolist())) for row in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                columns = batch.slice(start, ROWS_AT_ONCE).columns
+                yield pa.RecordBatch.from_arrays([*columns, decoded(columns[-1], tokens)], names=schema.names)
 
     return rows.mapInArrow(decode_batches, schema)
 

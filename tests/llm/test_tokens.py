@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from complaintlens.llm import byte_bpe
@@ -91,3 +92,16 @@ def test_digests_round_trip(spark, reference):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_rows_of_ids_are_decoded_together(reference):
+    definition = vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.tokens_by_rank(definition)
+    assert byte_bpe.tokens_by_rank(definition) is tokens  # made once per process, not once per task
+    texts = ["", "a", "naïve words\n\n of 3 kinds", "", "的 😀 end", ""]
+    rows = [None, *(np.array(reference.encode(text), "<u4").tobytes() for text in texts)]
+    for part in (rows, rows[2:5], rows[:2], []):
+        expected = [b"", *map(str.encode, texts)][rows.index(part[0]) if part else 0 :][: len(part)]
+        assert byte_bpe.decoded(pa.array(part, pa.binary()), tokens).to_pylist() == expected
+    some = pa.array(rows, pa.binary())
+    assert byte_bpe.decoded(some.slice(3, 3), tokens).to_pylist() == [text.encode() for text in texts[2:5]]
