@@ -23,6 +23,7 @@ import os
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from io import BytesIO
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.llm.byte_bpe import blocks
-from complaintlens.llm.piece_ids import piece_ids
+from complaintlens.llm.piece_ids import PlainEncoder, is_plain, piece_ids, plain_stretches, stretches
 from complaintlens.llm.text import pieces, saved
 from complaintlens.storage import new_run_dir
 
@@ -156,8 +157,8 @@ class Shard:
                 yield key, a, ids[4 * (a - low) : 4 * (b - low)]
 
 
-class TextEncoder:
-    """Token ids of whole texts as bytes, as the ``tokenizers`` library gives them without adding special tokens."""
+class ByteLevelVocabulary:
+    """A byte-level tokenizer of the ``tokenizers`` library with what is derived from it."""
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
@@ -170,22 +171,41 @@ class TextEncoder:
         for token, i in vocabulary.items():
             self.spaced[i] = token.startswith("Ġ")  # how a byte-level vocabulary writes a space
         self.kind = "H" if len(self.spaced) <= 1 << 16 else "I"
-        self.known: dict[str, bytes] = {}
+        self.plain = PlainEncoder(definition, self.tokenizer)
 
     def tokens(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+
+@cache
+def vocabulary_for(definition: bytes) -> ByteLevelVocabulary:
+    """One tokenizer per process. Its size depends on the vocabulary alone; what an encoder remembers goes with its task."""
+    return ByteLevelVocabulary(definition)
+
+
+class TextEncoder:
+    """Token ids of whole texts as bytes, as the ``tokenizers`` library gives them without adding special tokens."""
+
+    def __init__(self, definition: bytes):
+        self.vocabulary = vocabulary_for(definition)
+        self.kind = self.vocabulary.kind
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, new: set[str]) -> None:
+        vocabulary = self.vocabulary
+        plain = set(filter(is_plain, new)) if vocabulary.plain.usable else set()
+        self.known.update(piece_ids(vocabulary.plain.encode, vocabulary.spaced, plain_stretches(list(plain)), self.kind))
+        self.known.update(piece_ids(vocabulary.tokens, vocabulary.spaced, list(stretches(list(new - plain))), self.kind))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        rows = [[text] if any(s in text for s in self.special) else pieces(text) for text in texts]
-        new = set().union(*(row[1:] for row in rows)).difference(self.known)
-        self.known.update(piece_ids(self.tokens, self.spaced, list(new), self.kind))
-        firsts = self.tokens([row[0] for row in rows])
-        return [
-            b"".join([array(self.kind, first).tobytes(), *map(self.known.__getitem__, row[1:])])
-            for first, row in zip(firsts, rows)
-        ]
+        special = self.vocabulary.special
+        rows = [[text] if any(s in text for s in special) else pieces(text) for text in texts]
+        firsts = self.vocabulary.tokens([row.pop(0) for row in rows])
+        self.learn(set().union(*rows).difference(self.known))
+        known = self.known.__getitem__
+        return [b"".join([array(self.kind, first).tobytes(), *map(known, row)]) for first, row in zip(firsts, rows)]
 
 
 def write_shards(docs: DataFrame, definition: bytes, folder: str, end: int = 0, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
