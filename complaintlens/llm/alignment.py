@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain, islice
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.llm.byte_bpe import blocks
-from complaintlens.llm.piece_ids import starts_of_pieces, stretches
+from complaintlens.llm.piece_ids import PlainEncoder, byte_of_sign, is_plain, plain_stretches, starts_of_pieces, stretches
 from complaintlens.llm.text import pieces, saved
 
 #: Distinct pieces that a task remembers; beyond that it starts afresh.
@@ -41,13 +42,6 @@ ROWS_AT_ONCE = 500
 STRETCHES = 50
 
 
-def byte_of_sign() -> dict[str, int]:
-    """The byte that each sign of a byte-level vocabulary stands for: visible ones stand for themselves."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class ByteLevelTokenizer:
     """A byte-level tokenizer of the ``tokenizers`` library. Special strings in texts are plain text."""
 
@@ -61,6 +55,7 @@ class ByteLevelTokenizer:
         self.tokens = [b""] * self.tokenizer.get_vocab_size()
         for token, i in self.tokenizer.get_vocab().items():
             self.tokens[i] = token.encode() if i in special else bytes(map(signs.__getitem__, token))
+        self.plain = PlainEncoder(definition, self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,6 +80,12 @@ class PieceTokenizer:
         return [ids or [self.space] for ids in self.model.encode([text[1:] for text in texts], num_threads=1)]
 
 
+@cache
+def tokenizers_for(byte_level: bytes, piece_model: bytes) -> tuple[ByteLevelTokenizer, PieceTokenizer]:
+    """One pair of tokenizers per process. What an aligner remembers goes with its task."""
+    return ByteLevelTokenizer(byte_level), PieceTokenizer(piece_model)
+
+
 def shared_end_near(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int, middle: int) -> tuple[int, int] | None:
     """The shared end inside a stretch that is nearest to a[middle], itself left out, by its places in both lists."""
     for away in range(1, max(middle - a0, a1 - 2 - middle) + 1):
@@ -105,6 +106,9 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     while waiting:
         a0, a1, b0, b1 = waiting.pop()
         while a1 - a0 > 1 and b1 - b0 > 1:
+            if a1 - a0 == b1 - b0 and a[a0:a1] == b[b0:b1]:  # both are cut alike
+                cuts.extend(zip(range(a0 + 1, a1), range(b0 + 1, b1)))
+                break
             i = (a0 + a1 - 1) // 2
             j = bisect_left(b, a[i], b0, b1 - 1)
             if b[j] != a[i]:
@@ -132,13 +136,15 @@ class Aligner:
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
 
     def learn(self, new: list[str]) -> None:
-        runs = stretches(new)
-        while some := list(islice(runs, STRETCHES)):
-            self.learn_runs(some)
+        plain = set(filter(is_plain, new)) if self.first.plain.usable else set()
+        others = stretches([piece for piece in new if piece not in plain])
+        for encode, runs in ((self.first.plain.encode, iter(plain_stretches(list(plain)))), (self.first.encode, others)):
+            while some := list(islice(runs, STRETCHES)):
+                self.learn_runs(some, encode)
 
-    def learn_runs(self, runs: list[list[str]]) -> None:
+    def learn_runs(self, runs: list[list[str]], encode: Callable[[list[str]], list[list[int]]]) -> None:
         texts = ["".join([" " + piece for piece in run]) for run in runs]
-        for run, text, a, b in zip(runs, texts, self.first.encode(texts), self.second.encode(texts)):
+        for run, text, a, b in zip(runs, texts, encode(texts), self.second.encode(texts)):
             data = text.encode()
             same = all(
                 b"".join(map(side.tokens.__getitem__, ids)) == data for side, ids in ((self.first, a), (self.second, b))
@@ -201,8 +207,7 @@ def align_texts(docs: DataFrame, byte_level: bytes, piece_model: bytes) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, piece_model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = shared.value
-        aligner = Aligner(ByteLevelTokenizer(first), PieceTokenizer(second))
+        aligner = Aligner(*tokenizers_for(*shared.value))
         for batch in batches:
             done = 0
             for block in blocks(text.as_py() for text in batch["text"]):

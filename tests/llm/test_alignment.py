@@ -86,3 +86,15 @@ def test_little_is_held_at_once(spark, files, monkeypatch):
 def test_no_documents_give_no_rows(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.alignment_statistics(docs, *files).count() == 0
+
+
+def test_pieces_align_alike_by_merges_alone(files, monkeypatch):
+    pair = alignment.tokenizers_for(*files)
+    assert alignment.tokenizers_for(*files) is pair  # made once per process, not once per task
+    draw = random.Random(3)
+    parts = ["the", "ing", "é", "Ж", "12", ",", ".", "'s", " ", " ", "\n", "的", "<|endoftext|>", "Bar"]
+    texts = ["".join(draw.choices(parts, k=20)) for _ in range(500)]
+    assert pair[0].plain.usable
+    found = alignment.Aligner(*pair).align(texts)
+    monkeypatch.setattr(pair[0].plain, "usable", False)
+    assert alignment.Aligner(*pair).align(texts) == found
