@@ -7,14 +7,16 @@ be read differently there and are encoded one by one.
 
 Before it merges bytes, a byte-level tokenizer cuts texts into words, numbers and signs, which takes longer than
 the merges. If no entry of its vocabulary reaches across such a cut, the merges alone give the same ids.
-``PlainEncoder`` encodes plain pieces that way.
+``PlainEncoder`` encodes plain pieces that way, and those that a single line break joins.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import regex
 
@@ -25,7 +27,10 @@ _CUTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _PART = regex.compile("[\udc80-\udcff]+")
 #: Plain pieces have nothing but visible ASCII characters and Latin, Greek and Cyrillic letters. An apostrophe is not among
 #: them, since contractions are cut off in their own way.
-is_plain = regex.compile("[!-&(-~À-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ]+").fullmatch
+_PLAIN = "[!-&(-~À-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ]+"
+is_plain = re.compile(_PLAIN).fullmatch
+#: Plain pieces, also several with single line breaks between them: a line break before a visible character is cut off alone.
+needs_no_cutting = re.compile(rf"{_PLAIN}(?:\n{_PLAIN})*").fullmatch
 #: Plain pieces that are encoded together.
 PLAIN_AT_ONCE = 128
 
@@ -77,10 +82,13 @@ def piece_ids(
     ``encode`` takes texts that begin with a space.
     """
     width = array(kind).itemsize
-    for run, ids in zip(runs, encode(["".join([" " + piece for piece in run]) for run in runs])):
-        starts, packed = starts_of_pieces(ids, spaced, len(run)), array(kind, ids).tobytes()
-        for piece, start, end in zip(run, starts, starts[1:]):
-            yield piece, packed[width * start : width * end]
+
+    def cut(run: list[str], ids: list[int]) -> Iterator[tuple[str, bytes]]:
+        ends = [width * start for start in starts_of_pieces(ids, spaced, len(run))]
+        packed = array(kind, ids).tobytes()
+        return zip(run, [packed[start:end] for start, end in pairwise(ends)])
+
+    return chain.from_iterable(map(cut, runs, encode([" " + " ".join(run) for run in runs])))
 
 
 def byte_of_sign() -> dict[str, int]:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.llm.byte_bpe import blocks
-from complaintlens.llm.piece_ids import PlainEncoder, is_plain, piece_ids, plain_stretches, stretches
+from complaintlens.llm.piece_ids import PlainEncoder, needs_no_cutting, piece_ids, plain_stretches, stretches
 from complaintlens.llm.text import pieces, saved
 from complaintlens.storage import new_run_dir
 
@@ -193,7 +193,7 @@ class TextEncoder:
 
     def learn(self, new: set[str]) -> None:
         vocabulary = self.vocabulary
-        plain = set(filter(is_plain, new)) if vocabulary.plain.usable else set()
+        plain = set(filter(needs_no_cutting, new)) if vocabulary.plain.usable else set()
         self.known.update(piece_ids(vocabulary.plain.encode, vocabulary.spaced, plain_stretches(list(plain)), self.kind))
         self.known.update(piece_ids(vocabulary.tokens, vocabulary.spaced, list(stretches(list(new - plain))), self.kind))
 
