@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.llm.byte_bpe import blocks
-from complaintlens.llm.piece_ids import PlainEncoder, byte_of_sign, is_plain, plain_stretches, starts_of_pieces, stretches
+from complaintlens.llm.piece_ids import PlainEncoder, byte_of_sign, needs_no_cutting, plain_stretches, starts_of_pieces, stretches
 from complaintlens.llm.text import pieces, saved
 
-#: Distinct pieces that a task remembers; beyond that it starts afresh.
+#: Distinct pieces that a task remembers; beyond that it keeps those of the texts at hand.
 REMEMBERED = 200_000
 #: Documents whose links a task takes up at a time.
 ROWS_AT_ONCE = 500
@@ -136,14 +136,14 @@ class Aligner:
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
 
     def learn(self, new: list[str]) -> None:
-        plain = set(filter(is_plain, new)) if self.first.plain.usable else set()
+        plain = set(filter(needs_no_cutting, new)) if self.first.plain.usable else set()
         others = stretches([piece for piece in new if piece not in plain])
         for encode, runs in ((self.first.plain.encode, iter(plain_stretches(list(plain)))), (self.first.encode, others)):
             while some := list(islice(runs, STRETCHES)):
                 self.learn_runs(some, encode)
 
     def learn_runs(self, runs: list[list[str]], encode: Callable[[list[str]], list[list[int]]]) -> None:
-        texts = ["".join([" " + piece for piece in run]) for run in runs]
+        texts = [" " + " ".join(run) for run in runs]
         for run, text, a, b in zip(runs, texts, encode(texts), self.second.encode(texts)):
             data = text.encode()
             same = all(
@@ -182,9 +182,10 @@ class Aligner:
             before, *rest = pieces(" " + text) if text else [""]
             rows.append([before[1:], *rest] if before else rest)
         found = set().union(*rows)
-        if len(self.known) + len(found.difference(self.known)) > REMEMBERED:
-            self.known.clear()
-        self.learn(list(found.difference(self.known)))
+        new = found.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {piece: self.known[piece] for piece in found - new}
+        self.learn(list(new))
         out = []
         for row in rows:
             found = [self.known[piece] for piece in row]

@@ -83,6 +83,16 @@ def test_little_is_held_at_once(spark, files, monkeypatch):
     assert [n for part in cut for n in part["n"].to_pylist()] == list(range(1_200))
 
 
+def test_words_that_recur_are_learned_once(files, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 50)
+    aligner, learned = alignment.Aligner(*alignment.tokenizers_for(*files)), []
+    learn = aligner.learn
+    monkeypatch.setattr(aligner, "learn", lambda new: (learned.extend(new), learn(new)))
+    for start in range(0, 400, 40):
+        aligner.align([" ".join(["the", *(f"w{i}" for i in range(start, start + 40))])])
+    assert learned.count("the") == 1 and len(learned) == 401
+
+
 def test_no_documents_give_no_rows(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.alignment_statistics(docs, *files).count() == 0
